@@ -137,10 +137,11 @@ def run_alert_stream(spark: SparkSession, ledger_folder: str, root: str, file_gl
         touched = batch.select("loan_id").distinct()
         state = read_table(spark, silver, schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS) \
             .join(touched, "loan_id", "left_semi")
-        first = portfolio.first_delinquency(state, threshold).select("loan_id", "first_bad_snapshot")
-        now = state.join(first, (state["loan_id"] == first["loan_id"])
-                         & (state["snapshot_date"] == first["first_bad_snapshot"])).select(
-            state["loan_id"], F.col("snapshot_date").alias("alert_snapshot"), "Customer_ID", "dpd", "overdue_amt")
+        first_bad = Window.partitionBy("loan_id").orderBy("snapshot_date")
+        now = (state.where(F.col("dpd") >= threshold)
+               .withColumn("_r", F.row_number().over(first_bad)).where(F.col("_r") == 1)
+               .select("loan_id", F.col("snapshot_date").alias("alert_snapshot"), "Customer_ID", "dpd",
+                       "overdue_amt"))
         standing = current_alerts(spark, alerts).join(touched, "loan_id", "left_semi")
         cols = ["alert_snapshot", "Customer_ID", "dpd", "overdue_amt"]
         joined = now.alias("n").join(standing.alias("s"), "loan_id", "full_outer")
