@@ -252,13 +252,13 @@ def bucket_forecast(silver: DataFrame, start_snapshot, steps: int = 12) -> DataF
     """Bucket mix projected ``steps`` months ahead by repeated application of the roll rates.
 
     The state is one share per bucket and the matrix one share per bucket pair,
-    both small aggregates of the silver table; they are checkpointed once, and
-    each step is a join of the two.  A bucket with no outgoing transitions
+    both small aggregates of the silver table, checkpointed so that each step
+    is one join of the two.  A bucket with no outgoing transitions
     keeps its share.
     """
     dist = bucket_distribution(silver.where(F.col("snapshot_date") == F.lit(start_snapshot)))
-    start = dist.select("bucket", "share")
-    rates = roll_rates(silver).select("from_bucket", "to_bucket", F.col("share").alias("_p"))
+    start = cut_lineage(dist.select("bucket", "share"))
+    rates = cut_lineage(roll_rates(silver).select("from_bucket", "to_bucket", F.col("share").alias("_p")))
     buckets = start.select("bucket").union(rates.select(F.col("from_bucket").alias("bucket"))) \
         .union(rates.select(F.col("to_bucket").alias("bucket"))).distinct()
     stuck = buckets.join(rates.select(F.col("from_bucket").alias("bucket")).distinct(), "bucket", "left_anti") \
@@ -270,7 +270,8 @@ def bucket_forecast(silver: DataFrame, start_snapshot, steps: int = 12) -> DataF
     for step in range(1, steps + 1):
         moved = state.join(matrix, state["bucket"] == matrix["from_bucket"]).groupBy(
             F.col("to_bucket").alias("bucket")).agg(F.sum(F.col("share") * F.col("_p")).alias("share"))
-        state = all_buckets.join(moved, "bucket", "left").na.fill(0.0, subset=["share"])
+        # The state is one row per bucket; checkpointing it keeps every step a single join.
+        state = cut_lineage(all_buckets.join(moved, "bucket", "left").na.fill(0.0, subset=["share"]))
         out.append(state.select(F.lit(step).alias("step"), "bucket", "share"))
     result = out[0]
     for part in out[1:]:

@@ -17,11 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake import schemas
@@ -85,11 +84,19 @@ def requested_months(start, end) -> list[dt.date]:
     return out
 
 
+def months_present(df: DataFrame) -> set[dt.date]:
+    """Snapshot months holding rows in ``df`` (at most one row per month reaches the driver).
+
+    Only the ``snapshot_date`` column is read, so this is a narrow scan or a
+    listing of partition values.
+    """
+    return {r[0] for r in df.select("snapshot_date").distinct().collect()}
+
+
 def write_months(df: DataFrame, path: str, schema, months: list[dt.date]) -> None:
     """Write ``df`` by snapshot month and empty the requested months it has no rows for."""
-    seen = Observation(f"months_{uuid.uuid4().hex}")
-    write_partitioned(df.observe(seen, F.collect_set("snapshot_date").alias("months")), path, ["snapshot_date"])
-    written = set(seen.get.get("months") or [])
+    written = months_present(df)
+    write_partitioned(df, path, ["snapshot_date"])
     clear_partitions(df.sparkSession, path, schema, "snapshot_date", [m for m in months if m not in written])
 
 

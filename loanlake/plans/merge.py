@@ -11,10 +11,8 @@ The gold label rows of the touched months are rebuilt from the merged rows.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlake import schemas
@@ -44,10 +42,8 @@ def merge_ledger_batch(batch: DataFrame, silver_path: str, start=loans.DEFAULT_S
     Returns the snapshot months the batch touched.
     """
     spark = batch.sparkSession
-    incoming = loans.silver_loan_daily_latest(batch, start, end)
-    seen = Observation(f"touched_{uuid.uuid4().hex}")
-    incoming = cut_lineage(incoming.observe(seen, F.collect_set("snapshot_date").alias("months")))
-    months = sorted(seen.get.get("months") or [])
+    incoming = cut_lineage(loans.silver_loan_daily_latest(batch, start, end))
+    months = sorted(r[0] for r in incoming.select("snapshot_date").distinct().collect())
     if not months:
         return []
     existing = read_if_exists(spark, silver_path, schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS)
@@ -65,9 +61,7 @@ def rebuild_labels(silver_months: DataFrame, labels_path: str, months: list,
                    dpd: int = loans.DEFAULT_DPD, mob: int = loans.DEFAULT_MOB) -> None:
     """Rewrite the label-store months ``months`` from their silver rows."""
     labels = loans.label_store(silver_months, dpd, mob)
-    seen = Observation(f"labels_{uuid.uuid4().hex}")
-    write_partitioned(labels.observe(seen, F.collect_set("snapshot_date").alias("months")),
-                      labels_path, ["snapshot_date"])
-    written = set(seen.get.get("months") or [])
+    written = {r[0] for r in labels.select("snapshot_date").distinct().collect()}
+    write_partitioned(labels, labels_path, ["snapshot_date"])
     clear_partitions(silver_months.sparkSession, labels_path, schemas.LABEL_STORE, "snapshot_date",
                      [m for m in months if m not in written])
