@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from loanlake import schemas
 from loanlake.operators import customers, identity, ledger, loans, model, portfolio, profiling
@@ -151,13 +152,16 @@ def ledger_restatements_report(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def ledger_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validate every ledger row; write clean and quarantined tables; return the quarantine."""
-    root = new_run_dir(spark, "ledger_validation")
+    """Validate every ledger row in one pass and return the quarantined rows with reasons.
+
+    The checked ledger is written once, partitioned by a ``quarantined`` flag:
+    ``quarantined=false`` is the clean ledger, ``quarantined=true`` the quarantine.
+    """
+    path = new_run_dir(spark, "ledger_validation") + "/checked_ledger"
     validated = ledger.validate_ledger(_src(spark, source_dir).ledger())
-    valid, quarantined = ledger.split_valid(validated)
-    replace_table(valid, root + "/clean_ledger")
-    replace_table(quarantined, root + "/quarantine")
-    return spark.read.parquet(root + "/quarantine").select(*schemas.LEDGER_COLUMNS, "reasons")
+    write_partitioned(validated.withColumn("quarantined", F.size("reasons") > 0), path, ["quarantined"])
+    quarantine = StructType(schemas.LEDGER.fields + [StructField("reasons", ArrayType(StringType()))])
+    return read_table(spark, path + "/quarantined=true", quarantine)
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Parquet extracts are read with the schema of :mod:`loanlake.schemas`; CSV
 extracts are read as text by header name (a CSV schema would bind by
 position) with ``"`` as the escape character, so quoted fields written by
-other tools survive, and then typed with NULL for text that does not parse.
+other tools survive, surrounding spaces kept as received, and then typed with
+NULL for text that does not parse.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("escape", '"').csv(path)
+        raw = (spark.read.option("header", True).option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path))
         return raw.select([
             (F.col(f.name) if isinstance(f.dataType, T.StringType)
              else F.col(f.name).try_cast(f.dataType)).alias(f.name)

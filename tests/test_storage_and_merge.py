@@ -177,3 +177,33 @@ def test_streaming_portfolio_sets_late_rows_aside(spark, data_dir, scratch_dir):
     assert len(_rows(got)) == len(_rows(expected))
     late = spark.read.parquet(layout.path("late_rows")).count()
     assert late == ledger.where(delay_days("snapshot_date", "extract_ts") >= 45).count()
+
+
+def test_quarantine_and_clean_rows_add_up_to_the_input(spark, data_dir):
+    from loanlake.operators import ledger as ledger_ops
+    source = _ledger(spark, data_dir, "odd")
+    valid, quarantined = ledger_ops.split_valid(ledger_ops.validate_ledger(source))
+    union = valid.unionByName(quarantined.drop("reasons"))
+    assert _rows(union) == _rows(source)
+    assert quarantined.where(F.size("reasons") == 0).count() == 0
+
+
+def test_csv_source_round_trip_keeps_quoted_text(spark, data_dir, scratch_dir):
+    src = tables.Sources(spark, str(data_dir / "odd"))
+    # Made-up names with quotes and commas, to exercise CSV quoting.
+    odd_names = spark.createDataFrame(
+        [("CID-0000000A", 'Ann "Nan" Lee, Jr.', "34_", "123-45-6789", "Lawyer", dt.date(2023, 1, 1))],
+        schemas.ATTRIBUTES)
+    attrs = src.attributes().unionByName(odd_names)
+    path = scratch_dir + "/attributes_csv"
+    attrs.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(path)
+    back = tables.read_attributes(spark, path, fmt="csv")
+    assert back.columns == schemas.ATTRIBUTES_COLUMNS
+
+    def norm(df):
+        # CSV cannot tell an empty text from a missing one.
+        return _rows(df.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
+                                if t == "string" else F.col(c) for c, t in df.dtypes]))
+
+    assert norm(back) == norm(attrs)
