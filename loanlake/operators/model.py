@@ -26,19 +26,23 @@ FEATURES_IMPUTED = [f"{c}__imp" for c in schemas.FEATURES]
 def training_set(labels: DataFrame, dated_features: DataFrame) -> DataFrame:
     """Labels with the borrower's latest features dated on or before the label's month.
 
-    The equi-join on customer is split by adaptive skew handling when one
-    borrower holds many labels; the pick of the latest feature row is keyed by
-    the label itself (loan and month), which spreads evenly.
+    One row per label row that has such a feature row: ``loan_id``,
+    ``snapshot_date``, ``Customer_ID``, ``label``, ``feature_snapshot_date`` and
+    the 25 features.  Ties at the feature date go to the row that sorts first
+    over the features, NULL first.  The equi-join on customer is split by
+    adaptive skew handling when one borrower holds many labels; the pick of the
+    feature row is keyed by the label (loan and month), which spreads evenly.
     """
     feats = dated_features.where(F.col("snapshot_date").isNotNull()).select(
-        "Customer_ID", F.col("snapshot_date").alias("_feature_date"),
-        *[F.col(c).cast("double").alias(c) for c in schemas.FEATURES],
+        "Customer_ID", F.col("snapshot_date").alias("feature_snapshot_date"), *schemas.FEATURES
+    )
+    pairs = labels.select("loan_id", "snapshot_date", "Customer_ID", "label") \
+        .join(feats, "Customer_ID").where(F.col("feature_snapshot_date") <= F.col("snapshot_date"))
+    w = Window.partitionBy("loan_id", "snapshot_date").orderBy(
+        F.col("feature_snapshot_date").desc(), *[F.col(c).asc_nulls_first() for c in schemas.FEATURES])
+    return pairs.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).select(
+        "loan_id", "snapshot_date", "Customer_ID", "label", "feature_snapshot_date", *schemas.FEATURES
     )
-    pairs = labels.select("loan_id", "Customer_ID", "snapshot_date", F.col("label").cast("double").alias("label")) \
-        .join(feats, "Customer_ID").where(F.col("_feature_date") <= F.col("snapshot_date"))
-    w = Window.partitionBy("loan_id", "snapshot_date").orderBy(F.col("_feature_date").desc(),
-                                                                *[F.col(c).asc_nulls_first() for c in schemas.FEATURES])
-    return pairs.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def default_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
@@ -50,12 +54,13 @@ def default_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
 
 
 def _clean_values(df: DataFrame) -> DataFrame:
-    # NaN and infinities from extreme ratios would poison the scaler; treat them as missing.
-    return df.select(*[
-        F.when(F.col(c).isNull() | F.isnan(c) | (F.abs(F.col(c)) == float("inf")), F.lit(None).cast("double"))
-        .otherwise(F.col(c)).alias(c) if c in schemas.FEATURES else F.col(c)
-        for c in df.columns
-    ])
+    """Features and label as doubles; NaN and infinities (extreme ratios) become missing."""
+    def clean(c: str):
+        v = F.col(c).cast("double")
+        return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")), F.lit(None).cast("double")) \
+            .otherwise(v).alias(c)
+    return df.select(*[clean(c) if c in schemas.FEATURES else
+                       (F.col(c).cast("double").alias(c) if c == "label" else F.col(c)) for c in df.columns])
 
 
 def train(training: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
@@ -84,9 +89,7 @@ def train(training: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> tu
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Probability of the bad outcome for every row of ``features``."""
-    prepared = _clean_values(features.select(
-        "Customer_ID", "snapshot_date", *[F.col(c).cast("double").alias(c) for c in schemas.FEATURES]
-    ))
+    prepared = _clean_values(features.select("Customer_ID", "snapshot_date", *schemas.FEATURES))
     scored = model.transform(prepared)
     return scored.select("Customer_ID", "snapshot_date",
                          vector_to_array("probability")[1].alias("default_probability"))

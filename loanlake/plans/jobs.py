@@ -365,6 +365,11 @@ def _training(spark, source_dir) -> DataFrame:
     return model.training_set(labels, customers.feature_store_dated(_silver_customer(spark, source_dir)))
 
 
+def point_in_time_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every 30-dpd-at-mob-6 label with the borrower's features as of the label's month."""
+    return _training(spark, source_dir)
+
+
 def default_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the default model and report held-out quality and coefficients."""
     _, report = model.train(_training(spark, source_dir))
