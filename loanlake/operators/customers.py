@@ -147,25 +147,33 @@ def join_audit(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     )
 
 
+def _rows_at_latest_date(rows: DataFrame) -> DataFrame:
+    """Each customer's rows at its latest snapshot date.
+
+    The latest date per customer is a partial aggregation; the join back is on
+    (customer, date), so even a customer holding many rows spreads by date.
+    """
+    latest = rows.groupBy("Customer_ID").agg(F.max("snapshot_date").alias("_latest"))
+    latest = latest.select(F.col("Customer_ID").alias("_cid"), "_latest")
+    return rows.join(latest, (F.col("Customer_ID") == F.col("_cid"))
+                     & (F.col("snapshot_date") == F.col("_latest"))).drop("_cid", "_latest")
+
+
 def latest_profile(dated: DataFrame) -> DataFrame:
     """One row per customer at its latest snapshot date, with ``snapshot_rows``.
 
     Ties at that date go to the row that sorts first over the output columns,
-    NULL first.  One shuffle by customer serves both windows.
+    NULL first: the minimum of a struct of the features, whose ordering puts
+    NULL fields first.  Every step aggregates partially before its shuffle, so
+    no customer's rows are gathered into one task.
     """
-    rows = dated.where(F.col("snapshot_date").isNotNull())
-    by_customer = Window.partitionBy("Customer_ID").orderBy(
-        F.col("snapshot_date").desc(), *[F.col(c).asc_nulls_first() for c in schemas.FEATURES]
-    )
-    by_date = Window.partitionBy("Customer_ID", "snapshot_date")
-    ranked = rows.select(
-        "*",
-        F.count(F.lit(1)).over(by_date).alias("snapshot_rows"),
-        F.row_number().over(by_customer).alias("_pick"),
-    )
-    return ranked.where(F.col("_pick") == 1).select(
-        "Customer_ID", "snapshot_date", "snapshot_rows", *schemas.FEATURES
+    at_latest = _rows_at_latest_date(dated.where(F.col("snapshot_date").isNotNull()))
+    picked = at_latest.groupBy("Customer_ID", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("snapshot_rows"),
+        F.min(F.struct(*schemas.FEATURES)).alias("_f"),
     )
+    return picked.select("Customer_ID", "snapshot_date", "snapshot_rows",
+                         *[F.col(f"_f.{c}").alias(c) for c in schemas.FEATURES])
 
 
 def duplicate_customers(features: DataFrame) -> DataFrame:
@@ -244,13 +252,8 @@ def occupation_by_customer(attributes: DataFrame) -> DataFrame:
     Ties at that date take the smallest occupation, NULL last; empty text and
     placeholders of underscores become NULL.
     """
-    w = Window.partitionBy("Customer_ID").orderBy(
-        F.col("snapshot_date").desc(), F.col("Occupation").asc_nulls_last()
-    )
-    picked = (attributes.where(F.col("snapshot_date").isNotNull())
-              .select("Customer_ID", "snapshot_date", "Occupation")
-              .withColumn("_pick", F.row_number().over(w))
-              .where(F.col("_pick") == 1))
+    rows = attributes.where(F.col("snapshot_date").isNotNull()).select("Customer_ID", "snapshot_date", "Occupation")
+    picked = _rows_at_latest_date(rows).groupBy("Customer_ID").agg(F.min("Occupation").alias("Occupation"))
     occ = F.lower(C.strip_spaces("Occupation"))
     return picked.select(
         "Customer_ID",
@@ -311,13 +314,25 @@ def attribute_history(attributes: DataFrame) -> DataFrame:
     return _versions_from_snapshots(cleaned)
 
 
+def _daily_pick(rows: DataFrame) -> DataFrame:
+    """One row per (customer, date): largest Age, then smallest Name, SSN, Occupation, NULL lowest.
+
+    Two partial aggregations and a join on the key instead of a window, so a
+    key sent very many times never lands whole in one task.
+    """
+    keys = ["Customer_ID", "snapshot_date"]
+    ages = rows.groupBy(*keys).agg(F.max("Age").alias("_age"))
+    ages = ages.select(F.col("Customer_ID").alias("_cid"), F.col("snapshot_date").alias("_date"), "_age")
+    oldest = rows.join(ages, (F.col("Customer_ID") == F.col("_cid")) & (F.col("snapshot_date") == F.col("_date"))
+                       & F.col("Age").eqNullSafe(F.col("_age")))
+    picked = oldest.groupBy(*keys).agg(F.first("_age").alias("Age"),
+                                       F.min(F.struct("Name", "SSN", "Occupation")).alias("_v"))
+    return picked.select(*keys, "_v.Name", "Age", "_v.SSN", "_v.Occupation")
+
+
 def _versions_from_snapshots(rows: DataFrame) -> DataFrame:
-    pick = Window.partitionBy("Customer_ID", "snapshot_date").orderBy(
-        F.col("Age").desc_nulls_last(), F.col("Name").asc_nulls_first(),
-        F.col("SSN").asc_nulls_first(), F.col("Occupation").asc_nulls_first(),
-    )
-    daily = rows.repartition("Customer_ID").withColumn("_pick", F.row_number().over(pick)) \
-        .where(F.col("_pick") == 1)
+    # After the daily pick a customer has at most one row per snapshot date.
+    daily = _daily_pick(rows)
     order = Window.partitionBy("Customer_ID").orderBy("snapshot_date")
     values = schemas.ATTRIBUTE_VALUE_COLUMNS
     changed = F.lit(False)

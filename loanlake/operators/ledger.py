@@ -18,17 +18,16 @@ from loanlake.functions.cleaning import CUSTOMER_ID_PATTERN, normalise_id
 from loanlake.functions.dates import delay_days, is_first_of_month, month_spine, months_between_starts
 
 
-def latest_versions(ledger: DataFrame, cluster_by_loan: bool = False) -> DataFrame:
+def latest_versions(ledger: DataFrame) -> DataFrame:
     """One row per (loan_id, snapshot_date): the one with the greatest ``extract_ts``.
 
     Rows with NULL ``snapshot_date`` are left out.  Rows equal in key and
-    ``extract_ts`` are copies, so ties do not matter.  With ``cluster_by_loan``
-    the rows are first hash-partitioned by ``loan_id`` alone, so later per-loan
-    windows and joins reuse this one shuffle.
+    ``extract_ts`` are copies, so ties do not matter.  Spark plans the
+    ``row_number() = 1`` filter as a group limit that also runs before the
+    shuffle, so even a key sent a great many times leaves each map task as one
+    row.
     """
     rows = ledger.where(F.col("snapshot_date").isNotNull())
-    if cluster_by_loan:
-        rows = rows.repartition("loan_id")
     w = Window.partitionBy("loan_id", "snapshot_date").orderBy(F.col("extract_ts").desc())
     return (
         rows.withColumn("_version_rank", F.row_number().over(w))
@@ -119,14 +118,14 @@ def late_arrivals(ledger: DataFrame, grace_days: int = 7) -> DataFrame:
 def snapshot_gaps(ledger: DataFrame) -> DataFrame:
     """Months missing strictly inside each loan's run of first-of-month snapshots.
 
-    Each loan's distinct months are ordered; a step of more than one month
+    Each loan's distinct months (a partial aggregation, so repeated rows
+    collapse before the shuffle) are ordered; a step of more than one month
     between neighbours emits the months in between.  No per-loan collection.
     """
     months = (
         ledger.where(is_first_of_month("snapshot_date"))
         .select("loan_id", "snapshot_date")
-        .repartition("loan_id")
-        .dropDuplicates(["loan_id", "snapshot_date"])
+        .distinct()
     )
     w = Window.partitionBy("loan_id").orderBy("snapshot_date")
     steps = months.withColumn("_next", F.lead("snapshot_date").over(w)).where(

@@ -67,14 +67,13 @@ def silver_loan_daily(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -
     )
 
 
-def silver_loan_daily_latest(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
-                             cluster_by_loan: bool = False) -> DataFrame:
+def silver_loan_daily_latest(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Silver loan_daily with one row per loan and month: the latest extract wins.
 
     This is the state a merge of all extracts reaches; late and restated rows
     replace what was sent before for their loan and month.
     """
-    latest = latest_versions(select_months(ledger, start, end), cluster_by_loan=cluster_by_loan)
+    latest = latest_versions(select_months(ledger, start, end))
     return derive_delinquency(type_ledger(latest)).select(*schemas.SILVER_LOAN_KEYED_COLUMNS)
 
 

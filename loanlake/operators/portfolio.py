@@ -87,11 +87,10 @@ def vintage_curves(silver: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Dat
 def cure_rates(silver: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Share of loans past the threshold at a month on book that are current the next.
 
-    Loans are reduced to one row per (loan, mob) and joined with the same table
-    shifted by one month on book; both sides are keyed by loan, so the join
-    needs no extra shuffle beyond the one by ``loan_id``.
+    Loans are reduced to one row per (loan, mob) with partial aggregation and
+    joined with the same table shifted by one month on book.
     """
-    per_mob = silver.repartition("loan_id").groupBy("loan_id", "mob").agg(
+    per_mob = silver.groupBy("loan_id", "mob").agg(
         F.max(_is_bad(threshold).cast("int")).alias("_bad"),
         F.max((F.col("dpd") == 0).cast("int")).alias("_current"),
     )

@@ -40,8 +40,8 @@ def _silver(spark, source_dir) -> DataFrame:
     return loans.silver_loan_daily(_src(spark, source_dir).ledger(), START, END)
 
 
-def _silver_latest(spark, source_dir, cluster_by_loan: bool = True) -> DataFrame:
-    return loans.silver_loan_daily_latest(_src(spark, source_dir).ledger(), START, END, cluster_by_loan)
+def _silver_latest(spark, source_dir) -> DataFrame:
+    return loans.silver_loan_daily_latest(_src(spark, source_dir).ledger(), START, END)
 
 
 def _silver_customer(spark, source_dir) -> DataFrame:
@@ -177,7 +177,7 @@ def mob_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ledger_balance_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    latest = ledger.latest_versions(_src(spark, source_dir).ledger(), cluster_by_loan=True)
+    latest = ledger.latest_versions(_src(spark, source_dir).ledger())
     return ledger.balance_consistency(latest)
 
 
@@ -230,7 +230,7 @@ def label_customer_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- portfolio (merged silver)
 
 def payment_holiday_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return portfolio.payment_holidays(_silver_latest(spark, source_dir, False))
+    return portfolio.payment_holidays(_silver_latest(spark, source_dir))
 
 
 def prepayment_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,11 +238,11 @@ def prepayment_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def portfolio_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return portfolio.monthly_summary(_silver_latest(spark, source_dir, False), DPD)
+    return portfolio.monthly_summary(_silver_latest(spark, source_dir), DPD)
 
 
 def delinquency_bucket_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return portfolio.bucket_distribution(_silver_latest(spark, source_dir, False))
+    return portfolio.bucket_distribution(_silver_latest(spark, source_dir))
 
 
 def roll_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def roll_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vintage_bad_rate_curves(spark: SparkSession, source_dir: str) -> DataFrame:
-    return portfolio.vintage_curves(_silver_latest(spark, source_dir, False), DPD)
+    return portfolio.vintage_curves(_silver_latest(spark, source_dir), DPD)
 
 
 def cure_rate_by_mob(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,7 +272,7 @@ def customer_exposure_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def monthly_originations(spark: SparkSession, source_dir: str) -> DataFrame:
-    latest = ledger.latest_versions(_src(spark, source_dir).ledger(), cluster_by_loan=True)
+    latest = ledger.latest_versions(_src(spark, source_dir).ledger())
     return portfolio.originations(latest)
 
 
@@ -281,12 +281,12 @@ def time_to_default_survival(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exposure_weighted_bad_rate_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    return portfolio.exposure_weighted_curve(_silver_latest(spark, source_dir, False), DPD,
+    return portfolio.exposure_weighted_curve(_silver_latest(spark, source_dir), DPD,
                                              loans.COMPLETED_COHORT_CUTOFF)
 
 
 def top_overdue_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return portfolio.top_overdue(_silver_latest(spark, source_dir, False), LATEST_MONTH, 20)
+    return portfolio.top_overdue(_silver_latest(spark, source_dir), LATEST_MONTH, 20)
 
 
 def delinquency_forecast_12m(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -294,7 +294,7 @@ def delinquency_forecast_12m(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dpd_quantiles_by_mob_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiling.dpd_quantiles_by_mob(_silver_latest(spark, source_dir, False))
+    return profiling.dpd_quantiles_by_mob(_silver_latest(spark, source_dir))
 
 
 def distinct_customers_by_month_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -361,7 +361,7 @@ def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model
 
 def _training(spark, source_dir) -> DataFrame:
-    labels = loans.label_store(_silver_latest(spark, source_dir, False), DPD, MOB)
+    labels = loans.label_store(_silver_latest(spark, source_dir), DPD, MOB)
     return model.training_set(labels, customers.feature_store_dated(_silver_customer(spark, source_dir)))
 
 
