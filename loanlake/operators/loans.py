@@ -110,12 +110,14 @@ def bad_rate_curve(silver: DataFrame, threshold: int = DEFAULT_DPD,
     """Share of rows at or over ``threshold`` days past due at each month on book.
 
     Only loans started strictly before ``cutoff``; every row weighs the same.
+    Ordered by month on book, ready to plot (one row per mob).
     """
     return (
         silver.where(F.col("loan_start_date") < F.lit(cutoff))
         .groupBy("mob")
         .agg(F.count(F.lit(1)).alias("rows"),
              F.avg(D.at_or_over("dpd", threshold)).alias("bad_rate"))
+        .orderBy("mob")
     )
 
 

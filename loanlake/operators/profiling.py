@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanlake import schemas
 from loanlake.functions.dates import is_first_of_month
 from loanlake.operators.customers import unpivot_metrics
-from loanlake.operators.joins import join_small
+from loanlake.session import cut_lineage
 
 # Relative rank error of the quantile sketches is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -115,12 +115,13 @@ def decile_edges(values: DataFrame, margin: float = 0.001) -> DataFrame:
     qs = [k / 10 for k in range(1, 10)]
     lows = [max(q - margin, 0.0) for q in qs]
     highs = [min(q + margin, 1.0) for q in qs]
-    sketch = values.groupBy("feature").agg(
+    # One row per feature: bounded by the schema, computed once and broadcast.
+    sketch = cut_lineage(values.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", lows, QUANTILE_ACCURACY).alias("lo"),
         F.percentile_approx("value", highs, QUANTILE_ACCURACY).alias("hi"),
-    )
-    with_bounds = join_small(values, sketch, "feature")
+    ))
+    with_bounds = values.join(F.broadcast(sketch), "feature")
     below = with_bounds.groupBy("feature").agg(
         *[F.count_if(F.col("value") < F.col("lo")[k]).alias(f"b{k}") for k in range(9)]
     )
@@ -151,10 +152,13 @@ def population_stability(dated: DataFrame, columns: list[str] | None = None,
     NULL being its own bin; shares below ``floor`` are raised to ``floor``.
     """
     columns = columns or schemas.FEATURES
+    # Read several times below (sketch, counts, bins): materialise the feature rows once.
+    dated = cut_lineage(dated.where(F.col("snapshot_date").isNotNull()).select("snapshot_date", *columns))
     long = _long_features(dated, columns)
     is_base = F.year("snapshot_date") == baseline_year
-    edges = decile_edges(long.where(is_base & F.col("value").isNotNull()).select("feature", "value"))
-    binned = join_small(long, edges, "feature", "left").select(
+    # One row of nine edges per feature: bounded by the schema, computed once and broadcast.
+    edges = cut_lineage(decile_edges(long.where(is_base & F.col("value").isNotNull()).select("feature", "value")))
+    binned = long.join(F.broadcast(edges), "feature", "left").select(
         "feature", "snapshot_date",
         F.when(F.col("value").isNull(), F.lit(-1))
         .otherwise(F.size(F.filter(F.coalesce(F.col("edges"), F.array().cast("array<double>")),

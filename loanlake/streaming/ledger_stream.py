@@ -107,25 +107,42 @@ TOTALS = T.StructType([
 ])
 
 
-def current_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """The alert standing for each loan: its most recent alert record, unless retracted."""
+def current_alerts(spark: SparkSession, alerts_path: str, before_batch: int | None = None) -> DataFrame:
+    """The alert standing for each loan: its most recent alert record, unless retracted.
+
+    With ``before_batch``, only records of earlier batches count, so a batch
+    that is replayed after a failure sees the same state as its first attempt.
+    """
     log = read_if_exists(spark, alerts_path, ALERTS, None)
     if log is None:
         return spark.createDataFrame([], ALERTS).select(*ALERT_COLUMNS)
+    if before_batch is not None:
+        log = log.where(F.col("batch_id") < before_batch)
     w = Window.partitionBy("loan_id").orderBy(F.col("batch_id").desc())
     latest = log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     return latest.where(~F.col("retracted")).select(*ALERT_COLUMNS)
 
 
+def _first_bad_rows(rows: DataFrame, threshold: int) -> DataFrame:
+    """Per loan, its earliest row at or over the threshold, as an alert row."""
+    first = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    return (rows.where(F.col("dpd") >= threshold)
+            .withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1)
+            .select("loan_id", F.col("snapshot_date").alias("alert_snapshot"), "Customer_ID", "dpd", "overdue_amt"))
+
+
 def run_alert_stream(spark: SparkSession, ledger_folder: str, root: str, file_glob: str = "*",
                      threshold: int = loans.DEFAULT_DPD,
                      max_files_per_trigger: int | None = None) -> StreamLayout:
     """One alert per loan when it first reaches the threshold, appended per batch.
 
-    After each batch the loans it touched are re-judged against the merged
-    silver table; an alert record is appended only when a loan's first bad
-    month (or its values) differs from its standing alert, and a retraction
-    when a restatement leaves it with no bad month at all.
+    A batch can only change the months it touches.  For each loan it touched,
+    the new first bad month is therefore the earliest of: its bad rows in the
+    touched months (read with partition pruning) and its standing alert when
+    that alert's month was not touched.  Only loans whose alert row was
+    restated to no longer be bad need their whole history read.  An alert
+    record is appended when a loan's first bad row differs from its standing
+    alert, and a retraction when it has no bad row left.
     """
     layout = StreamLayout(root)
     silver, alerts = layout.path("silver/loan_daily"), layout.path("alerts")
@@ -135,14 +152,20 @@ def run_alert_stream(spark: SparkSession, ledger_folder: str, root: str, file_gl
         if not months:
             return
         touched = batch.select("loan_id").distinct()
-        state = read_table(spark, silver, schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS) \
-            .join(touched, "loan_id", "left_semi")
-        first_bad = Window.partitionBy("loan_id").orderBy("snapshot_date")
-        now = (state.where(F.col("dpd") >= threshold)
-               .withColumn("_r", F.row_number().over(first_bad)).where(F.col("_r") == 1)
-               .select("loan_id", F.col("snapshot_date").alias("alert_snapshot"), "Customer_ID", "dpd",
-                       "overdue_amt"))
-        standing = current_alerts(spark, alerts).join(touched, "loan_id", "left_semi")
+        stored = read_table(spark, silver, schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS)
+        recent = stored.where(F.col("snapshot_date").isin(months)).join(touched, "loan_id", "left_semi")
+        standing = current_alerts(spark, alerts, before_batch=batch_id).join(touched, "loan_id", "left_semi")
+        alert_month_touched = F.col("alert_snapshot").isin(months)
+        still_bad = recent.where(F.col("dpd") >= threshold).select(
+            "loan_id", F.col("snapshot_date").alias("alert_snapshot"))
+        lost = standing.where(alert_month_touched).join(still_bad, ["loan_id", "alert_snapshot"], "left_anti") \
+            .select("loan_id")
+        history = stored.join(lost, "loan_id", "left_semi")
+        candidates = (_first_bad_rows(recent, threshold)
+                      .unionByName(standing.where(~alert_month_touched))
+                      .unionByName(_first_bad_rows(history, threshold)))
+        now = candidates.withColumn("_r", F.row_number().over(
+            Window.partitionBy("loan_id").orderBy("alert_snapshot"))).where(F.col("_r") == 1).drop("_r")
         cols = ["alert_snapshot", "Customer_ID", "dpd", "overdue_amt"]
         joined = now.alias("n").join(standing.alias("s"), "loan_id", "full_outer")
         differs = F.lit(False)

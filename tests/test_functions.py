@@ -38,6 +38,7 @@ def ansi(spark, request):
 
 
 def _ledger_rows(spark, cases):
+    # Made-up loan and customer ids for the test.
     rows = []
     for i, (snap, due, overdue, *_rest) in enumerate(cases):
         rows.append((f"LN{i:010d}", "CID-0000000A", D(2023, 1, 1), 10, 6, 1000.0, due, 0.0, overdue, 500.0,
@@ -56,12 +57,14 @@ def test_delinquency_cases(spark, ansi):
 
 
 def test_silver_fills_missing_numbers_with_zero(spark, ansi):
+    # A made-up ledger row with its numbers missing.
     row = ("LN0000000001", None, None, None, 3, None, None, None, None, None, D(2023, 5, 1), dt.datetime(2023, 5, 2))
     out = loans.silver_loan_daily(spark.createDataFrame([row], schemas.LEDGER)).collect()[0]
     assert (out["tenure"], out["loan_amt"], out["due_amt"], out["balance"], out["dpd"]) == (0, 0.0, 0.0, 0.0, 0)
 
 
 def test_mid_month_and_null_dates_are_not_ingested(spark):
+    # Made-up ledger rows for the test.
     rows = [("LN1", "CID-0000000A", D(2023, 1, 1), 10, 1, 1.0, 1.0, 1.0, 0.0, 1.0, d, dt.datetime(2023, 1, 2))
             for d in [D(2023, 2, 1), D(2023, 2, 15), None, D(2022, 12, 1), D(2026, 1, 1)]]
     out = loans.select_months(spark.createDataFrame(rows, schemas.LEDGER), "2023-01-01", "2025-12-01")
@@ -69,12 +72,14 @@ def test_mid_month_and_null_dates_are_not_ingested(spark):
 
 
 def _financials(spark, **values):
+    # Made-up customer and feed values for the test.
     row = {c: None for c in schemas.FINANCIALS_COLUMNS}
     row.update({"Customer_ID": "CID-0000000A", "snapshot_date": D(2023, 1, 1)}, **values)
     return spark.createDataFrame([tuple(row[c] for c in schemas.FINANCIALS_COLUMNS)], schemas.FINANCIALS)
 
 
 def _attributes(spark, ages):
+    # Made-up customers, names and SSN-shaped text for the test.
     rows = [(f"CID-{i:08X}", "Name", a, "123-45-6789", "Lawyer", D(2023, 1, 1)) for i, a in enumerate(ages)]
     return spark.createDataFrame(rows, schemas.ATTRIBUTES)
 
@@ -134,6 +139,7 @@ def test_financials_encoding(spark, ansi, values, expected):
 
 
 def test_customer_join_keeps_unmatched_and_multiplies(spark):
+    # Made-up customers, names and SSN-shaped text for the test.
     attrs = spark.createDataFrame([
         ("CID-0000000A", "A", "30", "123-45-6789", "Lawyer", D(2023, 1, 1)),
         ("CID-0000000A", "A", "30", "123-45-6789", "Lawyer", D(2023, 2, 1)),

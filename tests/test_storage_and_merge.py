@@ -190,7 +190,7 @@ def test_quarantine_and_clean_rows_add_up_to_the_input(spark, data_dir):
 
 def test_csv_source_round_trip_keeps_quoted_text(spark, data_dir, scratch_dir):
     src = tables.Sources(spark, str(data_dir / "odd"))
-    # Made-up names with quotes and commas, to exercise CSV quoting.
+    # A made-up customer whose name has quotes and a comma, to exercise CSV quoting.
     odd_names = spark.createDataFrame(
         [("CID-0000000A", 'Ann "Nan" Lee, Jr.', "34_", "123-45-6789", "Lawyer", dt.date(2023, 1, 1))],
         schemas.ATTRIBUTES)
@@ -207,3 +207,30 @@ def test_csv_source_round_trip_keeps_quoted_text(spark, data_dir, scratch_dir):
                                 if t == "string" else F.col(c) for c, t in df.dtypes]))
 
     assert norm(back) == norm(attrs)
+
+
+def test_alerts_follow_restatements_and_late_rows(spark, scratch_dir):
+    # Made-up ledger rows for one loan, fed one file per batch with restarts in between.
+    def row(month, overdue, ts_day, loan="LN0000000001"):
+        return (loan, "CID-0000000A", D(2022, 12, 1), 12, month - 0, 1200.0, 100.0, 0.0, overdue, 900.0,
+                D(2023, month, 1), dt.datetime(2023, 7, ts_day))
+
+    incoming, root = scratch_dir + "/incoming", scratch_dir + "/alerts"
+    os.makedirs(incoming)
+    steps = [
+        ([row(4, 200.0, 1), row(5, 200.0, 1), row(4, 200.0, 1, "LN0000000002")], D(2023, 4, 1)),
+        ([row(4, 0.0, 2)], D(2023, 5, 1)),        # April restated as paid: the alert moves to May
+        ([row(2, 200.0, 3)], D(2023, 2, 1)),      # a late February row that was already bad
+        ([row(2, 0.0, 4), row(5, 0.0, 4)], None),  # both bad months restated: the alert is retracted
+    ]
+    for i, (rows, expected) in enumerate(steps):
+        spark.createDataFrame(rows, schemas.LEDGER).coalesce(1).write.parquet(f"{incoming}/step{i}")
+        part = [f for f in os.listdir(f"{incoming}/step{i}") if f.endswith(".parquet")][0]
+        os.link(f"{incoming}/step{i}/{part}", f"{incoming}/ledger_{i}.parquet")
+        layout = ledger_stream.run_alert_stream(spark, incoming, root, file_glob="ledger_*.parquet",
+                                                max_files_per_trigger=1)
+        alerts = {r["loan_id"]: r["alert_snapshot"] for r in ledger_stream.alerts_from_stream(spark, layout).collect()}
+        assert alerts.get("LN0000000001") == expected, i
+        assert alerts.get("LN0000000002") == D(2023, 4, 1), i
+    log = spark.read.parquet(layout.path("alerts"))
+    assert log.where(F.col("loan_id") == "LN0000000002").count() == 1
