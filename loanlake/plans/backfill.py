@@ -19,7 +19,6 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,8 @@ from loanlake import schemas
 from loanlake.functions.dates import month_bounds, month_spine
 from loanlake.operators import customers, loans
 from loanlake.sources import tables
-from loanlake.sources.storage import clear_partitions, read_table, replace_table, write_partitioned
+from loanlake.sources.storage import (clear_partitions, partition_values, read_table, read_text_file,
+                                      replace_table, write_partitioned, write_text_file)
 
 
 @dataclass(frozen=True)
@@ -94,10 +94,17 @@ def months_present(df: DataFrame) -> set[dt.date]:
 
 
 def write_months(df: DataFrame, path: str, schema, months: list[dt.date]) -> None:
-    """Write ``df`` by snapshot month and empty the requested months it has no rows for."""
+    """Write ``df`` by snapshot month and empty the requested months it has no rows for.
+
+    Only months that held rows before this write can be stale, so only those
+    are emptied.
+    """
+    spark = df.sparkSession
+    before = partition_values(spark, path, schema, "snapshot_date")
     written = months_present(df)
     write_partitioned(df, path, ["snapshot_date"])
-    clear_partitions(df.sparkSession, path, schema, "snapshot_date", [m for m in months if m not in written])
+    clear_partitions(spark, path, schema, "snapshot_date",
+                     [m for m in months if m not in written and m in before])
 
 
 def ingest_bronze_ledger(ledger: DataFrame, path: str, start, end) -> None:
@@ -120,7 +127,7 @@ def read_months(spark: SparkSession, path: str, schema, columns, start, end) ->
 
 
 class _Progress:
-    """Markers of finished steps, written as tiny JSON tables next to the mart."""
+    """Markers of finished steps: one small file per step holding the run's parameters."""
 
     def __init__(self, spark: SparkSession, layout: MartLayout, signature: dict):
         self.spark = spark
@@ -128,21 +135,16 @@ class _Progress:
         self.signature = json.dumps(signature, sort_keys=True, default=str)
 
     def _path(self, step: str) -> str:
-        return f"{self.layout.progress}/{step}"
+        return f"{self.layout.progress}/{step}.json"
 
     def done(self, step: str) -> bool:
-        try:
-            rows = self.spark.read.schema("signature string").json(self._path(step)).collect()
-        except AnalysisException:
-            return False
-        return any(r["signature"] == self.signature for r in rows)
+        return read_text_file(self.spark, self._path(step)) == self.signature
 
     def mark(self, step: str) -> None:
-        self.spark.createDataFrame([(self.signature,)], "signature string") \
-            .coalesce(1).write.mode("overwrite").json(self._path(step))
+        write_text_file(self.spark, self._path(step), self.signature)
 
     def reset(self, step: str) -> None:
-        self.spark.createDataFrame([], "signature string").coalesce(1).write.mode("overwrite").json(self._path(step))
+        write_text_file(self.spark, self._path(step), "")
 
 
 def run_backfill(spark: SparkSession, source_dir: str, root: str, start=loans.DEFAULT_START,

@@ -10,7 +10,6 @@ a fresh temporary folder, as in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,15 +63,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def build_session(app_name: str = "loanlake", master: str | None = None) -> SparkSession:
     """A session with the settings these jobs are tuned for.
 

@@ -75,6 +75,52 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType,
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (any scheme the cluster supports)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (overwriting), e.g. a progress marker."""
+    fs, p = _file_system(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None when it does not exist."""
+    fs, p = _file_system(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def partition_values(spark: SparkSession, path: str, schema: T.StructType, column: str) -> set:
+    """Values of partition ``column`` that hold files in the table at ``path`` (none if absent).
+
+    Reads only the partition column, which Spark takes from the folder names.
+    """
+    if not path_exists(spark, path):
+        return set()
+    df = spark.read.schema(schema).parquet(path)
+    return {r[0] for r in df.select(column).distinct().collect()}
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                columns: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a table written by this module with its declared schema and column order.
