@@ -169,21 +169,25 @@ def originations(latest_all: DataFrame) -> DataFrame:
 def survival_curve(silver: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Kaplan-Meier survival against first reaching the threshold, by month on book.
 
-    Each loan leaves the risk set after its event mob (first bad snapshot) or
-    its last observed mob; loans still open are right-censored.  Only the
-    histograms of exit and event mobs (one row per mob) reach the final window.
+    Each loan leaves the risk set after its event mob (the mob of its first
+    snapshot at or over the threshold) or its last observed mob; loans still
+    open are right-censored.  One aggregation per loan feeds one histogram of
+    (kind, mob) counts, which is all the final window sees.
     """
-    events = first_delinquency(silver, threshold).select("loan_id", F.col("mob").alias("_event"))
-    last = silver.groupBy("loan_id").agg(F.max("mob").alias("_last"))
+    bad_date = F.when(F.col("dpd") >= threshold, F.col("snapshot_date"))
+    per_loan = silver.groupBy("loan_id").agg(
+        F.max("mob").alias("_last"), F.min_by("mob", bad_date).alias("_event"))
     # The event mob never exceeds the last mob, so a loan exits at its event or its end.
-    loans = last.join(events, "loan_id", "left").select(
-        F.coalesce(F.col("_event"), F.col("_last")).alias("_exit"), "_event"
-    )
-    spine = silver.agg(F.max("mob").alias("_max")).where(F.col("_max") >= 1) \
+    marks = per_loan.select(F.explode(F.array(
+        F.struct(F.lit("exit").alias("kind"), F.coalesce("_event", "_last").alias("mob")),
+        F.struct(F.lit("event").alias("kind"), F.col("_event").alias("mob")),
+        F.struct(F.lit("last").alias("kind"), F.col("_last").alias("mob")),
+    )).alias("_m")).select("_m.*").where(F.col("mob").isNotNull())
+    hist = cut_lineage(marks.groupBy("kind", "mob").agg(F.count(F.lit(1)).alias("n")))
+    spine = hist.where(F.col("kind") == "last").agg(F.max("mob").alias("_max")).where(F.col("_max") >= 1) \
         .select(F.explode(F.sequence(F.lit(1), F.col("_max"))).alias("mob"))
-    exits = loans.groupBy(F.col("_exit").alias("mob")).agg(F.count(F.lit(1)).alias("_exits"))
-    evs = loans.where(F.col("_event").isNotNull()).groupBy(F.col("_event").alias("mob")) \
-        .agg(F.count(F.lit(1)).alias("events"))
+    exits = hist.where(F.col("kind") == "exit").select("mob", F.col("n").alias("_exits"))
+    evs = hist.where(F.col("kind") == "event").select("mob", F.col("n").alias("events"))
     table = spine.join(exits, "mob", "left").join(evs, "mob", "left").na.fill(0, subset=["_exits", "events"])
     down = Window.orderBy(F.col("mob").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     up = Window.orderBy("mob").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -47,10 +47,12 @@ def merge_ledger_batch(batch: DataFrame, silver_path: str, start=loans.DEFAULT_S
     if not months:
         return []
     existing = read_if_exists(spark, silver_path, schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS)
-    combined = incoming
-    if existing is not None:
+    if existing is None:
+        # A new table: the batch, already one row per key, is the whole result.
+        merged = incoming
+    else:
         combined = existing.where(F.col("snapshot_date").isin(months)).unionByName(incoming)
-    merged = cut_lineage(_latest_silver(combined))
+        merged = cut_lineage(_latest_silver(combined))
     write_partitioned(merged, silver_path, ["snapshot_date"])
     if labels_path:
         rebuild_labels(merged, labels_path, months, dpd, mob)
