@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loanlake import schemas
 from loanlake.operators import loans
 from loanlake.session import cut_lineage
-from loanlake.sources.storage import clear_partitions, read_table, write_partitioned
+from loanlake.sources.storage import clear_partitions, partition_values, read_table, write_partitioned
 
 
 def read_if_exists(spark: SparkSession, path: str, schema, columns) -> DataFrame | None:
@@ -62,8 +62,10 @@ def merge_ledger_batch(batch: DataFrame, silver_path: str, start=loans.DEFAULT_S
 def rebuild_labels(silver_months: DataFrame, labels_path: str, months: list,
                    dpd: int = loans.DEFAULT_DPD, mob: int = loans.DEFAULT_MOB) -> None:
     """Rewrite the label-store months ``months`` from their silver rows."""
+    spark = silver_months.sparkSession
     labels = loans.label_store(silver_months, dpd, mob)
+    before = partition_values(spark, labels_path, schemas.LABEL_STORE, "snapshot_date")
     written = {r[0] for r in labels.select("snapshot_date").distinct().collect()}
     write_partitioned(labels, labels_path, ["snapshot_date"])
-    clear_partitions(silver_months.sparkSession, labels_path, schemas.LABEL_STORE, "snapshot_date",
-                     [m for m in months if m not in written])
+    clear_partitions(spark, labels_path, schemas.LABEL_STORE, "snapshot_date",
+                     [m for m in months if m not in written and m in before])

@@ -67,7 +67,8 @@ def build_session(app_name: str = "loanlake", master: str | None = None) -> Spar
     """A session with the settings these jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time and splits skewed join partitions; the UI stays off.
+    time and splits skewed join partitions; Spark removes checkpoint files no
+    longer referenced; the UI stays off.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -75,6 +76,7 @@ def build_session(app_name: str = "loanlake", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
     if master:
