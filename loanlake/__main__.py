@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     bf.add_argument("--dpd", type=int, default=30)
     bf.add_argument("--mob", type=int, default=6)
     bf.add_argument("--no-resume", action="store_true", help="redo every step")
+    bf.add_argument("--bronze-format", default="parquet", choices=["parquet", "csv"])
     jb = sub.add_parser("job", help="run one named job and write its result")
     jb.add_argument("name")
     jb.add_argument("--source", required=True)
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "backfill":
         from loanlake.plans import backfill
         layout = backfill.run_backfill(spark, args.source, args.mart, args.start, args.end, args.dpd, args.mob,
-                                       resume=not args.no_resume)
+                                       resume=not args.no_resume, bronze_format=args.bronze_format)
         backfill.layer_counts(spark, layout, args.start, args.end).orderBy("snapshot_date").show(1000, False)
     else:
         from loanlake.plans import jobs

@@ -147,3 +147,8 @@ def label_store_summary(labels: DataFrame) -> DataFrame:
          + F.coalesce(F.max(F.col("Customer_ID").isNull().cast("long")), F.lit(0).cast("long"))
          ).alias("distinct_customers"),
     )
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
+    """``n`` rows to look at; with ``order_by`` the same rows every time (a top-n, not a scan)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)

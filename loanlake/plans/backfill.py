@@ -26,15 +26,17 @@ from loanlake import schemas
 from loanlake.functions.dates import month_bounds, month_spine
 from loanlake.operators import customers, loans
 from loanlake.sources import tables
+from loanlake.sources.tables import read_typed
 from loanlake.sources.storage import (clear_partitions, partition_values, read_table, read_text_file,
                                       replace_table, write_partitioned, write_text_file)
 
 
 @dataclass(frozen=True)
 class MartLayout:
-    """Table folders of one data mart below ``root``."""
+    """Table folders of one data mart below ``root``, and the format of its bronze tables."""
 
     root: str
+    bronze_format: str = "parquet"
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -93,34 +95,44 @@ def months_present(df: DataFrame) -> set[dt.date]:
     return {r[0] for r in df.select("snapshot_date").distinct().collect()}
 
 
-def write_months(df: DataFrame, path: str, schema, months: list[dt.date]) -> None:
+def write_months(df: DataFrame, path: str, schema, months: list[dt.date], fmt: str = "parquet") -> None:
     """Write ``df`` by snapshot month and empty the requested months it has no rows for.
 
     Only months that held rows before this write can be stale, so only those
     are emptied.
     """
     spark = df.sparkSession
-    before = partition_values(spark, path, schema, "snapshot_date")
+    before = partition_values(spark, path, schema, "snapshot_date", fmt)
     written = months_present(df)
-    write_partitioned(df, path, ["snapshot_date"])
+    write_partitioned(df, path, ["snapshot_date"], fmt)
     clear_partitions(spark, path, schema, "snapshot_date",
-                     [m for m in months if m not in written and m in before])
+                     [m for m in months if m not in written and m in before], fmt)
 
 
-def ingest_bronze_ledger(ledger: DataFrame, path: str, start, end) -> None:
-    """Bronze ledger: the extract's rows of the range's first-of-month dates, unchanged."""
-    write_months(loans.select_months(ledger, start, end), path, schemas.LEDGER, requested_months(start, end))
+def ingest_bronze_ledger(ledger: DataFrame, path: str, start, end, fmt: str = "parquet") -> None:
+    """Bronze ledger: the extract's rows of the range's first-of-month dates, unchanged.
+
+    Parquet by default; ``fmt="csv"`` writes CSV with a header instead.
+    """
+    write_months(loans.select_months(ledger, start, end), path, schemas.LEDGER, requested_months(start, end), fmt)
 
 
-def ingest_bronze_table(feed: DataFrame, path: str) -> None:
+def ingest_bronze_table(feed: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Bronze copy of a whole customer feed, replacing the previous copy."""
-    replace_table(feed, path)
+    replace_table(feed, path, fmt)
+
 
+def read_bronze(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """A bronze table in either format, with its declared schema and column order."""
+    if fmt == "csv":
+        return read_typed(spark, path, schema, "csv").select(*schema.fieldNames())
+    return read_table(spark, path, schema)
 
-def read_months(spark: SparkSession, path: str, schema, columns, start, end) -> DataFrame:
+
+def read_months(spark: SparkSession, path: str, schema, columns, start, end, fmt: str = "parquet") -> DataFrame:
     """The requested months of a partitioned table (partition pruning on snapshot_date)."""
     bounds = month_bounds(start, end)
-    df = read_table(spark, path, schema, columns)
+    df = read_bronze(spark, path, schema, fmt).select(*columns)
     if bounds is None:
         return df.where(F.lit(False))
     return df.where(F.col("snapshot_date").between(F.lit(bounds[0]), F.lit(bounds[1])))
@@ -149,13 +161,16 @@ class _Progress:
 
 def run_backfill(spark: SparkSession, source_dir: str, root: str, start=loans.DEFAULT_START,
                  end=loans.DEFAULT_END, dpd: int = loans.DEFAULT_DPD, mob: int = loans.DEFAULT_MOB,
-                 resume: bool = True) -> MartLayout:
-    """Build every layer of the mart at ``root`` for the month range ``start``..``end``."""
-    layout = MartLayout(root)
+                 resume: bool = True, bronze_format: str = "parquet") -> MartLayout:
+    """Build every layer of the mart at ``root`` for the month range ``start``..``end``.
+
+    Bronze is Parquet unless ``bronze_format="csv"``; silver and gold are Parquet.
+    """
+    layout = MartLayout(root, bronze_format)
     src = tables.Sources(spark, source_dir)
     months = requested_months(start, end)
     progress = _Progress(spark, layout, {"source": source_dir, "start": str(start), "end": str(end),
-                                         "dpd": dpd, "mob": mob})
+                                         "dpd": dpd, "mob": mob, "bronze_format": bronze_format})
     steps = [
         "bronze_ledger", "bronze_attributes", "bronze_financials",
         "silver_loan_daily", "silver_customer", "gold_label_store", "gold_feature_store",
@@ -170,18 +185,19 @@ def run_backfill(spark: SparkSession, source_dir: str, root: str, start=loans.DE
         action()
         progress.mark(name)
 
-    step("bronze_ledger", lambda: ingest_bronze_ledger(src.ledger(), layout.bronze_ledger, start, end))
-    step("bronze_attributes", lambda: ingest_bronze_table(src.attributes(), layout.bronze_attributes))
-    step("bronze_financials", lambda: ingest_bronze_table(src.financials(), layout.bronze_financials))
+    fmt = bronze_format
+    step("bronze_ledger", lambda: ingest_bronze_ledger(src.ledger(), layout.bronze_ledger, start, end, fmt))
+    step("bronze_attributes", lambda: ingest_bronze_table(src.attributes(), layout.bronze_attributes, fmt))
+    step("bronze_financials", lambda: ingest_bronze_table(src.financials(), layout.bronze_financials, fmt))
 
     def silver_loans():
-        bronze = read_months(spark, layout.bronze_ledger, schemas.LEDGER, schemas.LEDGER_COLUMNS, start, end)
+        bronze = read_months(spark, layout.bronze_ledger, schemas.LEDGER, schemas.LEDGER_COLUMNS, start, end, fmt)
         write_months(loans.silver_loan_daily(bronze, start, end), layout.silver_loan_daily,
                      schemas.SILVER_LOAN, months)
 
     def silver_customer():
-        attrs = read_table(spark, layout.bronze_attributes, schemas.ATTRIBUTES)
-        fins = read_table(spark, layout.bronze_financials, schemas.FINANCIALS)
+        attrs = read_bronze(spark, layout.bronze_attributes, schemas.ATTRIBUTES, fmt)
+        fins = read_bronze(spark, layout.bronze_financials, schemas.FINANCIALS, fmt)
         replace_table(customers.silver_customer(attrs, fins), layout.silver_customer)
 
     def gold_labels():
@@ -198,7 +214,7 @@ def run_backfill(spark: SparkSession, source_dir: str, root: str, start=loans.DE
     step("silver_customer", silver_customer)
     step("gold_label_store", gold_labels)
     step("gold_feature_store", gold_features)
-    return layout
+    return MartLayout(root, bronze_format)
 
 
 def layer_counts(spark: SparkSession, layout: MartLayout, start, end) -> DataFrame:
@@ -208,8 +224,8 @@ def layer_counts(spark: SparkSession, layout: MartLayout, start, end) -> DataFra
     def per_month(path, schema, columns, aggs):
         return read_months(spark, path, schema, columns, start, end).groupBy("snapshot_date").agg(*aggs)
 
-    bronze = per_month(layout.bronze_ledger, schemas.LEDGER, ["snapshot_date"],
-                       [F.count(F.lit(1)).alias("bronze_rows")])
+    bronze = read_months(spark, layout.bronze_ledger, schemas.LEDGER, ["snapshot_date"], start, end,
+                         layout.bronze_format).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("bronze_rows"))
     silver = per_month(layout.silver_loan_daily, schemas.SILVER_LOAN, ["snapshot_date"],
                        [F.count(F.lit(1)).alias("silver_rows")])
     gold = per_month(layout.gold_label_store, schemas.LABEL_STORE, ["snapshot_date", "label"],
@@ -223,22 +239,23 @@ def layer_counts(spark: SparkSession, layout: MartLayout, start, end) -> DataFra
 
 def stage_counts(spark: SparkSession, layout: MartLayout, start, end) -> DataFrame:
     """Row counts of every stage: per month for monthly tables, once for whole tables."""
-    def monthly(stage, path, schema):
-        return read_months(spark, path, schema, ["snapshot_date"], start, end).groupBy("snapshot_date") \
+    def monthly(stage, path, schema, fmt="parquet"):
+        return read_months(spark, path, schema, ["snapshot_date"], start, end, fmt).groupBy("snapshot_date") \
             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "snapshot_date", "rows")
 
-    def whole(stage, path):
-        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+    def whole(stage, df):
+        return df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(stage).alias("stage"), F.lit(None).cast("date").alias("snapshot_date"), "rows")
 
+    fmt = layout.bronze_format
     parts = [
-        monthly("bronze_ledger", layout.bronze_ledger, schemas.LEDGER),
+        monthly("bronze_ledger", layout.bronze_ledger, schemas.LEDGER, fmt),
         monthly("silver_loan_daily", layout.silver_loan_daily, schemas.SILVER_LOAN),
         monthly("gold_label_store", layout.gold_label_store, schemas.LABEL_STORE),
-        whole("bronze_attributes", layout.bronze_attributes),
-        whole("bronze_financials", layout.bronze_financials),
-        whole("silver_customer", layout.silver_customer),
-        whole("gold_feature_store", layout.gold_feature_store),
+        whole("bronze_attributes", read_bronze(spark, layout.bronze_attributes, schemas.ATTRIBUTES, fmt)),
+        whole("bronze_financials", read_bronze(spark, layout.bronze_financials, schemas.FINANCIALS, fmt)),
+        whole("silver_customer", spark.read.parquet(layout.silver_customer)),
+        whole("gold_feature_store", spark.read.parquet(layout.gold_feature_store)),
     ]
     out = parts[0]
     for p in parts[1:]:

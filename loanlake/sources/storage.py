@@ -22,20 +22,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _writer(df: DataFrame, fmt: str):
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        # Text is kept as received (a header, '"' escapes, no trimming); timestamps keep microseconds.
+        writer = (writer.option("header", True).option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                  .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    return writer
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
-    (df.hint("rebalance", *partition_cols)
-       .write.mode("overwrite")
+    (_writer(df.hint("rebalance", *partition_cols), fmt)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
-       .format(fmt)
        .save(path))
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole table at ``path`` with ``df`` (an empty frame empties it)."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    _writer(df, fmt).save(path)
 
 
 def _sql_literal(value) -> str:
@@ -110,15 +118,18 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def partition_values(spark: SparkSession, path: str, schema: T.StructType, column: str) -> set:
+def partition_values(spark: SparkSession, path: str, schema: T.StructType, column: str,
+                     fmt: str = "parquet") -> set:
     """Values of partition ``column`` that hold files in the table at ``path`` (none if absent).
 
     Reads only the partition column, which Spark takes from the folder names.
     """
     if not path_exists(spark, path):
         return set()
-    df = spark.read.schema(schema).parquet(path)
-    return {r[0] for r in df.select(column).distinct().collect()}
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    return {r[0] for r in reader.load(path).select(column).distinct().collect()}
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType,

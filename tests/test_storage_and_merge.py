@@ -234,3 +234,16 @@ def test_alerts_follow_restatements_and_late_rows(spark, scratch_dir):
         assert alerts.get("LN0000000002") == D(2023, 4, 1), i
     log = spark.read.parquet(layout.path("alerts"))
     assert log.where(F.col("loan_id") == "LN0000000002").count() == 1
+
+
+def test_backfill_with_csv_bronze_gives_the_same_mart(spark, data_dir, scratch_dir):
+    source = str(data_dir / "odd")
+    parquet = backfill.run_backfill(spark, source, scratch_dir + "/mart_parquet")
+    csv = backfill.run_backfill(spark, source, scratch_dir + "/mart_csv", bronze_format="csv")
+    assert _rows(backfill.layer_counts(spark, csv, "2023-01-01", "2025-12-01")) == \
+        _rows(backfill.layer_counts(spark, parquet, "2023-01-01", "2025-12-01"))
+    assert _rows(read_table(spark, csv.gold_label_store, schemas.LABEL_STORE)) == \
+        _rows(read_table(spark, parquet.gold_label_store, schemas.LABEL_STORE))
+    assert _rows(backfill.read_bronze(spark, csv.bronze_ledger, schemas.LEDGER, "csv")) == \
+        _rows(backfill.read_bronze(spark, parquet.bronze_ledger, schemas.LEDGER))
+    assert _rows(spark.read.parquet(csv.gold_feature_store)) == _rows(spark.read.parquet(parquet.gold_feature_store))
