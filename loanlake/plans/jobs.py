@@ -389,6 +389,13 @@ def _ledger_stream_args(source_dir: str) -> dict:
     return {"ledger_folder": source_dir, "file_glob": f"{tables.LEDGER_TABLE}.parquet"}
 
 
+def streaming_bronze_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incremental bronze ingest of the ledger extract files; returns the bronze ledger."""
+    layout = ledger_stream.run_bronze_stream(spark, root=new_run_dir(spark, "stream_bronze"),
+                                             **_ledger_stream_args(source_dir))
+    return ledger_stream.bronze_from_stream(spark, layout)
+
+
 def streaming_silver_loan_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     layout = ledger_stream.run_silver_stream(spark, root=new_run_dir(spark, "stream_silver"), **_ledger_stream_args(source_dir),
                                              with_labels=False)

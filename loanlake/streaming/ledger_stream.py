@@ -68,6 +68,39 @@ def run_silver_stream(spark: SparkSession, ledger_folder: str, root: str, file_g
     return layout
 
 
+BRONZE_STREAM = T.StructType(schemas.LEDGER.fields + [T.StructField("batch_id", T.LongType())])
+
+
+def run_bronze_stream(spark: SparkSession, ledger_folder: str, root: str, file_glob: str = "*",
+                      start=loans.DEFAULT_START, end=loans.DEFAULT_END,
+                      max_files_per_trigger: int | None = None) -> StreamLayout:
+    """Incremental bronze ingest: new extract files appended to the bronze ledger as they land.
+
+    Rows of the range's first-of-month dates are kept unchanged.  Each batch
+    is written below (snapshot month, batch id) partitions with dynamic
+    overwrite, so a batch replayed after a failure replaces its own files and
+    never appends twice; the checkpoint remembers which files were ingested.
+    """
+    layout = StreamLayout(root)
+    bronze = layout.path("bronze/lms")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = loans.select_months(batch, start, end).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_partitioned(rows, bronze, ["snapshot_date", "batch_id"])
+
+    _run(read_ledger_stream(spark, ledger_folder, file_glob, max_files_per_trigger), handle,
+         layout.path("_checkpoints/bronze"))
+    return layout
+
+
+def bronze_from_stream(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The incrementally ingested bronze ledger, in extract column order."""
+    path = layout.path("bronze/lms")
+    if read_if_exists(spark, path, BRONZE_STREAM, None) is None:
+        return spark.createDataFrame([], schemas.LEDGER)
+    return read_table(spark, path, BRONZE_STREAM, schemas.LEDGER_COLUMNS)
+
+
 def run_portfolio_stream(spark: SparkSession, ledger_folder: str, root: str, file_glob: str = "*",
                          max_files_per_trigger: int | None = None,
                          allowance_days: int = LATENESS_ALLOWANCE_DAYS) -> StreamLayout:

@@ -247,3 +247,17 @@ def test_backfill_with_csv_bronze_gives_the_same_mart(spark, data_dir, scratch_d
     assert _rows(backfill.read_bronze(spark, csv.bronze_ledger, schemas.LEDGER, "csv")) == \
         _rows(backfill.read_bronze(spark, parquet.bronze_ledger, schemas.LEDGER))
     assert _rows(spark.read.parquet(csv.gold_feature_store)) == _rows(spark.read.parquet(parquet.gold_feature_store))
+
+
+def test_incremental_bronze_ingest_equals_batch_ingest_and_survives_restart(spark, data_dir, scratch_dir):
+    ledger = _ledger(spark, data_dir)
+    incoming = scratch_dir + "/incoming"
+    os.makedirs(incoming)
+    _split_ledger(spark, ledger, incoming, 3)
+    root = scratch_dir + "/stream"
+    layout = ledger_stream.run_bronze_stream(spark, incoming, root, file_glob="ledger_*.parquet",
+                                             max_files_per_trigger=1)
+    expected = _rows(loans.select_months(ledger))
+    assert _rows(ledger_stream.bronze_from_stream(spark, layout)) == expected
+    ledger_stream.run_bronze_stream(spark, incoming, root, file_glob="ledger_*.parquet", max_files_per_trigger=1)
+    assert _rows(ledger_stream.bronze_from_stream(spark, layout)) == expected
