@@ -83,14 +83,17 @@ def silver_loan_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attributes_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attributes feed with Age scrubbed to a whole number; other values as received."""
     return customers.clean_attributes(_src(spark, source_dir).attributes())
 
 
 def financials_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Financials feed read into numbers: scrubbed, loan counts repaired, negatives floored."""
     return customers.clean_financials(_src(spark, source_dir).financials())
 
 
 def financials_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit-history months, behaviour scales, credit-mix code, payment flags and ratios per row."""
     return customers.encode_financials(_src(spark, source_dir).financials())
 
 
@@ -117,6 +120,7 @@ def gold_feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feature_store_dated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature store with each row's snapshot date, so customer snapshots stay apart."""
     return customers.feature_store_dated(_silver_customer(spark, source_dir))
 
 
@@ -144,10 +148,12 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ledger hygiene
 
 def ledger_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One ledger row per loan and snapshot date: the latest extract."""
     return ledger.latest_versions(_src(spark, source_dir).ledger())
 
 
 def ledger_restatements_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan snapshots sent more than once with different values, first and last amounts."""
     return ledger.restatements(_src(spark, source_dir).ledger())
 
 
@@ -165,27 +171,33 @@ def ledger_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per snapshot date: rows, rows extracted a week or more late, and the worst delay."""
     return ledger.late_arrivals(_src(spark, source_dir).ledger())
 
 
 def ledger_snapshot_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months missing inside each loan's run of monthly snapshots."""
     return ledger.snapshot_gaps(_src(spark, source_dir).ledger())
 
 
 def mob_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose instalment number disagrees with the months since the loan's start."""
     return ledger.mob_date_mismatch(ledger.latest_versions(_src(spark, source_dir).ledger()))
 
 
 def ledger_balance_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshots whose balance or overdue amount disagrees with the payment history."""
     latest = ledger.latest_versions(_src(spark, source_dir).ledger())
     return ledger.balance_consistency(latest)
 
 
 def missing_snapshot_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months of the range with no ledger row dated on their first day."""
     return ledger.missing_months(_src(spark, source_dir).ledger(), START, END)
 
 
 def customer_id_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger customer ids missing from the attributes feed, and whether they match once normalised."""
     src = _src(spark, source_dir)
     return ledger.customer_id_mismatch(src.ledger(), src.attributes())
 
@@ -201,28 +213,34 @@ def silver_loan_daily_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- labels and curves
 
 def bad_rate_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of rows 30+ days past due per month on book, loans started before 2024."""
     return loans.bad_rate_curve(_silver(spark, source_dir), DPD, loans.COMPLETED_COHORT_CUTOFF)
 
 
 def final_instalment_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tenth-instalment rows of loans started before 2024 with their 30-dpd flag."""
     return loans.final_instalment_outcomes(_silver(spark, source_dir), DPD)
 
 
 def label_store_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label rows and distinct borrowers over every month of the label store."""
     return loans.label_store_summary(loans.label_store(_silver(spark, source_dir), DPD, MOB))
 
 
 def label_definition_bad_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bad rate of every label definition in use, per snapshot month."""
     src = _src(spark, source_dir)
     return loans.label_rates(loans.label_store_multi(_silver(spark, source_dir), src.label_definitions()))
 
 
 def bad_rate_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label-store bad rate by the borrower's latest occupation."""
     labels = loans.label_store(_silver(spark, source_dir), DPD, MOB)
     return customers.bad_rate_by_occupation(labels, _src(spark, source_dir).attributes())
 
 
 def label_customer_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per label month, how many label rows have a borrower in the feature store."""
     labels = loans.label_store(_silver(spark, source_dir), DPD, MOB)
     return customers.label_coverage(labels, customers.feature_store(_silver_customer(spark, source_dir)))
 
@@ -230,131 +248,161 @@ def label_customer_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- portfolio (merged silver)
 
 def payment_holiday_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshots with money overdue but nothing due, whose days past due are undefined."""
     return portfolio.payment_holidays(_silver_latest(spark, source_dir))
 
 
 def prepayment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans that paid ahead of schedule: first month ahead, largest amount, months ahead."""
     return portfolio.prepayments(_silver_latest(spark, source_dir))
 
 
 def portfolio_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly portfolio totals: loans, balance, due, paid, overdue and delinquent loans."""
     return portfolio.monthly_summary(_silver_latest(spark, source_dir), DPD)
 
 
 def delinquency_bucket_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans, balance and share per days-past-due bucket and month."""
     return portfolio.bucket_distribution(_silver_latest(spark, source_dir))
 
 
 def roll_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How loans move between days-past-due buckets from one month to the next."""
     return portfolio.roll_rates(_silver_latest(spark, source_dir))
 
 
 def vintage_bad_rate_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bad rate and balance at risk by origination month and month on book."""
     return portfolio.vintage_curves(_silver_latest(spark, source_dir), DPD)
 
 
 def cure_rate_by_mob(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loans 30+ days past due at a month on book that are current the next."""
     return portfolio.cure_rates(_silver_latest(spark, source_dir), DPD)
 
 
 def first_delinquency_mob(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every loan that reaches 30 days past due, its first such snapshot."""
     return portfolio.first_delinquency(_silver_latest(spark, source_dir), DPD)
 
 
 def loan_lifecycle_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One line per loan: span of snapshots, worst dpd, whether it went bad, latest terms."""
     out = portfolio.loan_lifecycle(_silver_latest(spark, source_dir), DPD)
     return out.select("loan_id", "Customer_ID", "loan_start_date", "tenure", "loan_amt", "first_snapshot",
                       "last_snapshot", "snapshots", "max_dpd", "ever_bad", "last_balance")
 
 
 def customer_exposure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per borrower: loans, open loans, balance and worst dpd at each loan's latest month."""
     return portfolio.customer_exposure(_silver_latest(spark, source_dir))
 
 
 def monthly_originations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New loans per start month: count, principal and average tenure."""
     latest = ledger.latest_versions(_src(spark, source_dir).ledger())
     return portfolio.originations(latest)
 
 
 def time_to_default_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kaplan-Meier survival against first reaching 30 days past due, by month on book."""
     return portfolio.survival_curve(_silver_latest(spark, source_dir), DPD)
 
 
 def exposure_weighted_bad_rate_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balance-weighted share 30+ days past due per month on book, loans started before 2024."""
     return portfolio.exposure_weighted_curve(_silver_latest(spark, source_dir), DPD,
                                              loans.COMPLETED_COHORT_CUTOFF)
 
 
 def top_overdue_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty borrowers with the most money overdue at the latest month."""
     return portfolio.top_overdue(_silver_latest(spark, source_dir), LATEST_MONTH, 20)
 
 
 def delinquency_forecast_12m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bucket mix projected twelve months ahead with the observed roll rates."""
     return portfolio.bucket_forecast(_silver_latest(spark, source_dir), LATEST_MONTH, 12)
 
 
 def dpd_quantiles_by_mob_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of dpd among late rows, per month on book."""
     return profiling.dpd_quantiles_by_mob(_silver_latest(spark, source_dir))
 
 
 def distinct_customers_by_month_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct borrowers per snapshot month (HyperLogLog++)."""
     return profiling.distinct_customers_by_month(_src(spark, source_dir).ledger())
 
 
 def heavy_hitter_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Borrowers holding at least 1% of ledger rows: the skew behind joins and partitions."""
     return profiling.heavy_hitters(_src(spark, source_dir).ledger(), 0.01)
 
 
 # ---------------------------------------------------------------- customers and features
 
 def customer_join_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the attributes and financials feeds match before the customer join."""
     src = _src(spark, source_dir)
     return customers.join_audit(src.attributes(), src.financials())
 
 
 def customer_latest_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per customer with features as of its latest snapshot."""
     return customers.latest_profile(customers.feature_store_dated(_silver_customer(spark, source_dir)))
 
 
 def declared_vs_observed_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's declared loan count against the loans the ledger holds for it."""
     profile = customer_latest_profile(spark, source_dir)
     return customers.declared_vs_observed(profile, _src(spark, source_dir).ledger())
 
 
 def feature_store_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with several feature-store rows, and how many of them differ."""
     return customers.duplicate_customers(customers.feature_store(_silver_customer(spark, source_dir)))
 
 
 def attributes_conflicting_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer snapshots sent more than once with different attribute values."""
     return customers.conflicting_keys(_src(spark, source_dir).attributes())
 
 
 def customer_attributes_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History of each customer's cleaned attributes with validity intervals."""
     return customers.attribute_history(_src(spark, source_dir).attributes())
 
 
 def ssn_shared_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Well-formed SSNs carried by more than one customer id."""
     return customers.shared_ssns(_src(spark, source_dir).attributes())
 
 
 def financials_junk_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per numeric financials column: missing, underscored, unreadable and negative raw values."""
     return customers.junk_report(_src(spark, source_dir).financials())
 
 
 def feature_profile_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, NULLs, range, mean and spread of every feature-store feature."""
     return profiling.feature_stats(customers.feature_store(_silver_customer(spark, source_dir)))
 
 
 def feature_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate percentiles of every feature, for binning and monitoring."""
     return profiling.feature_quantiles(customers.feature_store(_silver_customer(spark, source_dir)))
 
 
 def feature_drift_psi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population stability of each feature per month against the 2023 customer base."""
     dated = customers.feature_store_dated(_silver_customer(spark, source_dir))
     return profiling.population_stability(dated, baseline_year=BASELINE_YEAR)
 
 
 def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids linked through shared SSNs or identical names, as clusters."""
     return identity.identity_clusters(_src(spark, source_dir).attributes())
 
 
@@ -397,12 +445,14 @@ def streaming_bronze_ledger_ingest(spark: SparkSession, source_dir: str) -> Data
 
 
 def streaming_silver_loan_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver loan_daily kept current from the ledger read as a stream."""
     layout = ledger_stream.run_silver_stream(spark, root=new_run_dir(spark, "stream_silver"), **_ledger_stream_args(source_dir),
                                              with_labels=False)
     return ledger_stream.silver_from_stream(spark, layout)
 
 
 def streaming_label_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold labels emitted and updated from the ledger read as a stream."""
     layout = ledger_stream.run_silver_stream(spark, root=new_run_dir(spark, "stream_labels"),
                                              **_ledger_stream_args(source_dir))
     return ledger_stream.labels_from_stream(spark, layout).select(
@@ -410,12 +460,14 @@ def streaming_label_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_portfolio_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly portfolio totals from on-time rows of the ledger stream; late rows set aside."""
     layout = ledger_stream.run_portfolio_stream(spark, root=new_run_dir(spark, "stream_portfolio"),
                                                 **_ledger_stream_args(source_dir))
     return ledger_stream.totals_from_stream(spark, layout)
 
 
 def streaming_delinquency_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert per loan when it first reaches 30 days past due, from the ledger stream."""
     layout = ledger_stream.run_alert_stream(spark, root=new_run_dir(spark, "stream_alerts"),
                                             **_ledger_stream_args(source_dir))
     return ledger_stream.alerts_from_stream(spark, layout)
