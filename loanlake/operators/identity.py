@@ -5,9 +5,11 @@ normalised name.  Links are kept as a bipartite graph of (customer, token)
 edges, never as all pairs of a group, and connected components are found by
 alternating min-label propagation: every token takes the smallest label of its
 customers, every customer the smallest label of its tokens, until nothing
-changes.  Each round is a pair of aggregations with map-side combining, so a
-token shared by very many customers costs one row per partition; labels are
-checkpointed every round so a lost executor replays one round only.
+changes, with a pointer-jumping step (a customer takes its label's label) so
+long chains converge in few rounds.  Each round is a pair of aggregations with
+map-side combining, so a token shared by very many customers costs one row per
+partition; labels are checkpointed every round so a lost executor replays one
+round only.
 """
 
 from __future__ import annotations
@@ -34,8 +36,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     labels = cut_lineage(edges.select("Customer_ID").distinct().withColumn("label", F.col("Customer_ID")))
     for _ in range(max_rounds):
         token_min = edges.join(labels, "Customer_ID").groupBy("token").agg(F.min("label").alias("_t"))
-        new = edges.join(token_min, "token").groupBy("Customer_ID").agg(F.min("_t").alias("label"))
-        new = cut_lineage(new)
+        spread = edges.join(token_min, "token").groupBy("Customer_ID").agg(F.min("_t").alias("label"))
+        # Pointer jumping: a customer also takes its label's own label, which
+        # shortens long chains of labels geometrically instead of one hop a round.
+        hop = spread.select(F.col("Customer_ID").alias("_via"), F.col("label").alias("_hop"))
+        new = cut_lineage(spread.join(hop, spread["label"] == hop["_via"], "left").select(
+            "Customer_ID", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")))
         changed = new.alias("n").join(labels.alias("o"), "Customer_ID") \
             .where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new

@@ -207,3 +207,20 @@ def test_bucket_names_cover_every_dpd(spark):
     df = spark.createDataFrame([(None,), (0,), (1,), (29,), (30,), (59,), (60,), (89,), (90,), (400,)], "dpd int")
     assert [r[0] for r in df.select(D.dpd_bucket("dpd")).collect()] == \
         ["unknown", "current", "1-29", "1-29", "30-59", "30-59", "60-89", "60-89", "90+", "90+"]
+
+
+def test_identity_clusters_resolve_a_long_chain(spark):
+    import datetime as dt
+
+    from loanlake import schemas
+    from loanlake.operators import identity
+    # Made-up customers: neighbours in a chain share an SSN or a name, alternately.
+    rows = []
+    for i in range(65):
+        ssn = f"900-00-{i // 2:04d}" if i % 2 == 0 else f"900-00-{(i - 1) // 2:04d}"
+        name = f"Person {(i + 1) // 2}"
+        rows.append((f"CID-{i:08X}", name, "40", ssn, "Chef", dt.date(2023, 1, 1)))
+    rows.append(("CID-FFFFFFFF", "Nobody Else", "40", "bad-ssn", "Chef", dt.date(2023, 1, 1)))
+    out = identity.identity_clusters(spark.createDataFrame(rows, schemas.ATTRIBUTES)).collect()
+    assert {r["Customer_ID"] for r in out} == {f"CID-{i:08X}" for i in range(65)}
+    assert {(r["cluster_id"], r["cluster_size"]) for r in out} == {("CID-00000000", 65)}
