@@ -93,3 +93,43 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     scored = model.transform(prepared)
     return scored.select("Customer_ID", "snapshot_date",
                          vector_to_array("probability")[1].alias("default_probability"))
+
+
+# Number of probability bins used to compute the area under the ROC curve.
+AUC_BINS = 1000
+
+
+def out_of_time_scores(training: DataFrame, cutoff) -> DataFrame:
+    """Fit on labels dated before ``cutoff`` and score the labels dated on or after it.
+
+    Returns ``loan_id``, ``snapshot_date``, ``label`` and ``probability``.
+    """
+    data = cut_lineage(_clean_values(training))
+    model = default_pipeline().fit(data.where(F.col("snapshot_date") < F.lit(cutoff)))
+    scored = model.transform(data.where(F.col("snapshot_date") >= F.lit(cutoff)))
+    return scored.select("loan_id", "snapshot_date", F.col("label").cast("int").alias("label"),
+                         vector_to_array("probability")[1].alias("probability"))
+
+
+def backtest_report(scores: DataFrame, bins: int = AUC_BINS) -> DataFrame:
+    """Per month: labels, bad labels, observed and mean predicted bad rate, and ROC AUC.
+
+    The AUC is computed from a histogram of scores in ``bins`` equal bins per
+    month (ties within a bin count one half), so each month reduces to at most
+    ``bins`` rows before any window runs.
+    """
+    b = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    hist = scores.groupBy("snapshot_date", b.alias("bin")).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    below = Window.partitionBy("snapshot_date").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = hist.withColumn("_wins", F.col("pos") * F.coalesce(F.sum("neg").over(below), F.lit(0))
+                            + F.lit(0.5) * F.col("pos") * F.col("neg"))
+    auc = pairs.groupBy("snapshot_date").agg(
+        F.sum("_wins").alias("_wins"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    rates = scores.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("labels"), F.sum("label").cast("long").alias("bad"),
+        F.avg("label").alias("observed_bad_rate"), F.avg("probability").alias("mean_predicted"))
+    return rates.join(auc, "snapshot_date").select(
+        "snapshot_date", "labels", "bad", "observed_bad_rate", "mean_predicted",
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("auc_roc"),
+    )

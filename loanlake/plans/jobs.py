@@ -431,6 +431,15 @@ def default_model_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.score(fitted, profile)
 
 
+# First label month scored out of time by the default-model backtest.
+BACKTEST_CUTOFF = dt.date(2025, 1, 1)
+
+
+def default_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Out-of-time check of the default model: fit on labels before 2025, report each later month."""
+    return model.backtest_report(model.out_of_time_scores(_training(spark, source_dir), BACKTEST_CUTOFF))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _ledger_stream_args(source_dir: str) -> dict:

@@ -224,3 +224,25 @@ def test_identity_clusters_resolve_a_long_chain(spark):
     out = identity.identity_clusters(spark.createDataFrame(rows, schemas.ATTRIBUTES)).collect()
     assert {r["Customer_ID"] for r in out} == {f"CID-{i:08X}" for i in range(65)}
     assert {(r["cluster_id"], r["cluster_size"]) for r in out} == {("CID-00000000", 65)}
+
+
+def test_backtest_report_matches_exact_metrics(spark, data_dir):
+    import datetime as dt
+
+    from loanlake.operators import model
+    source = str(data_dir / "sf0.01")
+    scores = model.out_of_time_scores(jobs.point_in_time_training_set(spark, source), dt.date(2025, 1, 1))
+    pdf = scores.toPandas()
+    assert (pdf["snapshot_date"] >= dt.date(2025, 1, 1)).all() and len(pdf) > 0
+    report = {r["snapshot_date"]: r for r in model.backtest_report(scores).collect()}
+    assert set(report) == set(pdf["snapshot_date"])
+    for month, g in pdf.groupby("snapshot_date"):
+        r = report[month]
+        assert r["labels"] == len(g) and r["bad"] == int(g["label"].sum())
+        assert math.isclose(r["mean_predicted"], g["probability"].mean(), rel_tol=1e-9)
+        pos, neg = g[g["label"] == 1]["probability"].to_numpy(), g[g["label"] == 0]["probability"].to_numpy()
+        if len(pos) == 0 or len(neg) == 0:
+            assert r["auc_roc"] is None
+            continue
+        exact = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+        assert abs(r["auc_roc"] - exact) <= 0.01, (month, r["auc_roc"], exact)
