@@ -77,7 +77,7 @@ def train(training: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> tu
     scored = model.transform(test_df)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
     aupr = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderPR").evaluate(scored)
-    counts = data.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).collect()[0]
+    counts = data.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).collect()[0]  # one row
     lr = model.stages[-1]
     rows = [("training_rows", float(counts["n"] or 0)), ("base_rate", float(counts["rate"] or 0.0)),
             ("test_auc_roc", float(auc)), ("test_auc_pr", float(aupr)),

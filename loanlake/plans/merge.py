@@ -43,6 +43,7 @@ def merge_ledger_batch(batch: DataFrame, silver_path: str, start=loans.DEFAULT_S
     """
     spark = batch.sparkSession
     incoming = cut_lineage(loans.silver_loan_daily_latest(batch, start, end))
+    # At most one row per month of the range reaches the driver.
     months = sorted(r[0] for r in incoming.select("snapshot_date").distinct().collect())
     if not months:
         return []
@@ -65,6 +66,7 @@ def rebuild_labels(silver_months: DataFrame, labels_path: str, months: list,
     spark = silver_months.sparkSession
     labels = loans.label_store(silver_months, dpd, mob)
     before = partition_values(spark, labels_path, schemas.LABEL_STORE, "snapshot_date")
+    # At most one row per month of the range reaches the driver.
     written = {r[0] for r in labels.select("snapshot_date").distinct().collect()}
     write_partitioned(labels, labels_path, ["snapshot_date"])
     clear_partitions(spark, labels_path, schemas.LABEL_STORE, "snapshot_date",
