@@ -211,11 +211,13 @@ def shared_ssns(attributes: DataFrame) -> DataFrame:
 def junk_report(financials: DataFrame) -> DataFrame:
     """Per numeric financials column: missing, underscored, unreadable and negative raw values.
 
+    A raw value is negative when its text, read as a number as it is, is below
+    0 (``'-3_'`` is not a number, so it counts as underscored, not negative).
     One aggregation pass computes all 60 counts; the result is then unpivoted.
     """
     both = financials.select(
         *[F.col(c).alias(f"_raw_{c}") for c in schemas.FINANCIALS_NUMERIC],
-        *[_scrubbed_number(c).alias(f"_pre_{c}") for c in schemas.FINANCIALS_NUMERIC],
+        *[C.read_number(c).alias(f"_pre_{c}") for c in schemas.FINANCIALS_NUMERIC],
         *[_narrow(_cleaned_value(c, _scrubbed_number(c)), schemas.FINANCIALS_CLEAN_TYPES[c]).alias(f"_cln_{c}")
           for c in schemas.FINANCIALS_NUMERIC],
     )
