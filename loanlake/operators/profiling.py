@@ -164,11 +164,13 @@ def population_stability(dated: DataFrame, columns: list[str] | None = None,
         .otherwise(F.size(F.filter(F.coalesce(F.col("edges"), F.array().cast("array<double>")),
                                    lambda e: F.col("value") > e))).alias("bin"),
     )
-    base = binned.where(is_base).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("_bc"))
+    # One count per (feature, month, bin): at most features x months x 11 rows.
+    counted = cut_lineage(binned.groupBy("feature", "snapshot_date", "bin").agg(F.count(F.lit(1)).alias("_c")))
+    base = counted.where(is_base).groupBy("feature", "bin").agg(F.sum("_c").alias("_bc"))
     base_share = base.withColumn("e", F.col("_bc") / F.sum("_bc").over(Window.partitionBy("feature")))
-    later = binned.where(F.year("snapshot_date") > baseline_year)
-    counts = later.groupBy("feature", "snapshot_date", "bin").agg(F.count(F.lit(1)).alias("_mc"))
-    totals = later.groupBy("feature", "snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
+    later = counted.where(F.year("snapshot_date") > baseline_year)
+    counts = later.select("feature", "snapshot_date", "bin", F.col("_c").alias("_mc"))
+    totals = later.groupBy("feature", "snapshot_date").agg(F.sum("_c").cast("long").alias("rows"))
     grid = totals.select("feature", "snapshot_date", "rows",
                          F.explode(F.sequence(F.lit(-1), F.lit(9))).alias("bin"))
     # The baseline shares hold at most eleven rows per feature.
