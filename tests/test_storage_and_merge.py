@@ -173,8 +173,13 @@ def test_streaming_portfolio_sets_late_rows_aside(spark, data_dir, scratch_dir):
                                                 file_glob="ledger_*.parquet", max_files_per_trigger=1)
     on_time = ledger.where(delay_days("snapshot_date", "extract_ts") < 45)
     expected = portfolio.monthly_summary(loans.silver_loan_daily_latest(on_time))
-    got = ledger_stream.totals_from_stream(spark, layout)
-    assert len(_rows(got)) == len(_rows(expected))
+    got = {r[0]: r for r in ledger_stream.totals_from_stream(spark, layout).collect()}
+    want = {r[0]: r for r in expected.select(*got[next(iter(got))].__fields__).collect()}
+    assert got.keys() == want.keys()
+    for month, row in want.items():
+        for name, value in row.asDict().items():
+            other = got[month][name]
+            assert other == value if not isinstance(value, float) else abs(other - value) <= 1e-6 * max(1.0, abs(value))
     late = spark.read.parquet(layout.path("late_rows")).count()
     assert late == ledger.where(delay_days("snapshot_date", "extract_ts") >= 45).count()
 
