@@ -18,8 +18,9 @@ from loanlake.functions.cleaning import CUSTOMER_ID_PATTERN, normalise_id
 from loanlake.functions.dates import delay_days, is_first_of_month, month_spine, months_between_starts
 
 
-def latest_versions(ledger: DataFrame) -> DataFrame:
-    """One row per (loan_id, snapshot_date): the one with the greatest ``extract_ts``.
+def latest_versions(ledger: DataFrame, first_sent: bool = False) -> DataFrame:
+    """One row per (loan_id, snapshot_date): the one with the greatest ``extract_ts``
+    (or, with ``first_sent``, the smallest: the snapshot as first sent).
 
     Rows with NULL ``snapshot_date`` are left out.  Rows equal in key and
     ``extract_ts`` are copies, so ties do not matter.  Spark plans the
@@ -28,7 +29,8 @@ def latest_versions(ledger: DataFrame) -> DataFrame:
     row.
     """
     rows = ledger.where(F.col("snapshot_date").isNotNull())
-    w = Window.partitionBy("loan_id", "snapshot_date").orderBy(F.col("extract_ts").desc())
+    order = F.col("extract_ts").asc() if first_sent else F.col("extract_ts").desc()
+    w = Window.partitionBy("loan_id", "snapshot_date").orderBy(order)
     return (
         rows.withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)

@@ -67,13 +67,15 @@ def silver_loan_daily(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -
     )
 
 
-def silver_loan_daily_latest(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def silver_loan_daily_latest(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
+                             first_sent: bool = False) -> DataFrame:
     """Silver loan_daily with one row per loan and month: the latest extract wins.
 
     This is the state a merge of all extracts reaches; late and restated rows
-    replace what was sent before for their loan and month.
+    replace what was sent before for their loan and month.  With ``first_sent``
+    each loan and month keeps its first extract instead, as it was first seen.
     """
-    latest = latest_versions(select_months(ledger, start, end))
+    latest = latest_versions(select_months(ledger, start, end), first_sent=first_sent)
     return derive_delinquency(type_ledger(latest)).select(*schemas.SILVER_LOAN_KEYED_COLUMNS)
 
 
@@ -152,3 +154,22 @@ def label_store_summary(labels: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
     """``n`` rows to look at; with ``order_by`` the same rows every time (a top-n, not a scan)."""
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
+def restatement_impact(first_labels: DataFrame, latest_labels: DataFrame) -> DataFrame:
+    """Per label month: labels as first sent and as latest, and how many changed.
+
+    Both label stores hold one row per loan and month; they are joined on that
+    key, so a label that appears, disappears or flips counts as changed.
+    """
+    keys = ["loan_id", "snapshot_date"]
+    a = first_labels.select(*keys, F.col("label").alias("_first"))
+    b = latest_labels.select(*keys, F.col("label").alias("_latest"))
+    both = a.join(b, keys, "full_outer")
+    return both.groupBy("snapshot_date").agg(
+        F.count("_first").alias("labels_first_sent"),
+        F.count("_latest").alias("labels_latest"),
+        F.count_if(~F.col("_first").eqNullSafe(F.col("_latest"))).alias("changed"),
+        F.count_if(F.col("_first") == 1).alias("bad_first_sent"),
+        F.count_if(F.col("_latest") == 1).alias("bad_latest"),
+    )

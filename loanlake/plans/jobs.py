@@ -245,6 +245,14 @@ def label_customer_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.label_coverage(labels, customers.feature_store(_silver_customer(spark, source_dir)))
 
 
+def label_restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per label month: labels judged on the ledger as first sent against the latest extracts."""
+    ledger_rows = _src(spark, source_dir).ledger()
+    first = loans.label_store(loans.silver_loan_daily_latest(ledger_rows, START, END, first_sent=True), DPD, MOB)
+    latest = loans.label_store(loans.silver_loan_daily_latest(ledger_rows, START, END), DPD, MOB)
+    return loans.restatement_impact(first, latest)
+
+
 # ---------------------------------------------------------------- portfolio (merged silver)
 
 def payment_holiday_rows(spark: SparkSession, source_dir: str) -> DataFrame:
