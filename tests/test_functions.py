@@ -178,3 +178,32 @@ def test_silver_plan_is_a_pushed_down_scan_without_python_or_shuffle(spark, data
     assert "Exchange" not in plan
     assert "GreaterThanOrEqual(snapshot_date,2023-01-01)" in plan
     assert "LessThanOrEqual(snapshot_date,2025-12-01)" in plan
+
+
+def test_latest_profile_breaks_ties_left_to_right_with_null_first(spark):
+    from loanlake.operators import customers
+    cols = schemas.FEATURE_STORE_DATED_COLUMNS
+
+    def row(cid, date, **values):
+        data = {c: None for c in cols}
+        data.update({"Customer_ID": cid, "snapshot_date": date}, **values)
+        return tuple(data[c] for c in cols)
+
+    # Made-up feature rows: ties at the latest date decided by Age, then Annual_Income.
+    rows = [
+        row("CID-0000000A", D(2023, 1, 1), Age=20),
+        row("CID-0000000A", D(2023, 5, 1), Age=30, Annual_Income=10.0),
+        row("CID-0000000A", D(2023, 5, 1), Age=None, Annual_Income=99.0),
+        row("CID-0000000B", D(2023, 5, 1), Age=40, Annual_Income=5.0),
+        row("CID-0000000B", D(2023, 5, 1), Age=40, Annual_Income=None),
+        row("CID-0000000B", D(2023, 5, 1), Age=41, Annual_Income=None),
+        row("CID-0000000C", None, Age=50),
+    ]
+    types = {"Age": "int", "Annual_Income": "float"}
+    ddl = ", ".join(["Customer_ID string", "snapshot_date date"]
+                    + [f"{c} {types.get(c, 'double')}" for c in schemas.FEATURES])
+    out = {r["Customer_ID"]: r for r in customers.latest_profile(spark.createDataFrame(rows, ddl)).collect()}
+    assert set(out) == {"CID-0000000A", "CID-0000000B"}
+    a, b = out["CID-0000000A"], out["CID-0000000B"]
+    assert (a["snapshot_date"], a["snapshot_rows"], a["Age"], a["Annual_Income"]) == (D(2023, 5, 1), 2, None, 99.0)
+    assert (b["snapshot_rows"], b["Age"], b["Annual_Income"]) == (3, 40, None)
