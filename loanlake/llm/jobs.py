@@ -2,15 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from loanlake.llm import near_dedup
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanlake.llm import (
+    bpe, decontamination, html_text, language_model, near_dedup, packing, quality, secrets, vector_dedup)
+
+RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _fold(doc_id: str = "doc_id") -> Column:
+    """One of five folds of the documents, from the id's decimal text."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class of every document under a shared-shingle similarity of 0.8, on four-word shingles."""
     return near_dedup.near_duplicate_classes(_table(spark, source_dir, "documents"), width=4)
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark passages, edited copies included, found in the documents."""
+    return decontamination.find_contamination(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def tokenised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count and digests of every document's byte-level BPE ids and of their decoded bytes."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    tokens = bpe.decode(bpe.encode(_table(spark, source_dir, "documents"), ranks, offsets=False), ranks)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document under a backoff model of four fifths of them."""
+    scored = language_model.score(_table(spark, source_dir, "documents"), F.coalesce(_fold() != 1, F.lit(True)))
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of every document: counts, and the places of all spans."""
+    found = secrets.find_secrets(_table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2(secrets.listed("strong"), 256).alias("base_sha256"),
+        secrets.listed(F.concat("strong", "linked")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of four fifths of them."""
+    docs = _table(spark, source_dir, "documents")
+    model = quality.fit(docs, _table(spark, source_dir, "labels").where(_fold() != 0))
+    scored = docs.select("doc_id", F.coalesce(_fold() == 0, F.lit(False)).alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixteen shards of nearly equal bytes, words and rows."""
+    packed = packing.pack(_table(spark, source_dir, "documents"), 16)
+    return packed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visible text of every web page."""
+    return _table(spark, source_dir, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and class of every embedding at a cosine of 0.9 or more."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, source_dir, "embeddings"), 0.9)
