@@ -100,7 +100,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 def star_candidates(signed: DataFrame) -> DataFrame:
     """Distinct (a, b, smaller, larger) candidates: members of a bucket with its centres.
 
-    One centre is the smallest id; another is picked at random per bucket.  In a
+    One centre is the smallest id; two more are picked at random per bucket.  In a
     large bucket many members are less similar to its centres than to one
     another, so documents that share a bucket meet again in narrower ones, keyed
     by two, three and four neighbouring bands, each with centres of its own.
@@ -116,10 +116,11 @@ def star_candidates(signed: DataFrame) -> DataFrame:
     me = F.struct("doc_id", "n_shingles")
     centres = (members.groupBy("key")
                .agg(F.min(me).alias("first"), F.count(F.lit(1)).alias("members"),
-                    F.min_by(me, F.xxhash64("doc_id", "key")).alias("other"))
+                    F.min_by(me, F.xxhash64("doc_id", "key")).alias("second"),
+                    F.max_by(me, F.xxhash64("doc_id", "key")).alias("third"))
                .where("members > 1"))
     pairs = (members.join(centres, "key")
-             .select("doc_id", "n_shingles", F.explode(F.array("first", "other")).alias("centre"))
+             .select("doc_id", "n_shingles", F.explode(F.array("first", "second", "third")).alias("centre"))
              .where(F.col("doc_id") != F.col("centre.doc_id")))
     return pairs.select(
         F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"),
