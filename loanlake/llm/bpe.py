@@ -21,7 +21,7 @@ from loanlake.llm.words import small_batches
 
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces remembered by a task before it starts anew; bounds memory, not results.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -69,10 +69,10 @@ class PieceEncoder:
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces not met before."""
         new = [piece for piece in pieces if piece not in self.known]
-        groups = [new[at:at + 1000] for at in range(0, len(new), 1000)]
-        spelled = [[piece.encode().decode("latin-1").translate(self.letters) for piece in group] for group in groups]
-        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(
-                spelled, is_pretokenized=True, add_special_tokens=False)):
+        for at in range(0, len(new), 1000):
+            group = new[at:at + 1000]
+            spelled = [piece.encode().decode("latin-1").translate(self.letters) for piece in group]
+            coded, = self.tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(coded.ids, np.int32)
             # Tokens never cross pieces, so a piece ends with the token that completes its bytes.
             done = np.cumsum([len(piece.encode()) for piece in group])
@@ -127,7 +127,7 @@ def encode(docs: DataFrame, ranks_path: str, offsets: bool = True, pattern: str
 
     def run(batches):
         encoder, (_, lengths) = _encoder(shared.value, pattern), _table(shared.value)
-        for batch in small_batches(batches, "text", 4_000_000):
+        for batch in small_batches(batches, "text", 2_000_000):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             coded = encoder.encode(texts)
             columns = [batch.column("doc_id"), _lists(coded)]
@@ -149,11 +149,9 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches):
         table, _ = _table(shared.value)
         for batch in batches:
-            step = 500
-            for at in range(0, batch.num_rows, step):
-                part = batch.slice(at, step)
-                decoded = [b"".join(map(table.__getitem__, ids or ())) for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())],
-                                                 [*part.schema.names, "decoded"])
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                decoded = pa.array((b"".join(map(table.__getitem__, ids.as_py() or ())) for ids in part.column("ids")), pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, "decoded"])
 
     return tokens.mapInArrow(run, StructType([*tokens.schema.fields]).add("decoded", BinaryType()))

@@ -34,7 +34,7 @@ def features(texts: pa.Array) -> np.ndarray:
     size = np.diff(offsets)
     shares = []
     for members in _CLASSES:
-        total = np.concatenate([[0], np.cumsum(members[data], dtype=np.int64)])
+        total = np.concatenate([[0], np.cumsum(members[data], dtype=np.int32)])
         shares.append((total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(size, 1))
     words, at = word_hashes(texts)
     count = np.diff(at)

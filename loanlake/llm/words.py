@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 _STEP = 0x9E3779B97F4A7C15
 _STEP_INVERSE = pow(_STEP, -1, 2**64)
 # Bytes hashed at a time; bounds the memory of the running sums below.
-_BLOCK = 2_000_000
+_BLOCK = 500_000
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -93,7 +93,7 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = 3_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``most`` bytes of text or a single row."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
