@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loanlake.llm.words import small_batches
+from loanlake.llm.words import small_batches, texts_of
 
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces remembered by a task before it starts anew; bounds memory, not results.
@@ -136,7 +136,7 @@ def encode(docs: DataFrame, ranks_path: str, offsets: bool = True, pattern: str
                                        for text, ids in zip(texts, coded)]))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "starts"][:len(columns)])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return texts_of(docs, "doc_id", "text").mapInArrow(
         run, "doc_id long, ids array<int>" + ", starts array<int>" * offsets)
 
 

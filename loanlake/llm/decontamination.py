@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.words import shingle_hashes, small_batches, word_hashes
+from loanlake.llm.words import shingle_hashes, small_batches, texts_of, word_hashes
 
 SEED = 3
 # Of this many neighbouring runs, the rarest is a seed.
@@ -160,7 +160,7 @@ def _search(docs: DataFrame, items: Items, similarity: float, schema: str) -> Da
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     # One row per run of the benchmark block at most, whatever the corpus holds.
-    common = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n")).toArrow()
+    common = texts_of(docs, "text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n")).toArrow()
     seeds = spark.sparkContext.broadcast(rare_seeds(items, dict(zip(*(c.to_pylist() for c in common.columns)))))
 
     def search(batches):
@@ -173,4 +173,4 @@ def _search(docs: DataFrame, items: Items, similarity: float, schema: str) -> Da
                 [pa.array([*c], kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],
                 ["doc_id", "item_id", "similarity", "end_word"])
 
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
+    return texts_of(docs, "doc_id", "text").mapInArrow(search, schema)

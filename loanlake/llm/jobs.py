@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm import (
     bpe, decontamination, html_text, language_model, near_dedup, packing, quality, secrets, vector_dedup)
+from loanlake.llm.words import texts_of
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -73,7 +74,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visible text of every web page."""
-    return _table(spark, source_dir, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
+    pages = texts_of(_table(spark, source_dir, "pages"), "page_id", "url", "html")
+    return pages.select("page_id", "url", html_text.extract_text("html").alias("text"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.words import small_batches, word_hashes
+from loanlake.llm.words import small_batches, texts_of, word_hashes
 from loanlake.session import cut_lineage
 
 #: Words that are classes of their own, at most; the pair table has this squared.
@@ -106,7 +106,7 @@ def frequent_words(docs: DataFrame, classes: int = CLASSES) -> np.ndarray:
             often = count * 4 * classes >= count.sum()
             yield pa.RecordBatch.from_arrays([pa.array(words[often].view(np.int64)), pa.array(count[often])], ["word", "n"])
 
-    top = (docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = (texts_of(docs, "text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "word").limit(classes).select("word").toArrow())
     return np.sort(top.column("word").to_numpy().astype(np.int64).view(np.uint64))
 
@@ -123,7 +123,7 @@ def fit_classes(docs: DataFrame, classes: int = CLASSES) -> ClassModel:
             pair = np.flatnonzero(count)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count[pair])], ["pair", "n"])
 
-    pairs = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = texts_of(docs, "text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size * size)
     counts[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
     return ClassModel(words, katz(counts.reshape(size, size)))

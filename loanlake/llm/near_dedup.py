@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.words import mix, shingle_hashes, small_batches, word_hashes
+from loanlake.llm.words import mix, shingle_hashes, small_batches, texts_of, word_hashes
 from loanlake.operators.graph import connected_components
 from loanlake.operators.joins import join_small
 from loanlake.session import cut_lineage
@@ -82,7 +82,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "same", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return texts_of(docs, "doc_id", "text").mapInArrow(
         sign, "doc_id long, n_shingles long, same binary, bands array<long>")
 
 
@@ -94,7 +94,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array([s.view(np.int64) for s in _texts(batch, width)], pa.list_(pa.int64()))],
                 ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(shingle, "doc_id long, shingles array<long>")
+    return texts_of(docs, "doc_id", "text").mapInArrow(shingle, "doc_id long, shingles array<long>")
 
 
 def star_candidates(signed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.words import small_batches, text_buffer, word_hashes
+from loanlake.llm.words import small_batches, text_buffer, texts_of, word_hashes
 
 #: Rows whose text is read to fit the model, at most (expected number).
 FIT_ROWS = 40_000
@@ -121,7 +121,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Quality
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000)
     good = labels.where(chosen & (F.col("quality") == 1)).select("doc_id").distinct().withColumn("good", F.lit(True))
     count = _feature_count()
-    sample = (docs.where(chosen).select("doc_id", F.arrow_udf(_feature_lists, "array<double>")("text").alias("row"))
+    sample = (texts_of(docs, "doc_id", "text").where(chosen).select("doc_id", F.arrow_udf(_feature_lists, "array<double>")("text").alias("row"))
               .join(good, "doc_id", "left").select("row", F.coalesce("good", F.lit(False)).alias("good")).toPandas())
     rows = np.array(sample["row"].tolist(), float).reshape(-1, count)
     good_rows = rows[sample["good"].to_numpy(bool)]

@@ -12,9 +12,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 _STEP = 0x9E3779B97F4A7C15
 _STEP_INVERSE = pow(_STEP, -1, 2**64)
+# Bytes of text that Spark hands to a Python worker at a time.
+BATCH_BYTES = 4_000_000
 # Bytes hashed at a time; bounds the memory of the running sums below.
 _BLOCK = 500_000
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -93,6 +96,15 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def texts_of(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` cut to some columns, to be handed to Python in batches of a few megabytes.
+
+    Spark's default is thousands of rows a batch however long their texts are.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs.select(*columns)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = 3_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``most`` bytes of text or a single row."""
     for batch in batches:
