@@ -9,8 +9,9 @@ A word is predicted in steps, each backing off to the next:
    the discounted mass left to words never seen.
 
 The most frequent words are classes of their own, so the pair table is bounded.
-Counts of all other words grow with the corpus: they stay in partitions by word,
-and each partition adds up what its words contribute to every document.
+Counts of all other words grow with the corpus: they stay in partitions by word.
+Each batch of texts sends its distinct words there and gets their counts back, so
+what is moved grows with the texts and not with texts times partitions.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.words import small_batches, texts_of, word_hashes
+from loanlake.llm.words import mix, small_batches, texts_of, word_hashes
 from loanlake.session import cut_lineage
 
 #: Words that are classes of their own, at most; the pair table has this squared.
@@ -145,31 +146,39 @@ def _send(slices: int):
             starts = np.append(first, len(hashes))
             keys = batch.column("key").to_numpy()
             train = batch.column("train").to_numpy(zero_copy_only=False).astype(bool)
-            small = np.int16 if batch.num_rows < 2**15 else np.int32
-            rows = [(s, keys.tobytes(), np.packbits(train).tobytes(), words[a:b].tobytes(),
+            small = _place_type(batch.num_rows)
+            # The texts' keys travel once, with the first slice.
+            own = int(mix(keys.view(np.uint64)).sum().view(np.int64))
+            rows = [(s, own, len(keys), keys.tobytes() if a == 0 else None, np.packbits(train).tobytes(), words[a:b].tobytes(),
                      count[a:b].astype(np.int32).tobytes(), text[starts[a]:starts[b]].astype(small).tobytes())
                     for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
-            columns = [*zip(*rows)] if rows else [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                             ["slice", "keys", "train", "words", "count", "text"])
+            columns = [*zip(*rows)] if rows else [[]] * 8
+            kinds = [pa.int32(), pa.int64(), pa.int32()] + [pa.binary()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                             ["slice", "batch", "rows", "keys", "train", "words", "count", "text"])
 
     return run
 
 
-def _add_up(model_words: np.ndarray):
-    """Training count of each word of a partition, and what it means for every text."""
+_COUNTED = "batch long, rows int, keys binary, count binary, text binary, total binary"
+
+
+def _count(model_words: np.ndarray):
+    """Training count of each word of a partition, sent back to the batches that hold the word.
+
+    The count of a word that is a class of its own is negative.
+    """
     classes = ClassModel(model_words, np.zeros(0))
+    names = ["batch", "rows", "keys", "count", "text", "total"]
 
     def run(batches):
         parts = []
         for batch in batches:
-            for keys, train, words, count, text in zip(*(batch.column(c).to_pylist() for c in ("keys", "train", "words", "count", "text"))):
-                keys, count = np.frombuffer(keys, np.int64), np.frombuffer(count, np.int32)
-                text = np.frombuffer(text, np.int16 if len(keys) < 2**15 else np.int32)
-                learn = np.unpackbits(np.frombuffer(train, np.uint8), count=len(keys)).astype(bool)[text]
-                ends = np.cumsum(count)
+            for own, rows, keys, train, words, count, text in zip(*(column.to_pylist() for column in batch.columns[1:])):
+                learn = np.unpackbits(np.frombuffer(train, np.uint8), count=rows).astype(bool)[np.frombuffer(text, _place_type(rows))]
+                ends = np.cumsum(np.frombuffer(count, np.int32))
                 learnt = np.concatenate([[0], np.cumsum(learn)])
-                parts.append((keys, np.frombuffer(words, np.uint64), count, text, learnt[ends] - learnt[ends - count]))
+                parts.append(((own, rows, keys), np.frombuffer(words, np.uint64), count, text, np.diff(learnt[np.concatenate([[0], ends])])))
         if not parts:
             return
         words = np.concatenate([p[1] for p in parts])
@@ -179,25 +188,50 @@ def _add_up(model_words: np.ndarray):
         place[order] = np.cumsum(new) - 1
         total = np.bincount(place, np.concatenate([p[4] for p in parts])).astype(np.int64)
         rare = classes.classes(words[order][new]) == len(model_words)
-        at = 0
-        for keys, own, count, text, _ in parts:
-            c = np.repeat(total[place[at:at + len(own)]], count)
-            is_rare = np.repeat(rare[place[at:at + len(own)]], count)
-            at += len(own)
-            add = lambda values: np.bincount(text, values, len(keys))
-            high = is_rare & (c > RELIABLE)
-            sums = [add(np.ones(len(c))), add(c > 0), add(np.log10(c + 0.5)),
-                    *(add(is_rare & (c == r)) for r in range(RELIABLE + 1)), add(high), add(high * np.log10(np.maximum(c, 1)))]
-            met = sums[0] > 0
-            yield _partials(keys[met], [s[met] for s in sums])
-        # Under no key: training tokens, distinct words, tokens of rare words, and rare words by count.
+        signed, at = np.where(rare, total, -total), 0
+        for (own, rows, keys), distinct, count, text, _ in parts:
+            back = signed[place[at:at + len(distinct)]].tobytes()
+            at += len(distinct)
+            yield pa.RecordBatch.from_arrays([pa.array([own]), pa.array([rows], pa.int32()),
+                                              *(pa.array([x], pa.binary()) for x in (keys, count, text, back))], names)
+        # Without texts: training tokens, distinct words, tokens of rare words, and rare words by count.
         by_count = np.bincount(np.minimum(total[rare], RELIABLE + 2), minlength=RELIABLE + 3)
-        totals = [total.sum(), (total > 0).sum(), total[rare].sum(), *by_count[1:RELIABLE + 2]]
-        yield _partials(None, [np.array([float(v)]) for v in totals] + [np.zeros(1)] * (len(_PARTIAL) - len(totals)))
+        totals = np.array([total.sum(), (total > 0).sum(), total[rare].sum(), *by_count[1:RELIABLE + 2]], float)
+        yield pa.RecordBatch.from_arrays([pa.array([int(words[0] >> np.uint64(1))]), pa.array([0], pa.int32()),
+                                          *[pa.nulls(1, pa.binary())] * 3, pa.array([totals.tobytes()], pa.binary())], names)
 
     return run
 
 
+def _place_type(rows: int) -> type:
+    return np.int16 if rows < 2**15 else np.int32
+
+
+def _add_up(batches):
+    """What the words of each batch mean for its texts, over all slices that reach this task."""
+    sums: dict[int, np.ndarray] = {}
+    texts: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for own, rows, keys, count, text, total in zip(*(column.to_pylist() for column in batch.columns)):
+            if not rows:
+                totals = np.frombuffer(total)
+                yield _partials(None, [np.array([v]) for v in (*totals, *[0.0] * (len(_PARTIAL) - len(totals)))])
+                continue
+            if keys:
+                texts[own] = np.frombuffer(keys, np.int64)
+            c = np.repeat(np.frombuffer(total, np.int64), np.frombuffer(count, np.int32))
+            # A word of its own class with count 0 cannot be: it was frequent in training texts.
+            rare, c, text = c >= 0, np.abs(c), np.frombuffer(text, _place_type(rows))
+            kind = np.where(rare, np.minimum(c, RELIABLE + 1), RELIABLE + 2)
+            by_kind = np.bincount(text * np.int64(RELIABLE + 3) + kind, minlength=rows * (RELIABLE + 3)).reshape(rows, -1)
+            high = kind == RELIABLE + 1
+            found = np.array([by_kind.sum(axis=1), np.bincount(text, c > 0, rows), np.bincount(text, np.log10(c + 0.5), rows),
+                              *by_kind.T[:RELIABLE + 2], np.bincount(text[high], np.log10(c[high]), rows)])
+            sums[own] = sums[own] + found if own in sums else found
+    for own, found in sums.items():
+        yield _partials(texts[own], found)
+
+
 def _partials(keys, sums) -> pa.RecordBatch:
     keys = pa.nulls(1, pa.int64()) if keys is None else pa.array(keys)
     return pa.RecordBatch.from_arrays([keys, *(pa.array(s, pa.float64()) for s in sums)], ["key", *_PARTIAL])
@@ -228,9 +262,9 @@ def score(docs: DataFrame, train: Column, classes: int = CLASSES) -> DataFrame:
 
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partial = (rows.select("text", "train", "key").mapInArrow(
-        _send(slices), "slice int, keys binary, train binary, words binary, count binary, text binary")
-        .repartition(slices, "slice")
-        .mapInArrow(_add_up(model.words), "key long, " + ", ".join(f"{name} double" for name in _PARTIAL)))
+        _send(slices), "slice int, batch long, rows int, keys binary, train binary, words binary, count binary, text binary")
+        .repartition(slices, "slice").mapInArrow(_count(model.words), _COUNTED)
+        .repartition(slices, "batch").mapInArrow(_add_up, "key long, " + ", ".join(f"{name} double" for name in _PARTIAL)))
     sums = cut_lineage(partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in _PARTIAL)))
     texts = cut_lineage(rows.mapInArrow(class_scores, "doc_id long, train boolean, key long, words long, class_score double"))
     ends = texts.where("train").count()
