@@ -80,7 +80,7 @@ def _with_one(rows: np.ndarray) -> np.ndarray:
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
-                            units: int = 12, steps: int = 1500, rate: float = 0.02) -> QualityModel:
+                            units: int = 12, steps: int = 400, rate: float = 0.03) -> QualityModel:
     """Minimise  prior * E+[loss(f)] + max(0, Eu[loss(-f)] - prior * E+[loss(-f)])  by Adam."""
     mean, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-6
     rows = _with_one(np.clip((np.vstack([positive, unlabelled]) - mean) / scale, -8, 8))
