@@ -2,14 +2,8 @@
 
 Two ids are linked when rows of them carry the same well-formed SSN or the same
 normalised name.  Links are kept as a bipartite graph of (customer, token)
-edges, never as all pairs of a group, and connected components are found by
-alternating min-label propagation: every token takes the smallest label of its
-customers, every customer the smallest label of its tokens, until nothing
-changes, with a pointer-jumping step (a customer takes its label's label) so
-long chains converge in few rounds.  Each round is a pair of aggregations with
-map-side combining, so a token shared by very many customers costs one row per
-partition; labels are checkpointed every round so a lost executor replays one
-round only.
+edges, never as all pairs of a group, and its connected components are the
+clusters.
 """
 
 from __future__ import annotations
@@ -18,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.cleaning import normalise_name, well_formed_ssn
+from loanlake.operators.graph import connected_components
 from loanlake.session import cut_lineage
 
 
@@ -30,31 +25,21 @@ def identity_edges(attributes: DataFrame) -> DataFrame:
     return edges.join(shared.select("token"), "token", "left_semi")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def cluster_labels(edges: DataFrame) -> DataFrame:
     """(Customer_ID, label) where label is the smallest customer id of its component."""
+    # Customers sort before tokens, so a component's smallest node is a customer.
+    customer = F.concat(F.lit("0"), F.col("Customer_ID"))
     edges = cut_lineage(edges.select("Customer_ID", "token"))
-    labels = cut_lineage(edges.select("Customer_ID").distinct().withColumn("label", F.col("Customer_ID")))
-    for _ in range(max_rounds):
-        token_min = edges.join(labels, "Customer_ID").groupBy("token").agg(F.min("label").alias("_t"))
-        spread = edges.join(token_min, "token").groupBy("Customer_ID").agg(F.min("_t").alias("label"))
-        # Pointer jumping: a customer also takes its label's own label, which
-        # shortens long chains of labels geometrically instead of one hop a round.
-        hop = spread.select(F.col("Customer_ID").alias("_via"), F.col("label").alias("_hop"))
-        new = cut_lineage(spread.join(hop, spread["label"] == hop["_via"], "left").select(
-            "Customer_ID", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")))
-        changed = new.alias("n").join(labels.alias("o"), "Customer_ID") \
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
-    return labels
+    found = connected_components(edges.select(customer.alias("a"), F.concat(F.lit("1"), F.col("token")).alias("b")))
+    labels = found.where(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("Customer_ID"), F.expr("substring(component, 2)").alias("label"))
+    return edges.select("Customer_ID").distinct().join(labels, "Customer_ID", "left").select(
+        "Customer_ID", F.coalesce("label", "Customer_ID").alias("label"))
 
 
 def identity_clusters(attributes: DataFrame) -> DataFrame:
     """Customer ids in clusters of two or more, with the cluster id and size."""
-    labels = connected_components(identity_edges(attributes))
+    labels = cluster_labels(identity_edges(attributes))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").where(F.col("cluster_size") >= 2).select(
         "Customer_ID", F.col("label").alias("cluster_id"), "cluster_size"

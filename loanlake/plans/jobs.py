@@ -15,7 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from loanlake import schemas
 from loanlake.operators import customers, identity, ledger, loans, model, portfolio, profiling
@@ -23,7 +23,7 @@ from loanlake.plans import backfill
 from loanlake.plans.merge import merge_ledger_batch
 from loanlake.session import new_run_dir
 from loanlake.sources import tables
-from loanlake.sources.storage import read_table, replace_table, write_partitioned
+from loanlake.sources.storage import is_folder, read_or_empty, read_table, replace_table, write_partitioned
 from loanlake.streaming import ledger_stream
 
 START, END = loans.DEFAULT_START, loans.DEFAULT_END
@@ -166,8 +166,9 @@ def ledger_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFr
     path = new_run_dir(spark, "ledger_validation") + "/checked_ledger"
     validated = ledger.validate_ledger(_src(spark, source_dir).ledger())
     write_partitioned(validated.withColumn("quarantined", F.size("reasons") > 0), path, ["quarantined"])
-    quarantine = StructType(schemas.LEDGER.fields + [StructField("reasons", ArrayType(StringType()))])
-    return read_table(spark, path + "/quarantined=true", quarantine)
+    checked = StructType(schemas.LEDGER.fields + [
+        StructField("reasons", ArrayType(StringType())), StructField("quarantined", BooleanType())])
+    return read_or_empty(spark, path, checked).where("quarantined").drop("quarantined")
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,7 +208,7 @@ def silver_loan_daily_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_dir(spark, "silver_merge")
     merge_ledger_batch(_src(spark, source_dir).ledger(), root + "/loan_daily", START, END,
                        labels_path=root + "/label_store")
-    return read_table(spark, root + "/loan_daily", schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS)
+    return read_or_empty(spark, root + "/loan_daily", schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS)
 
 
 # ---------------------------------------------------------------- labels and curves
@@ -450,20 +451,24 @@ def default_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _ledger_stream_args(source_dir: str) -> dict:
+def _ledger_stream_args(spark: SparkSession, source_dir: str) -> dict:
+    """Where the stream finds the ledger: in one file of the folder, or in a folder of its own."""
+    path = tables.table_path(source_dir, tables.LEDGER_TABLE)
+    if is_folder(spark, path):
+        return {"ledger_folder": path, "file_glob": "*"}
     return {"ledger_folder": source_dir, "file_glob": f"{tables.LEDGER_TABLE}.parquet"}
 
 
 def streaming_bronze_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incremental bronze ingest of the ledger extract files; returns the bronze ledger."""
     layout = ledger_stream.run_bronze_stream(spark, root=new_run_dir(spark, "stream_bronze"),
-                                             **_ledger_stream_args(source_dir))
+                                             **_ledger_stream_args(spark, source_dir))
     return ledger_stream.bronze_from_stream(spark, layout)
 
 
 def streaming_silver_loan_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver loan_daily kept current from the ledger read as a stream."""
-    layout = ledger_stream.run_silver_stream(spark, root=new_run_dir(spark, "stream_silver"), **_ledger_stream_args(source_dir),
+    layout = ledger_stream.run_silver_stream(spark, root=new_run_dir(spark, "stream_silver"), **_ledger_stream_args(spark, source_dir),
                                              with_labels=False)
     return ledger_stream.silver_from_stream(spark, layout)
 
@@ -471,7 +476,7 @@ def streaming_silver_loan_daily(spark: SparkSession, source_dir: str) -> DataFra
 def streaming_label_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold labels emitted and updated from the ledger read as a stream."""
     layout = ledger_stream.run_silver_stream(spark, root=new_run_dir(spark, "stream_labels"),
-                                             **_ledger_stream_args(source_dir))
+                                             **_ledger_stream_args(spark, source_dir))
     return ledger_stream.labels_from_stream(spark, layout).select(
         "loan_id", "snapshot_date", "Customer_ID", "label", "label_def")
 
@@ -479,12 +484,12 @@ def streaming_label_store(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_portfolio_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly portfolio totals from on-time rows of the ledger stream; late rows set aside."""
     layout = ledger_stream.run_portfolio_stream(spark, root=new_run_dir(spark, "stream_portfolio"),
-                                                **_ledger_stream_args(source_dir))
+                                                **_ledger_stream_args(spark, source_dir))
     return ledger_stream.totals_from_stream(spark, layout)
 
 
 def streaming_delinquency_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One alert per loan when it first reaches 30 days past due, from the ledger stream."""
     layout = ledger_stream.run_alert_stream(spark, root=new_run_dir(spark, "stream_alerts"),
-                                            **_ledger_stream_args(source_dir))
+                                            **_ledger_stream_args(spark, source_dir))
     return ledger_stream.alerts_from_stream(spark, layout)

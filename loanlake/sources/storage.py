@@ -95,6 +95,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table stored as several files."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (overwriting), e.g. a progress marker."""
     fs, p = _file_system(spark, path)
@@ -141,3 +147,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     """
     df = spark.read.schema(schema).format(fmt).load(path)
     return df.select(*(columns or schema.fieldNames()))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """Like :func:`read_table`, but a table that got no rows yet is an empty one."""
+    if path_exists(spark, path):
+        return read_table(spark, path, schema, columns)
+    return spark.createDataFrame([], schema).select(*(columns or schema.fieldNames()))

@@ -21,7 +21,7 @@ from loanlake import schemas
 from loanlake.functions.dates import delay_days
 from loanlake.operators import loans, portfolio
 from loanlake.plans.merge import merge_ledger_batch, read_if_exists
-from loanlake.sources.storage import read_table, write_partitioned
+from loanlake.sources.storage import read_or_empty, read_table, write_partitioned
 
 # Rows extracted this many days or more after their month are too late for the totals.
 LATENESS_ALLOWANCE_DAYS = 45
@@ -217,16 +217,16 @@ def run_alert_stream(spark: SparkSession, ledger_folder: str, root: str, file_gl
 
 
 def labels_from_stream(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return read_table(spark, layout.path("gold/label_store"), schemas.LABEL_STORE, schemas.LABEL_COLUMNS)
+    return read_or_empty(spark, layout.path("gold/label_store"), schemas.LABEL_STORE, schemas.LABEL_COLUMNS)
 
 
 def silver_from_stream(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return read_table(spark, layout.path("silver/loan_daily"), schemas.SILVER_LOAN,
+    return read_or_empty(spark, layout.path("silver/loan_daily"), schemas.SILVER_LOAN,
                       schemas.SILVER_LOAN_KEYED_COLUMNS)
 
 
 def totals_from_stream(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return read_table(spark, layout.path("gold/portfolio_monthly"), TOTALS,
+    return read_or_empty(spark, layout.path("gold/portfolio_monthly"), TOTALS,
                       ["snapshot_date", "loans", "total_balance", "total_due", "total_paid",
                        "total_overdue", "delinquent_loans"])
 
