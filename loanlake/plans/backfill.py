@@ -214,6 +214,9 @@ def run_backfill(spark: SparkSession, source_dir: str, root: str, start=loans.DE
     step("silver_customer", silver_customer)
     step("gold_label_store", gold_labels)
     step("gold_feature_store", gold_features)
+    # Marks serve to resume a stopped run; after a whole one, a rerun builds anew.
+    for name in steps:
+        progress.reset(name)
     return MartLayout(root, bronze_format)
 
 

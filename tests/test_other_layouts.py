@@ -7,7 +7,7 @@ import pytest
 
 from loanlake import schemas
 from loanlake.operators.graph import connected_components
-from loanlake.plans import jobs
+from loanlake.plans import backfill, jobs
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +42,15 @@ def test_components_of_chains_that_fall_towards_a_local_minimum(spark):
     links = [*zip(nodes, nodes[1:]), (2000, 2001), (2001, 2000), (3000, 3000), (None, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{n: 5 for n in nodes if n != 5}, 2001: 2000}
+
+
+def test_backfill_rerun_takes_in_a_grown_ledger(spark, data_dir, tmp_path):
+    for table in ("features_attributes", "features_financials"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").write.parquet(f"{tmp_path}/raw/{table}.parquet")
+    ledger = spark.read.parquet(f"{data_dir}/sf0.001/lms_loan_daily.parquet")
+    rows = []
+    for part in (ledger.where("pmod(hash(loan_id), 3) = 0"), ledger):
+        part.write.mode("overwrite").parquet(f"{tmp_path}/raw/lms_loan_daily.parquet")
+        layout = backfill.run_backfill(spark, f"{tmp_path}/raw", f"{tmp_path}/mart", "2023-01-01", "2023-06-01")
+        rows.append(spark.read.parquet(layout.silver_loan_daily).count())
+    assert 0 < rows[0] < rows[1]
