@@ -60,11 +60,6 @@ def repair_loan_count(num_of_loan: Column, type_of_loan: Column | str) -> Column
     return F.when(num_of_loan == 0, F.lit(0)).otherwise(list_length(type_of_loan))
 
 
-def zero_when_null(value: Column | str) -> Column:
-    """NULL becomes 0."""
-    return F.coalesce(_c(value), F.lit(0))
-
-
 def normalise_id(value: Column | str) -> Column:
     """Surrounding white space removed and letters upper-cased."""
     return F.upper(F.regexp_replace(_c(value), r"^\s+|\s+$", ""))

@@ -59,7 +59,6 @@ def label_def(dpd: int, mob: int) -> str:
 
 # Days-past-due buckets, in severity order, with their inclusive lower bounds.
 DPD_BUCKETS = ["current", "1-29", "30-59", "60-89", "90+"]
-BUCKET_ORDER = DPD_BUCKETS + ["unknown"]
 
 
 def dpd_bucket(dpd: Column | str = "dpd") -> Column:

@@ -176,6 +176,13 @@ def latest_profile(dated: DataFrame) -> DataFrame:
                          *[F.col(f"_f.{c}").alias(c) for c in schemas.FEATURES])
 
 
+def profile_with_undated(dated: DataFrame) -> DataFrame:
+    """Like :func:`latest_profile`, with customers that have only undated rows too (``snapshot_date`` NULL)."""
+    before_all = F.lit("0001-01-01").cast("date")
+    profile = latest_profile(dated.withColumn("snapshot_date", F.coalesce("snapshot_date", before_all)))
+    return profile.withColumn("snapshot_date", F.nullif("snapshot_date", before_all))
+
+
 def duplicate_customers(features: DataFrame) -> DataFrame:
     """Customers with two or more feature-store rows, and how many of them differ."""
     distinct_rows = features.groupBy(*features.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -310,7 +317,8 @@ def attribute_history(attributes: DataFrame) -> DataFrame:
 
     Per customer and date one row is kept (largest Age, then smallest Name, SSN
     and Occupation, NULL lowest); a date opens a new version when any value
-    differs from the previous date's, NULL equal to NULL.
+    differs from the previous date's, NULL equal to NULL.  ``seen_on`` lists the
+    dates at which a version was sent, so that later merges can split it.
     """
     cleaned = clean_attributes(attributes).where(F.col("snapshot_date").isNotNull())
     return _versions_from_snapshots(cleaned)
@@ -335,36 +343,37 @@ def _daily_pick(rows: DataFrame) -> DataFrame:
 def _versions_from_snapshots(rows: DataFrame) -> DataFrame:
     # After the daily pick a customer has at most one row per snapshot date.
     daily = _daily_pick(rows)
-    order = Window.partitionBy("Customer_ID").orderBy("snapshot_date")
+    by_customer = Window.partitionBy("Customer_ID")
+    order = by_customer.orderBy("snapshot_date")
     values = schemas.ATTRIBUTE_VALUE_COLUMNS
     changed = F.lit(False)
     for v in values:
         changed = changed | ~F.col(v).eqNullSafe(F.lag(v).over(order))
-    opened = daily.withColumn("_first", F.lag("snapshot_date").over(order).isNull()) \
-        .withColumn("_opens", F.col("_first") | changed) \
-        .where(F.col("_opens"))
-    nxt = F.lead("snapshot_date").over(order)
-    return opened.select(
-        "Customer_ID", F.col("snapshot_date").alias("valid_from"), nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"), *values,
-    )
+    opens = F.lag("snapshot_date").over(order).isNull() | changed
+    versions = daily.withColumn("_opens", opens.cast("int")).withColumn("_version", F.sum("_opens").over(order)) \
+        .groupBy("Customer_ID", "_version", *values) \
+        .agg(F.min("snapshot_date").alias("valid_from"), F.array_sort(F.collect_list("snapshot_date")).alias("seen_on"))
+    nxt = F.lead("valid_from").over(by_customer.orderBy("valid_from"))
+    return versions.select("Customer_ID", "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current"),
+                           *values, "seen_on")
 
 
 def merge_attribute_history(history: DataFrame, new_attributes: DataFrame) -> DataFrame:
     """Merge new attribute snapshots into a version history.
 
     Only customers present in the new rows are recomputed: their versions are
-    turned back into snapshot rows at their opening dates, united with the new
+    turned back into one row per date they were sent at, united with the new
     cleaned rows and versioned again, which closes the previous current version
-    when a value changed.  Other customers' versions pass through untouched.
-    Merging the same rows again changes nothing.
+    when a value changed.  Late snapshots give the same history as a full
+    rebuild.  Other customers' versions pass through untouched, and merging the
+    same rows again changes nothing.
     """
     new_rows = clean_attributes(new_attributes).where(F.col("snapshot_date").isNotNull())
     touched = new_rows.select("Customer_ID").distinct()
     keep = history.join(touched, "Customer_ID", "left_anti")
     reopen = history.join(touched, "Customer_ID", "left_semi").select(
         "Customer_ID", "Name", "Age", "SSN", "Occupation",
-        F.col("valid_from").alias("snapshot_date"),
+        F.explode("seen_on").alias("snapshot_date"),
     )
     redone = _versions_from_snapshots(reopen.unionByName(new_rows.select(*reopen.columns)))
     return keep.unionByName(redone.select(*keep.columns))

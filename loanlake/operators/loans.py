@@ -35,9 +35,9 @@ def select_months(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> Da
     return ledger.where(in_month_range("snapshot_date", start, end))
 
 
-def type_ledger(ledger: DataFrame) -> DataFrame:
-    """Enforce the silver types: amounts become 32-bit floats."""
-    return ledger.select([
+def type_ledger(ledger: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Enforce the silver types: amounts become 32-bit floats.  Columns in ``keep`` stay as they are."""
+    return ledger.select(*keep, *[
         F.col(c).cast(t).alias(c) for c, t in schemas.SILVER_LOAN_TYPES.items()
     ])
 
@@ -67,15 +67,13 @@ def silver_loan_daily(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -
     )
 
 
-def silver_loan_daily_latest(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
-                             first_sent: bool = False) -> DataFrame:
+def silver_loan_daily_latest(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Silver loan_daily with one row per loan and month: the latest extract wins.
 
     This is the state a merge of all extracts reaches; late and restated rows
-    replace what was sent before for their loan and month.  With ``first_sent``
-    each loan and month keeps its first extract instead, as it was first seen.
+    replace what was sent before for their loan and month.
     """
-    latest = latest_versions(select_months(ledger, start, end), first_sent=first_sent)
+    latest = latest_versions(select_months(ledger, start, end))
     return derive_delinquency(type_ledger(latest)).select(*schemas.SILVER_LOAN_KEYED_COLUMNS)
 
 
@@ -151,21 +149,25 @@ def label_store_summary(labels: DataFrame) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
-    """``n`` rows to look at; with ``order_by`` the same rows every time (a top-n, not a scan)."""
-    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
-
-
-def restatement_impact(first_labels: DataFrame, latest_labels: DataFrame) -> DataFrame:
+def restatement_impact(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
+                       dpd: int = DEFAULT_DPD, mob: int = DEFAULT_MOB) -> DataFrame:
     """Per label month: labels as first sent and as latest, and how many changed.
 
-    Both label stores hold one row per loan and month; they are joined on that
-    key, so a label that appears, disappears or flips counts as changed.
+    One aggregation keeps the first and the latest extract of each loan and
+    month, and each is judged on its own; a label that appears, disappears or
+    flips counts as changed.
     """
-    keys = ["loan_id", "snapshot_date"]
-    a = first_labels.select(*keys, F.col("label").alias("_first"))
-    b = latest_labels.select(*keys, F.col("label").alias("_latest"))
-    both = a.join(b, keys, "full_outer")
+    key = ["loan_id", "snapshot_date"]
+    row = F.struct(*[c for c in schemas.LEDGER_COLUMNS if c not in key])
+    sent = F.coalesce("extract_ts", F.lit("0001-01-01").cast("timestamp"))
+    ends = select_months(ledger, start, end).groupBy(*key).agg(
+        F.min_by(row, sent).alias("first"), F.max_by(row, sent).alias("latest"))
+    versions = ends.select(*key, F.explode(F.create_map(F.lit("first"), "first", F.lit("latest"), "latest"))
+                           .alias("version", "row")).select(*key, "version", "row.*")
+    judged = derive_delinquency(type_ledger(versions, keep=["version"])).where(F.col("mob") == mob)
+    label = D.at_or_over("dpd", dpd)
+    both = judged.groupBy(*key).agg(*[F.max(F.when(F.col("version") == v, label)).alias(f"_{v}")
+                                      for v in ("first", "latest")])
     return both.groupBy("snapshot_date").agg(
         F.count("_first").alias("labels_first_sent"),
         F.count("_latest").alias("labels_latest"),

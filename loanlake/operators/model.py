@@ -29,18 +29,20 @@ def training_set(labels: DataFrame, dated_features: DataFrame) -> DataFrame:
     One row per label row that has such a feature row: ``loan_id``,
     ``snapshot_date``, ``Customer_ID``, ``label``, ``feature_snapshot_date`` and
     the 25 features.  Ties at the feature date go to the row that sorts first
-    over the features, NULL first.  The equi-join on customer is split by
-    adaptive skew handling when one borrower holds many labels; the pick of the
-    feature row is keyed by the label (loan and month), which spreads evenly.
+    over the features, NULL first.  The feature row is picked once per borrower
+    and label month, however many loans the borrower has, and then joined to the
+    labels, where adaptive execution splits a borrower with very many.
     """
     feats = dated_features.where(F.col("snapshot_date").isNotNull()).select(
         "Customer_ID", F.col("snapshot_date").alias("feature_snapshot_date"), *schemas.FEATURES
     )
-    pairs = labels.select("loan_id", "snapshot_date", "Customer_ID", "label") \
-        .join(feats, "Customer_ID").where(F.col("feature_snapshot_date") <= F.col("snapshot_date"))
-    w = Window.partitionBy("loan_id", "snapshot_date").orderBy(
+    key = ["Customer_ID", "snapshot_date"]
+    pairs = labels.select(*key).distinct().join(feats, "Customer_ID") \
+        .where(F.col("feature_snapshot_date") <= F.col("snapshot_date"))
+    w = Window.partitionBy(*key).orderBy(
         F.col("feature_snapshot_date").desc(), *[F.col(c).asc_nulls_first() for c in schemas.FEATURES])
-    return pairs.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).select(
+    picked = pairs.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
+    return labels.select("loan_id", *key, "label").join(picked, key).select(
         "loan_id", "snapshot_date", "Customer_ID", "label", "feature_snapshot_date", *schemas.FEATURES
     )
 
@@ -64,7 +66,9 @@ def _clean_values(df: DataFrame) -> DataFrame:
 
 
 def train(training: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
-    """Fit the pipeline on a random split and report held-out quality.
+    """Fit the pipeline on most borrowers and report its quality on the others.
+
+    All loans of a borrower are on the same side of the split.
 
     Returns the model and a frame of ``(name, value)`` rows: row counts, base
     rate, areas under the ROC and precision-recall curves on the held-out part,
@@ -72,7 +76,8 @@ def train(training: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> tu
     """
     # Materialised once: every pipeline stage and the evaluation read it again.
     data = cut_lineage(_clean_values(training))
-    train_df, test_df = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    held_out = F.pmod(F.xxhash64("Customer_ID", F.lit(seed)), F.lit(1000)) < int(1000 * test_fraction)
+    train_df, test_df = data.where(~held_out), data.where(held_out)
     model = default_pipeline().fit(train_df)
     scored = model.transform(test_df)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)

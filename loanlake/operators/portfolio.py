@@ -10,6 +10,7 @@ share of loans never lands in a single task.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,14 +52,17 @@ def bucket_distribution(silver: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("loans") / F.sum("loans").over(month))
 
 
+def _with_earlier_bucket(silver: DataFrame) -> DataFrame:
+    """Each row's bucket, and the loan's bucket in the month before (NULL without such a row)."""
+    w = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    rows = silver.select("loan_id", "snapshot_date", D.dpd_bucket("dpd").alias("to_bucket"))
+    month_before = F.lag("snapshot_date").over(w) == F.add_months(F.col("snapshot_date"), -1)
+    return rows.select("snapshot_date", F.when(month_before, F.lag("to_bucket").over(w)).alias("from_bucket"), "to_bucket")
+
+
 def bucket_transitions(silver: DataFrame) -> DataFrame:
     """Each pair of a loan's rows in consecutive months, as (from_bucket, to_bucket)."""
-    w = Window.partitionBy("loan_id").orderBy("snapshot_date")
-    rows = silver.select("loan_id", "snapshot_date", D.dpd_bucket("dpd").alias("bucket"))
-    return rows.select(
-        F.lag("bucket").over(w).alias("from_bucket"), F.col("bucket").alias("to_bucket"),
-        (F.lag("snapshot_date").over(w) == F.add_months(F.col("snapshot_date"), -1)).alias("_consecutive"),
-    ).where(F.col("_consecutive"))
+    return _with_earlier_bucket(silver).where(F.col("from_bucket").isNotNull()).select("from_bucket", "to_bucket")
 
 
 def roll_rates(silver: DataFrame) -> DataFrame:
@@ -87,21 +91,20 @@ def vintage_curves(silver: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Dat
 def cure_rates(silver: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Share of loans past the threshold at a month on book that are current the next.
 
-    Loans are reduced to one row per (loan, mob) with partial aggregation and
-    joined with the same table shifted by one month on book.
+    Loans are reduced to one row per (loan, mob) with partial aggregation; the
+    next month on book is then the loan's next row, if it is there.
     """
     per_mob = silver.groupBy("loan_id", "mob").agg(
         F.max(_is_bad(threshold).cast("int")).alias("_bad"),
         F.max((F.col("dpd") == 0).cast("int")).alias("_current"),
     )
-    bad = per_mob.where(F.col("_bad") == 1).select("loan_id", "mob")
-    nxt = per_mob.select("loan_id", (F.col("mob") - 1).alias("mob"),
-                         F.lit(1).alias("_seen"), F.col("_current").alias("_cured"))
-    joined = bad.join(nxt, ["loan_id", "mob"], "left")
-    out = joined.groupBy("mob").agg(
+    following = Window.partitionBy("loan_id").orderBy("mob")
+    seen = F.lead("mob").over(following) == F.col("mob") + 1
+    with_next = per_mob.select("mob", "_bad", seen.alias("_seen"), F.lead("_current").over(following).alias("_cured"))
+    out = with_next.where(F.col("_bad") == 1).groupBy("mob").agg(
         F.count(F.lit(1)).alias("delinquent"),
-        F.count(F.col("_seen")).alias("observed_next"),
-        F.count_if(F.col("_cured") == 1).alias("cured"),
+        F.count_if("_seen").alias("observed_next"),
+        F.count_if(F.col("_seen") & (F.col("_cured") == 1)).alias("cured"),
     )
     return out.withColumn(
         "cure_rate", F.when(F.col("observed_next") > 0, F.col("cured") / F.col("observed_next"))
@@ -254,29 +257,28 @@ def prepayments(silver: DataFrame) -> DataFrame:
 def bucket_forecast(silver: DataFrame, start_snapshot, steps: int = 12) -> DataFrame:
     """Bucket mix projected ``steps`` months ahead by repeated application of the roll rates.
 
-    The state is one share per bucket and the matrix one share per bucket pair,
-    both small aggregates of the silver table, checkpointed so that each step
-    is one join of the two.  A bucket with no outgoing transitions
-    keeps its share.
+    One pass over the loans counts both the start and the moves between buckets.
+    The counts, at most two per pair of the six buckets, come to the driver,
+    where the steps are a few sums.  A bucket with no outgoing moves keeps its
+    share.
     """
-    dist = bucket_distribution(silver.where(F.col("snapshot_date") == F.lit(start_snapshot)))
-    start = cut_lineage(dist.select("bucket", "share"))
-    rates = cut_lineage(roll_rates(silver).select("from_bucket", "to_bucket", F.col("share").alias("_p")))
-    buckets = start.select("bucket").union(rates.select(F.col("from_bucket").alias("bucket"))) \
-        .union(rates.select(F.col("to_bucket").alias("bucket"))).distinct()
-    stuck = buckets.join(rates.select(F.col("from_bucket").alias("bucket")).distinct(), "bucket", "left_anti") \
-        .select(F.col("bucket").alias("from_bucket"), F.col("bucket").alias("to_bucket"), F.lit(1.0).alias("_p"))
-    matrix = cut_lineage(rates.unionByName(stuck))
-    state = cut_lineage(buckets.join(start, "bucket", "left").na.fill(0.0, subset=["share"]))
-    all_buckets = state.select("bucket")
-    out = []
+    counts = _with_earlier_bucket(silver).groupBy(
+        "from_bucket", "to_bucket", (F.col("snapshot_date") == F.lit(start_snapshot)).alias("at_start")).count().collect()
+    state, moves = Counter(), defaultdict(Counter)
+    for source, target, at_start, n in counts:
+        state[target] += n if at_start else 0
+        if source is not None:
+            moves[source][target] += n
+    buckets = sorted({b for b, n in state.items() if n} | set(moves) | {b for to in moves.values() for b in to})
+    total = sum(state.values())
+    shares = {b: state[b] / total if total else 0.0 for b in buckets}
+    rows = []
     for step in range(1, steps + 1):
-        moved = state.join(matrix, state["bucket"] == matrix["from_bucket"]).groupBy(
-            F.col("to_bucket").alias("bucket")).agg(F.sum(F.col("share") * F.col("_p")).alias("share"))
-        # The state is one row per bucket; checkpointing it keeps every step a single join.
-        state = cut_lineage(all_buckets.join(moved, "bucket", "left").na.fill(0.0, subset=["share"]))
-        out.append(state.select(F.lit(step).alias("step"), "bucket", "share"))
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+        after = dict.fromkeys(buckets, 0.0)
+        for source, share in shares.items():
+            leaving = moves.get(source) or {source: 1}
+            for target, n in leaving.items():
+                after[target] += share * n / sum(leaving.values())
+        shares = after
+        rows += [(step, b, share) for b, share in shares.items()]
+    return silver.sparkSession.createDataFrame(rows, "step int, bucket string, share double")

@@ -79,13 +79,16 @@ def heavy_hitters(ledger: DataFrame, share: float = 0.01) -> DataFrame:
 
     First pass: a frequent-items sketch (bounded by 1 / support entries per
     partition) proposes candidates.  Second pass: exact counts for just those
-    candidates.  Neither pass shuffles the whole set of borrowers.
+    candidates.  Neither pass shuffles the whole set of borrowers.  The sketch
+    takes no support below 0.0001, so a smaller ``share`` than 0.00012 is refused.
     """
+    if share < 1.2e-4:
+        raise ValueError(f"share must be at least 0.00012, not {share}")
     spark = ledger.sparkSession
     total = ledger.count()
     if total == 0:
         return spark.createDataFrame([], "Customer_ID string, rows bigint")
-    support = max(share * 0.9, 1e-4)
+    support = share * 0.9
     items = ledger.select("Customer_ID").where(F.col("Customer_ID").isNotNull()) \
         .stat.freqItems(["Customer_ID"], support).collect()[0][0]
     candidates = [c for c in items if c is not None]

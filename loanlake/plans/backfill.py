@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from loanlake import schemas
 from loanlake.functions.dates import month_bounds, month_spine
+from loanlake.functions.delinquency import label_def
 from loanlake.operators import customers, loans
 from loanlake.sources import tables
+from loanlake.sources.storage import read_or_empty, read_text_file, replace_table, write_months, write_text_file
 from loanlake.sources.tables import read_typed
-from loanlake.sources.storage import (clear_partitions, partition_values, read_table, read_text_file,
-                                      replace_table, write_partitioned, write_text_file)
 
 
 @dataclass(frozen=True)
@@ -86,29 +86,6 @@ def requested_months(start, end) -> list[dt.date]:
     return out
 
 
-def months_present(df: DataFrame) -> set[dt.date]:
-    """Snapshot months holding rows in ``df`` (at most one row per month reaches the driver).
-
-    Only the ``snapshot_date`` column is read, so this is a narrow scan or a
-    listing of partition values.
-    """
-    return {r[0] for r in df.select("snapshot_date").distinct().collect()}
-
-
-def write_months(df: DataFrame, path: str, schema, months: list[dt.date], fmt: str = "parquet") -> None:
-    """Write ``df`` by snapshot month and empty the requested months it has no rows for.
-
-    Only months that held rows before this write can be stale, so only those
-    are emptied.
-    """
-    spark = df.sparkSession
-    before = partition_values(spark, path, schema, "snapshot_date", fmt)
-    written = months_present(df)
-    write_partitioned(df, path, ["snapshot_date"], fmt)
-    clear_partitions(spark, path, schema, "snapshot_date",
-                     [m for m in months if m not in written and m in before], fmt)
-
-
 def ingest_bronze_ledger(ledger: DataFrame, path: str, start, end, fmt: str = "parquet") -> None:
     """Bronze ledger: the extract's rows of the range's first-of-month dates, unchanged.
 
@@ -126,7 +103,7 @@ def read_bronze(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     """A bronze table in either format, with its declared schema and column order."""
     if fmt == "csv":
         return read_typed(spark, path, schema, "csv").select(*schema.fieldNames())
-    return read_table(spark, path, schema)
+    return read_or_empty(spark, path, schema)
 
 
 def read_months(spark: SparkSession, path: str, schema, columns, start, end, fmt: str = "parquet") -> DataFrame:
@@ -161,16 +138,20 @@ class _Progress:
 
 def run_backfill(spark: SparkSession, source_dir: str, root: str, start=loans.DEFAULT_START,
                  end=loans.DEFAULT_END, dpd: int = loans.DEFAULT_DPD, mob: int = loans.DEFAULT_MOB,
-                 resume: bool = True, bronze_format: str = "parquet") -> MartLayout:
+                 resume: bool = True, bronze_format: str = "parquet",
+                 source_format: str | None = None) -> MartLayout:
     """Build every layer of the mart at ``root`` for the month range ``start``..``end``.
 
     Bronze is Parquet unless ``bronze_format="csv"``; silver and gold are Parquet.
+    The raw tables are read in ``source_format`` (see :class:`tables.Sources`).
+    Labels of other definitions already in the mart stay.
     """
     layout = MartLayout(root, bronze_format)
-    src = tables.Sources(spark, source_dir)
+    src = tables.Sources(spark, source_dir, source_format)
     months = requested_months(start, end)
     progress = _Progress(spark, layout, {"source": source_dir, "start": str(start), "end": str(end),
-                                         "dpd": dpd, "mob": mob, "bronze_format": bronze_format})
+                                         "dpd": dpd, "mob": mob, "bronze_format": bronze_format,
+                                         "source_format": src.fmt})
     steps = [
         "bronze_ledger", "bronze_attributes", "bronze_financials",
         "silver_loan_daily", "silver_customer", "gold_label_store", "gold_feature_store",
@@ -193,7 +174,7 @@ def run_backfill(spark: SparkSession, source_dir: str, root: str, start=loans.DE
     def silver_loans():
         bronze = read_months(spark, layout.bronze_ledger, schemas.LEDGER, schemas.LEDGER_COLUMNS, start, end, fmt)
         write_months(loans.silver_loan_daily(bronze, start, end), layout.silver_loan_daily,
-                     schemas.SILVER_LOAN, months)
+                     schemas.SILVER_LOAN, months, rebalance=False)  # bronze lies by month already
 
     def silver_customer():
         attrs = read_bronze(spark, layout.bronze_attributes, schemas.ATTRIBUTES, fmt)
@@ -204,7 +185,7 @@ def run_backfill(spark: SparkSession, source_dir: str, root: str, start=loans.DE
         silver = read_months(spark, layout.silver_loan_daily, schemas.SILVER_LOAN,
                              schemas.SILVER_LOAN_COLUMNS, start, end)
         write_months(loans.label_store(silver, dpd, mob), layout.gold_label_store,
-                     schemas.LABEL_STORE, months)
+                     schemas.LABEL_STORE, months, within={"label_def": label_def(dpd, mob)})
 
     def gold_features():
         silver = spark.read.parquet(layout.silver_customer)
@@ -220,19 +201,25 @@ def run_backfill(spark: SparkSession, source_dir: str, root: str, start=loans.DE
     return MartLayout(root, bronze_format)
 
 
-def layer_counts(spark: SparkSession, layout: MartLayout, start, end) -> DataFrame:
-    """Per requested month: bronze, silver and label rows and bad labels, zeros included."""
+def layer_counts(spark: SparkSession, layout: MartLayout, start, end,
+                 dpd: int = loans.DEFAULT_DPD, mob: int = loans.DEFAULT_MOB) -> DataFrame:
+    """Per requested month: bronze, silver and label rows and bad labels, zeros included.
+
+    Labels are those of one definition: ``dpd`` days past due at month on book ``mob``.
+    """
     spine = month_spine(spark, start, end)
 
-    def per_month(path, schema, columns, aggs):
-        return read_months(spark, path, schema, columns, start, end).groupBy("snapshot_date").agg(*aggs)
+    def per_month(path, schema, columns, aggs, condition=F.lit(True)):
+        return read_months(spark, path, schema, columns, start, end).where(condition) \
+            .groupBy("snapshot_date").agg(*aggs)
 
     bronze = read_months(spark, layout.bronze_ledger, schemas.LEDGER, ["snapshot_date"], start, end,
                          layout.bronze_format).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("bronze_rows"))
     silver = per_month(layout.silver_loan_daily, schemas.SILVER_LOAN, ["snapshot_date"],
                        [F.count(F.lit(1)).alias("silver_rows")])
-    gold = per_month(layout.gold_label_store, schemas.LABEL_STORE, ["snapshot_date", "label"],
-                     [F.count(F.lit(1)).alias("label_rows"), F.count_if(F.col("label") == 1).alias("label_bad")])
+    gold = per_month(layout.gold_label_store, schemas.LABEL_STORE, ["snapshot_date", "label", "label_def"],
+                     [F.count(F.lit(1)).alias("label_rows"), F.count_if(F.col("label") == 1).alias("label_bad")],
+                     F.col("label_def") == label_def(dpd, mob))
     out = spine.join(bronze, "snapshot_date", "left").join(silver, "snapshot_date", "left") \
         .join(gold, "snapshot_date", "left")
     zero = F.lit(0).cast("long")

@@ -4,7 +4,8 @@
 ``features_attributes``, ``features_financials``, ``label_definitions``).
 Jobs that build tables write them below the session's work root (see
 :mod:`loanlake.session`) and return the written table read back; the others
-return a lazy DataFrame.  Parameters default to the mart's standard settings:
+return a lazy DataFrame.  Jobs that keep a table current take its folder as
+``target``: a later run with the same folder resumes where the last one ended.  Parameters default to the mart's standard settings:
 months 2023-01-01 to 2025-12-01 and the label definition 30 days past due at
 the sixth month on book.
 """
@@ -12,6 +13,7 @@ the sixth month on book.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,11 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 from loanlake import schemas
 from loanlake.operators import customers, identity, ledger, loans, model, portfolio, profiling
 from loanlake.plans import backfill
-from loanlake.plans.merge import merge_ledger_batch
+from loanlake.plans.merge import merge_new_extracts, read_merged
 from loanlake.session import new_run_dir
 from loanlake.sources import tables
-from loanlake.sources.storage import is_folder, read_or_empty, read_table, replace_table, write_partitioned
+from loanlake.sources.storage import (current_version, is_folder, publish, read_or_empty, read_table, replace_table,
+                                      write_months, write_partitioned)
 from loanlake.streaming import ledger_stream
 
 START, END = loans.DEFAULT_START, loans.DEFAULT_END
@@ -77,8 +80,8 @@ def bronze_financials_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_loan_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver loan_daily for the month range, written by snapshot month."""
     path = new_run_dir(spark, "silver_loan_daily") + "/loan_daily"
-    backfill.write_months(_silver(spark, source_dir), path, schemas.SILVER_LOAN,
-                          backfill.requested_months(START, END))
+    write_months(_silver(spark, source_dir), path, schemas.SILVER_LOAN,
+                 backfill.requested_months(START, END))
     return read_table(spark, path, schemas.SILVER_LOAN, schemas.SILVER_LOAN_COLUMNS)
 
 
@@ -107,8 +110,8 @@ def silver_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_label_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold label store (30 dpd at mob 6), written by snapshot month."""
     path = new_run_dir(spark, "gold_label_store") + "/label_store"
-    backfill.write_months(loans.label_store(_silver(spark, source_dir), DPD, MOB), path,
-                          schemas.LABEL_STORE, backfill.requested_months(START, END))
+    write_months(loans.label_store(_silver(spark, source_dir), DPD, MOB), path,
+                 schemas.LABEL_STORE, backfill.requested_months(START, END))
     return read_table(spark, path, schemas.LABEL_STORE, schemas.LABEL_COLUMNS)
 
 
@@ -203,12 +206,11 @@ def customer_id_mismatch_report(spark: SparkSession, source_dir: str) -> DataFra
     return ledger.customer_id_mismatch(src.ledger(), src.attributes())
 
 
-def silver_loan_daily_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the whole extract into an empty keyed silver table and return the result."""
-    root = new_run_dir(spark, "silver_merge")
-    merge_ledger_batch(_src(spark, source_dir).ledger(), root + "/loan_daily", START, END,
-                       labels_path=root + "/label_store")
-    return read_or_empty(spark, root + "/loan_daily", schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS)
+def silver_loan_daily_merge(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the extracts not merged yet into the silver table below ``target`` and return the table."""
+    root = target or new_run_dir(spark, "silver_merge")
+    merge_new_extracts(_src(spark, source_dir).ledger(), f"{root}/loan_daily", labels_path=f"{root}/label_store")
+    return read_merged(spark, f"{root}/loan_daily")
 
 
 # ---------------------------------------------------------------- labels and curves
@@ -248,10 +250,7 @@ def label_customer_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def label_restatement_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per label month: labels judged on the ledger as first sent against the latest extracts."""
-    ledger_rows = _src(spark, source_dir).ledger()
-    first = loans.label_store(loans.silver_loan_daily_latest(ledger_rows, START, END, first_sent=True), DPD, MOB)
-    latest = loans.label_store(loans.silver_loan_daily_latest(ledger_rows, START, END), DPD, MOB)
-    return loans.restatement_impact(first, latest)
+    return loans.restatement_impact(_src(spark, source_dir).ledger(), START, END, DPD, MOB)
 
 
 # ---------------------------------------------------------------- portfolio (merged silver)
@@ -379,9 +378,14 @@ def attributes_conflicting_keys(spark: SparkSession, source_dir: str) -> DataFra
     return customers.conflicting_keys(_src(spark, source_dir).attributes())
 
 
-def customer_attributes_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """History of each customer's cleaned attributes with validity intervals."""
-    return customers.attribute_history(_src(spark, source_dir).attributes())
+def customer_attributes_scd2(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the attributes feed into the history table at ``target`` and return the validity intervals."""
+    path = target or new_run_dir(spark, "attribute_history")
+    feed, version = _src(spark, source_dir).attributes(), current_version(spark, path)
+    history = customers.attribute_history(feed) if version is None else \
+        customers.merge_attribute_history(spark.read.parquet(f"{path}/{version}"), feed)
+    publish(history, path, uuid.uuid4().hex)
+    return spark.read.parquet(f"{path}/{current_version(spark, path)}").drop("seen_on")
 
 
 def ssn_shared_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -434,10 +438,10 @@ def default_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def default_model_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every customer's latest feature row with a freshly trained default model."""
+    """Score every feature-store customer, at its latest snapshot, with a freshly trained default model."""
     fitted, _ = model.train(_training(spark, source_dir))
-    profile = customer_latest_profile(spark, source_dir)
-    return model.score(fitted, profile)
+    dated = customers.feature_store_dated(_silver_customer(spark, source_dir))
+    return model.score(fitted, customers.profile_with_undated(dated))
 
 
 # First label month scored out of time by the default-model backtest.
@@ -453,43 +457,45 @@ def default_model_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _ledger_stream_args(spark: SparkSession, source_dir: str) -> dict:
     """Where the stream finds the ledger: in one file of the folder, or in a folder of its own."""
+    if tables.source_format(spark) != "parquet":
+        raise ValueError("the streaming jobs read Parquet extracts only")
     path = tables.table_path(source_dir, tables.LEDGER_TABLE)
     if is_folder(spark, path):
         return {"ledger_folder": path, "file_glob": "*"}
     return {"ledger_folder": source_dir, "file_glob": f"{tables.LEDGER_TABLE}.parquet"}
 
 
-def streaming_bronze_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_bronze_ledger_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Incremental bronze ingest of the ledger extract files; returns the bronze ledger."""
-    layout = ledger_stream.run_bronze_stream(spark, root=new_run_dir(spark, "stream_bronze"),
+    layout = ledger_stream.run_bronze_stream(spark, root=target or new_run_dir(spark, "stream_bronze"),
                                              **_ledger_stream_args(spark, source_dir))
     return ledger_stream.bronze_from_stream(spark, layout)
 
 
-def streaming_silver_loan_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_silver_loan_daily(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Silver loan_daily kept current from the ledger read as a stream."""
-    layout = ledger_stream.run_silver_stream(spark, root=new_run_dir(spark, "stream_silver"), **_ledger_stream_args(spark, source_dir),
+    layout = ledger_stream.run_silver_stream(spark, root=target or new_run_dir(spark, "stream_silver"), **_ledger_stream_args(spark, source_dir),
                                              with_labels=False)
     return ledger_stream.silver_from_stream(spark, layout)
 
 
-def streaming_label_store(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_label_store(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Gold labels emitted and updated from the ledger read as a stream."""
-    layout = ledger_stream.run_silver_stream(spark, root=new_run_dir(spark, "stream_labels"),
+    layout = ledger_stream.run_silver_stream(spark, root=target or new_run_dir(spark, "stream_labels"),
                                              **_ledger_stream_args(spark, source_dir))
     return ledger_stream.labels_from_stream(spark, layout).select(
         "loan_id", "snapshot_date", "Customer_ID", "label", "label_def")
 
 
-def streaming_portfolio_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_portfolio_monthly(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Monthly portfolio totals from on-time rows of the ledger stream; late rows set aside."""
-    layout = ledger_stream.run_portfolio_stream(spark, root=new_run_dir(spark, "stream_portfolio"),
+    layout = ledger_stream.run_portfolio_stream(spark, root=target or new_run_dir(spark, "stream_portfolio"),
                                                 **_ledger_stream_args(spark, source_dir))
     return ledger_stream.totals_from_stream(spark, layout)
 
 
-def streaming_delinquency_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_delinquency_alerts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """One alert per loan when it first reaches 30 days past due, from the ledger stream."""
-    layout = ledger_stream.run_alert_stream(spark, root=new_run_dir(spark, "stream_alerts"),
+    layout = ledger_stream.run_alert_stream(spark, root=target or new_run_dir(spark, "stream_alerts"),
                                             **_ledger_stream_args(spark, source_dir))
     return ledger_stream.alerts_from_stream(spark, layout)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,9 +33,12 @@ def _writer(df: DataFrame, fmt: str):
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                      fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
-    (_writer(df.hint("rebalance", *partition_cols), fmt)
+                      fmt: str = "parquet", rebalance: bool = True) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    ``rebalance=False`` saves the shuffle for rows that already lie by partition.
+    """
+    (_writer(df.hint("rebalance", *partition_cols) if rebalance else df, fmt)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .save(path))
@@ -55,34 +58,69 @@ def _sql_literal(value) -> str:
 
 
 def clear_partitions(spark: SparkSession, path: str, schema: T.StructType,
-                     partition_col: str, values: Iterable, fmt: str = "parquet") -> None:
-    """Empty the partitions ``partition_col = value`` of the table at ``path``.
+                     partitions: Sequence[dict], fmt: str = "parquet") -> None:
+    """Empty the given partitions, each a dict of partition column to value, of the table at ``path``.
 
     Runs a static ``INSERT OVERWRITE ... PARTITION`` with no rows through a
     short-lived external table over ``path``; dropping that table keeps the data.
     """
-    values = list(values)
-    if not values:
+    if not partitions:
         return
-    data_cols = [f for f in schema.fields if f.name != partition_col]
-    part_field = schema[partition_col]
+    keys = list(partitions[0])
+    data_cols = [f for f in schema.fields if f.name not in keys]
     name = f"loanlake_clear_{uuid.uuid4().hex[:12]}"
-    cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-    spark.sql(
-        f"CREATE TABLE {name} ({cols_ddl}, `{partition_col}` {part_field.dataType.simpleString()}) "
-        f"USING {fmt} PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
-    )
+    cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*data_cols, *(schema[k] for k in keys)])
+    spark.sql(f"CREATE TABLE {name} ({cols_ddl}) USING {fmt} "
+              f"PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)}) LOCATION '{path}'")
     try:
         select_list = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for v in values:
-            spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION (`{partition_col}` = {_sql_literal(v)}) "
-                f"SELECT {select_list} WHERE false"
-            )
+        for values in partitions:
+            spec = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in values.items())
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {select_list} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def write_months(df: DataFrame, path: str, schema: T.StructType, months: Sequence[dt.date], fmt: str = "parquet",
+                 within: dict | None = None, rebalance: bool = True) -> None:
+    """Write ``df`` by snapshot month and empty those of ``months`` it has no rows for.
+
+    ``within`` names a partition above the months, such as one label definition,
+    and its value in every row of ``df``; other partitions stay as they are.  A
+    write replaces all files of the months it has rows for, so a month whose
+    earlier file is still there got none: ``df`` is evaluated only once.
+    """
+    spark, fixed = df.sparkSession, within or {}
+    partitions = [{**fixed, "snapshot_date": month} for month in months]
+    earlier = [_any_file(spark, path, values) for values in partitions]
+    write_partitioned(df, path, [*fixed, "snapshot_date"], fmt, rebalance)
+    clear_partitions(spark, path, schema, [values for values, file in zip(partitions, earlier)
+                                           if file and path_exists(spark, file)], fmt)
+
+
+def _any_file(spark: SparkSession, path: str, partition: dict) -> str | None:
+    """One data file of a partition, or None when it has none."""
+    fs, folder = _file_system(spark, "/".join([path, *(f"{k}={v}" for k, v in partition.items())]))
+    files = fs.listStatus(folder) if fs.exists(folder) else []
+    return files[0].getPath().toString() if len(files) else None
+
+
+def publish(df: DataFrame, path: str, version: str, partition_cols: Sequence[str] = ()) -> None:
+    """Write ``df`` as a new version of the table at ``path``, then make it the current one.
+
+    Earlier versions are left alone, so ``df`` may read them, and a stop at any
+    point leaves the current version whole.
+    """
+    target = f"{path}/{version}"
+    write_partitioned(df, target, partition_cols) if partition_cols else replace_table(df, target)
+    write_text_file(df.sparkSession, f"{path}/_current", version)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The version of the table at ``path`` that was published last, if any."""
+    return read_text_file(spark, f"{path}/_current")
+
+
 def _file_system(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path`` (any scheme the cluster supports)."""
     jvm = spark.sparkContext._jvm
@@ -124,20 +162,6 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def partition_values(spark: SparkSession, path: str, schema: T.StructType, column: str,
-                     fmt: str = "parquet") -> set:
-    """Values of partition ``column`` that hold files in the table at ``path`` (none if absent).
-
-    Reads only the partition column, which Spark takes from the folder names.
-    """
-    if not path_exists(spark, path):
-        return set()
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return {r[0] for r in reader.load(path).select(column).distinct().collect()}
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                columns: Sequence[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a table written by this module with its declared schema and column order.

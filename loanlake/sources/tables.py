@@ -20,19 +20,31 @@ ATTRIBUTES_TABLE = "features_attributes"
 FINANCIALS_TABLE = "features_financials"
 LABEL_DEFINITIONS_TABLE = "label_definitions"
 
+#: Session setting with the format of the raw tables: ``parquet`` (the default) or ``csv``.
+SOURCE_FORMAT_CONF = "spark.loanlake.source.format"
 
-def table_path(source_dir: str, table: str) -> str:
-    return f"{source_dir.rstrip('/')}/{table}.parquet"
+
+def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
+    return f"{source_dir.rstrip('/')}/{table}.{fmt}"
+
+
+def source_format(spark: SparkSession) -> str:
+    return spark.conf.get(SOURCE_FORMAT_CONF, "parquet")
 
 
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``schema``; for CSV, bind columns by header name."""
+    """Read ``path`` with ``schema``; for CSV, bind columns by header name.
+
+    A CSV ledger sent only once may lack ``extract_ts``, which is then NULL.
+    """
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         raw = (spark.read.option("header", True).option("escape", '"')
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))
+        if "extract_ts" in schema.fieldNames() and "extract_ts" not in raw.columns:
+            raw = raw.withColumn("extract_ts", F.lit(None).cast("string"))
         return raw.select([
             (F.col(f.name) if isinstance(f.dataType, T.StringType)
              else F.col(f.name).try_cast(f.dataType)).alias(f.name)
@@ -58,20 +70,28 @@ def read_label_definitions(spark: SparkSession, path: str, fmt: str = "parquet")
 
 
 class Sources:
-    """The four raw tables of one source folder, each read on demand."""
+    """The four raw tables of one source folder, each read on demand.
+
+    They are files or folders named ``<table>.parquet`` or ``<table>.csv``; the
+    format is ``fmt``, or the session's setting where that is not given.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.fmt = fmt or source_format(spark)
+
+    def _path(self, table: str) -> str:
+        return table_path(self.source_dir, table, self.fmt)
 
     def ledger(self) -> DataFrame:
-        return read_ledger(self.spark, table_path(self.source_dir, LEDGER_TABLE))
+        return read_ledger(self.spark, self._path(LEDGER_TABLE), self.fmt)
 
     def attributes(self) -> DataFrame:
-        return read_attributes(self.spark, table_path(self.source_dir, ATTRIBUTES_TABLE))
+        return read_attributes(self.spark, self._path(ATTRIBUTES_TABLE), self.fmt)
 
     def financials(self) -> DataFrame:
-        return read_financials(self.spark, table_path(self.source_dir, FINANCIALS_TABLE))
+        return read_financials(self.spark, self._path(FINANCIALS_TABLE), self.fmt)
 
     def label_definitions(self) -> DataFrame:
-        return read_label_definitions(self.spark, table_path(self.source_dir, LABEL_DEFINITIONS_TABLE))
+        return read_label_definitions(self.spark, self._path(LABEL_DEFINITIONS_TABLE), self.fmt)

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from loanlake import schemas
 from loanlake.functions.dates import delay_days
 from loanlake.operators import loans, portfolio
-from loanlake.plans.merge import merge_ledger_batch, read_if_exists
-from loanlake.sources.storage import read_or_empty, read_table, write_partitioned
+from loanlake.plans.merge import merge_ledger_batch, read_merged
+from loanlake.sources.storage import read_or_empty, write_partitioned
 
 # Rows extracted this many days or more after their month are too late for the totals.
 LATENESS_ALLOWANCE_DAYS = 45
@@ -61,7 +61,7 @@ def run_silver_stream(spark: SparkSession, ledger_folder: str, root: str, file_g
     silver, labels = layout.path("silver/loan_daily"), layout.path("gold/label_store")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_ledger_batch(batch, silver, labels_path=labels if with_labels else None)
+        merge_ledger_batch(batch, silver, labels_path=labels if with_labels else None, batch_id=batch_id)
 
     _run(read_ledger_stream(spark, ledger_folder, file_glob, max_files_per_trigger), handle,
          layout.path("_checkpoints/silver"))
@@ -95,10 +95,7 @@ def run_bronze_stream(spark: SparkSession, ledger_folder: str, root: str, file_g
 
 def bronze_from_stream(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """The incrementally ingested bronze ledger, in extract column order."""
-    path = layout.path("bronze/lms")
-    if read_if_exists(spark, path, BRONZE_STREAM, None) is None:
-        return spark.createDataFrame([], schemas.LEDGER)
-    return read_table(spark, path, BRONZE_STREAM, schemas.LEDGER_COLUMNS)
+    return read_or_empty(spark, layout.path("bronze/lms"), BRONZE_STREAM, schemas.LEDGER_COLUMNS)
 
 
 def run_portfolio_stream(spark: SparkSession, ledger_folder: str, root: str, file_glob: str = "*",
@@ -113,12 +110,10 @@ def run_portfolio_stream(spark: SparkSession, ledger_folder: str, root: str, fil
         delay = delay_days("snapshot_date", "extract_ts")
         late_rows = batch.where(delay >= allowance_days).withColumn("batch_id", F.lit(batch_id))
         write_partitioned(late_rows, late, ["batch_id"])
-        months = merge_ledger_batch(batch.where(delay.isNull() | (delay < allowance_days)), on_time)
+        months = merge_ledger_batch(batch.where(delay.isNull() | (delay < allowance_days)), on_time, batch_id=batch_id)
         if not months:
             return
-        state = read_table(spark, on_time, schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS) \
-            .where(F.col("snapshot_date").isin(months))
-        write_partitioned(portfolio.monthly_summary(state), totals, ["snapshot_date"])
+        write_partitioned(portfolio.monthly_summary(read_merged(spark, on_time, months)), totals, ["snapshot_date"])
 
     _run(read_ledger_stream(spark, ledger_folder, file_glob, max_files_per_trigger), handle,
          layout.path("_checkpoints/portfolio"))
@@ -146,9 +141,7 @@ def current_alerts(spark: SparkSession, alerts_path: str, before_batch: int | No
     With ``before_batch``, only records of earlier batches count, so a batch
     that is replayed after a failure sees the same state as its first attempt.
     """
-    log = read_if_exists(spark, alerts_path, ALERTS, None)
-    if log is None:
-        return spark.createDataFrame([], ALERTS).select(*ALERT_COLUMNS)
+    log = read_or_empty(spark, alerts_path, ALERTS)
     if before_batch is not None:
         log = log.where(F.col("batch_id") < before_batch)
     w = Window.partitionBy("loan_id").orderBy(F.col("batch_id").desc())
@@ -181,19 +174,18 @@ def run_alert_stream(spark: SparkSession, ledger_folder: str, root: str, file_gl
     silver, alerts = layout.path("silver/loan_daily"), layout.path("alerts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = merge_ledger_batch(batch, silver)
+        months = merge_ledger_batch(batch, silver, batch_id=batch_id)
         if not months:
             return
         touched = batch.select("loan_id").distinct()
-        stored = read_table(spark, silver, schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS)
-        recent = stored.where(F.col("snapshot_date").isin(months)).join(touched, "loan_id", "left_semi")
+        recent = read_merged(spark, silver, months).join(touched, "loan_id", "left_semi")
         standing = current_alerts(spark, alerts, before_batch=batch_id).join(touched, "loan_id", "left_semi")
         alert_month_touched = F.col("alert_snapshot").isin(months)
         still_bad = recent.where(F.col("dpd") >= threshold).select(
             "loan_id", F.col("snapshot_date").alias("alert_snapshot"))
         lost = standing.where(alert_month_touched).join(still_bad, ["loan_id", "alert_snapshot"], "left_anti") \
             .select("loan_id")
-        history = stored.join(lost, "loan_id", "left_semi")
+        history = read_merged(spark, silver).join(lost, "loan_id", "left_semi")
         candidates = (_first_bad_rows(recent, threshold)
                       .unionByName(standing.where(~alert_month_touched))
                       .unionByName(_first_bad_rows(history, threshold)))
@@ -221,8 +213,7 @@ def labels_from_stream(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 
 def silver_from_stream(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return read_or_empty(spark, layout.path("silver/loan_daily"), schemas.SILVER_LOAN,
-                      schemas.SILVER_LOAN_KEYED_COLUMNS)
+    return read_merged(spark, layout.path("silver/loan_daily"))
 
 
 def totals_from_stream(spark: SparkSession, layout: StreamLayout) -> DataFrame:

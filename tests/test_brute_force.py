@@ -3,6 +3,7 @@ on the small tables (whole tables, no sampling), or against their error bounds."
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import re
 from collections import defaultdict
@@ -11,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from loanlake import schemas
 from loanlake.functions import delinquency as D
 from loanlake.plans import jobs
 from loanlake.sources import tables
@@ -170,14 +172,23 @@ def test_feature_drift_psi_matches_pandas(spark, data_dir, folder):
         assert got[k][0] == rows and math.isclose(got[k][1], psi, rel_tol=1e-6, abs_tol=1e-9), k
 
 
+def test_customers_with_only_undated_rows_are_profiled_too(spark, data_dir):
+    from loanlake.operators import customers
+    source = str(data_dir / "odd")
+    profile = customers.profile_with_undated(jobs.feature_store_dated(spark, source))
+    ids = {r[0] for r in jobs.gold_feature_store(spark, source).select("Customer_ID").distinct().collect()} - {None}
+    assert sorted(r[0] for r in profile.select("Customer_ID").collect()) == sorted(ids)
+    assert profile.where("snapshot_date IS NULL").count() > 0
+
+
 def test_default_model_beats_chance_on_held_out_rows(spark, data_dir):
     source = str(data_dir / "sf0.01")
     report = {r["name"]: r["value"] for r in jobs.default_model_training(spark, source).collect()}
     assert report["training_rows"] > 0
     assert 0.0 <= report["test_auc_roc"] <= 1.0 and report["test_auc_roc"] > 0.5
     scores = jobs.default_model_scoring(spark, source)
-    profile = jobs.customer_latest_profile(spark, source)
-    assert scores.count() == profile.count()
+    customers = jobs.gold_feature_store(spark, source).select("Customer_ID").where("Customer_ID IS NOT NULL").distinct()
+    assert scores.count() == customers.count()
     probs = [r[0] for r in scores.select("default_probability").collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
 
@@ -203,6 +214,19 @@ def test_attribute_history_merge_is_idempotent_and_incremental(spark, data_dir):
     assert full.groupBy(*key).count().where("count > 1").count() == 0
 
 
+def test_late_attribute_snapshots_give_the_same_history_as_a_rebuild(spark, tmp_path):
+    # Made-up feed: a customer named A in January to March, and a late B for February.
+    def feed(names):
+        rows = [("CID-0000000A", name, "31" if name == "B" else "30", None, None, dt.date(2024, month, 1)) for month, name in names]
+        spark.createDataFrame(rows, schemas.ATTRIBUTES).write.mode("overwrite").parquet(f"{tmp_path}/raw/features_attributes.parquet")
+        found = jobs.customer_attributes_scd2(spark, f"{tmp_path}/raw", target=f"{tmp_path}/history")
+        return [(r["Name"], r["valid_from"].month, r["is_current"]) for r in found.orderBy("valid_from").collect()]
+
+    assert feed([(1, "A"), (2, "A"), (3, "A")]) == [("A", 1, True)]
+    for _ in range(2):  # the second time changes nothing
+        assert feed([(2, "B")]) == [("A", 1, False), ("B", 2, False), ("A", 3, True)]
+
+
 def test_bucket_names_cover_every_dpd(spark):
     df = spark.createDataFrame([(None,), (0,), (1,), (29,), (30,), (59,), (60,), (89,), (90,), (400,)], "dpd int")
     assert [r[0] for r in df.select(D.dpd_bucket("dpd")).collect()] == \

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -87,7 +88,7 @@ def test_backfill_resumes_and_reruns_idempotently(spark, data_dir, scratch_dir):
     layout = backfill.run_backfill(spark, source, scratch_dir + "/mart")
     counts = _rows(backfill.layer_counts(spark, layout, "2023-01-01", "2025-12-01"))
     labels = _rows(read_table(spark, layout.gold_label_store, schemas.LABEL_STORE))
-    # A second run with the same parameters skips finished steps; a forced rerun rebuilds all.
+    # Runs with the same parameters give the same mart.
     backfill.run_backfill(spark, source, scratch_dir + "/mart")
     backfill.run_backfill(spark, source, scratch_dir + "/mart", resume=False)
     assert _rows(backfill.layer_counts(spark, layout, "2023-01-01", "2025-12-01")) == counts
@@ -108,15 +109,48 @@ def test_merge_result_does_not_depend_on_batches(spark, data_dir, scratch_dir):
         if hi is not None:
             cond = cond & (F.col("extract_ts") <= F.lit(hi))
         merge.merge_ledger_batch(ledger.where(cond), path, labels_path=label_path)
-    merged = read_table(spark, path, schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS)
-    assert _rows(merged) == direct
+    assert _rows(merge.read_merged(spark, path)) == direct
     # Replaying a batch is a no-op.
     merge.merge_ledger_batch(ledger.where(F.col("extract_ts") <= F.lit(cuts[0])), path, labels_path=label_path)
-    assert _rows(read_table(spark, path, schemas.SILVER_LOAN, schemas.SILVER_LOAN_KEYED_COLUMNS)) == direct
+    assert _rows(merge.read_merged(spark, path)) == direct
     labels = read_table(spark, label_path, schemas.LABEL_STORE, schemas.LABEL_COLUMNS)
     assert _rows(labels) == _rows(loans.label_store(loans.silver_loan_daily_latest(ledger)))
 
 
+def test_merge_resumes_after_a_stop_and_keeps_files_of_earlier_batches(spark, data_dir, scratch_dir, monkeypatch):
+    ledger = _ledger(spark, data_dir)
+    cut = ledger.selectExpr("percentile_approx(extract_ts, 0.5)").first()[0]
+    path, labels = scratch_dir + "/silver", scratch_dir + "/labels"
+    merge.merge_new_extracts(ledger.where(F.col("extract_ts") <= F.lit(cut)), path, labels_path=labels)
+
+    def files():
+        return {f for _, _, names in os.walk(path + "/changes") for f in names if f.endswith(".parquet")}
+
+    before = files()
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "write_months", lambda *a, **k: 1 / 0)  # stops between the rows and their labels
+        with pytest.raises(ZeroDivisionError):
+            merge.merge_new_extracts(ledger, path, labels_path=labels)
+    monkeypatch.setattr(merge, "BATCHES_PER_VERSION", 2)
+    for _ in range(2):  # the first publishes all rows as one version, the second adds to it
+        merge.merge_new_extracts(ledger, path, labels_path=labels)
+    latest = loans.silver_loan_daily_latest(ledger)
+    assert before < files() and os.path.isdir(path + "/whole/1")
+    assert _rows(merge.read_merged(spark, path)) == _rows(latest)
+    assert _rows(read_table(spark, labels, schemas.LABEL_STORE, schemas.LABEL_COLUMNS)) == _rows(loans.label_store(latest))
+
+
+def test_two_label_definitions_live_in_one_mart(spark, data_dir, scratch_dir):
+    source, months = str(data_dir / "sf0.001"), ("2024-01-01", "2024-06-01")
+    for dpd, mob in ((30, 6), (60, 9)):
+        layout = backfill.run_backfill(spark, source, scratch_dir + "/mart", *months, dpd=dpd, mob=mob)
+    stored = read_table(spark, layout.gold_label_store, schemas.LABEL_STORE, schemas.LABEL_COLUMNS)
+    silver = loans.silver_loan_daily(_ledger(spark, data_dir), *months)
+    assert _rows(stored) == _rows(loans.label_store(silver, 30, 6).unionByName(loans.label_store(silver, 60, 9)))
+    counts = backfill.layer_counts(spark, layout, *months, dpd=60, mob=9).agg(F.sum("label_rows")).first()[0]
+    assert counts == loans.label_store(silver, 60, 9).count() > 0
+
+
 def _split_ledger(spark, ledger, folder, parts):
     """Write the ledger as ``parts`` files in extract order, one per folder listing step."""
     ordered = ledger.withColumn("_part", F.ntile(parts).over(Window.orderBy("extract_ts")))
