@@ -168,7 +168,8 @@ def ledger_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFr
     """
     path = new_run_dir(spark, "ledger_validation") + "/checked_ledger"
     validated = ledger.validate_ledger(_src(spark, source_dir).ledger())
-    write_partitioned(validated.withColumn("quarantined", F.size("reasons") > 0), path, ["quarantined"])
+    write_partitioned(validated.withColumn("quarantined", F.size("reasons") > 0), path, ["quarantined"],
+                      rebalance=False)
     checked = StructType(schemas.LEDGER.fields + [
         StructField("reasons", ArrayType(StringType())), StructField("quarantined", BooleanType())])
     return read_or_empty(spark, path, checked).where("quarantined").drop("quarantined")
