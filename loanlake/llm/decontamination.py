@@ -1,11 +1,11 @@
 """Training documents that contain passages of a benchmark, edited copies included.
 
-Every run of ``SEED`` words of a benchmark item is a possible seed.  The corpus
-says how common each is, and of every few neighbouring runs of an item the
-rarest becomes a seed: common phrases start few alignments, yet any short intact
-stretch of the item still holds a seed.  Where a document has a seed, its words
+Every run of ``SEED`` words of a benchmark item is a seed, so any copy that keeps
+``SEED`` words in a row is looked at.  Where a document has a seed, its words
 around it are aligned with the item (Smith-Waterman) and the alignment is scored
-against the item's length.  Documents are only scanned, never shuffled.
+against the item's length.  Common phrases are seeds too; places that hold too few
+of the item's words to reach the score are passed over before the alignment.
+Documents are only scanned, never shuffled.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from loanlake.llm.words import shingle_hashes, small_batches, texts_of, word_hashes
 
 SEED = 3
-# Of this many neighbouring runs, the rarest is a seed.
-NEIGHBOURS = 4
 SIMILARITY = 0.5
 # Bytes of benchmark text searched in one scan; a larger benchmark takes several.
 ITEM_BYTES = 16_000_000
@@ -70,20 +68,6 @@ def read_items(items: pa.Table) -> Items:
     return Items(ids, texts, keys[order], owner[order], place[order])
 
 
-def rare_seeds(items: Items, common: dict[int, int]) -> Items:
-    """Keep each run that is the rarest of some ``NEIGHBOURS`` in its item."""
-    count = np.array([common.get(key, 0) for key in items.keys.view(np.int64).tolist()], float)
-    keep = np.zeros(len(items.keys), bool)
-    order = np.lexsort([items.place, items.owner])
-    bounds = np.searchsorted(items.owner[order], np.arange(len(items.ids) + 1))
-    for begin, end in zip(bounds[:-1], bounds[1:]):
-        rows = order[begin:end]
-        for at in range(max(1, len(rows) - NEIGHBOURS + 1)):
-            near = rows[at:at + NEIGHBOURS]
-            keep[near[np.argmin(count[near])]] = True
-    return Items(items.ids, items.words, items.keys[keep], items.owner[keep], items.place[keep])
-
-
 def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
     """(score, end): best local alignment of ``item`` in ``words`` and where it ends.
 
@@ -121,9 +105,12 @@ def matches(items: Items, words: np.ndarray, similarity: float) -> Iterator[tupl
         found = []
         for group in groups:
             low = max(0, int(group[0]) - len(text) // 2)
-            score, end = align(text, words[low:int(group[-1]) + len(text) * 3 // 2 + 1])
-            found.append((score, low + end))
-        score, end = max(found)
+            near = words[low:int(group[-1]) + len(text) * 3 // 2 + 1]
+            # No alignment scores more than the share of the item's words that are there.
+            if np.isin(text, near).mean() >= similarity:
+                score, end = align(text, near)
+                found.append((score, low + end))
+        score, end = max(found, default=(-1.0, 0))
         if score >= similarity:
             yield items.ids[item], score, end
 
@@ -152,22 +139,11 @@ def _search(docs: DataFrame, items: Items, similarity: float, schema: str) -> Da
     spark = docs.sparkSession
     every = spark.sparkContext.broadcast(items)
 
-    def count(batches):
-        for batch in small_batches(batches, "text"):
-            words, offsets = word_hashes(batch.column("text"))
-            runs = shingle_hashes(words, SEED)
-            keys, counts = np.unique(runs[every.value.met(runs)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
-
-    # One row per run of the benchmark block at most, whatever the corpus holds.
-    common = texts_of(docs, "text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n")).toArrow()
-    seeds = spark.sparkContext.broadcast(rare_seeds(items, dict(zip(*(c.to_pylist() for c in common.columns)))))
-
     def search(batches):
         for batch in small_batches(batches, "text"):
             words, offsets = word_hashes(batch.column("text"))
             rows = [(doc, *match) for doc, begin, end in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:])
-                    for match in matches(seeds.value, words[begin:end], similarity)]
+                    for match in matches(every.value, words[begin:end], similarity)]
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*c], kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],

@@ -75,6 +75,16 @@ def test_decontamination_finds_edited_copies_only(spark):
     assert decontamination.find_contamination(table(spark, texts), benchmark.where("false")).isEmpty()
 
 
+@pytest.mark.parametrize("every", [4, 5, 6])
+def test_decontamination_finds_copies_without_long_intact_runs(spark, every):
+    items = [prose(200 + i, 16 + 4 * i) for i in range(10)]
+    # Copies with words changed on purpose; their originals are not in the corpus.
+    edited = [" ".join(w if k % every != every - 1 else "other" for k, w in enumerate(item.split())) for item in items]
+    texts = [prose(20 + i, 50) + " " + text + " " + prose(40 + i, 50) for i, text in enumerate(edited * 3)]
+    found = decontamination.find_contamination(table(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i % 10) for i in range(30)}
+
+
 def test_bpe_equals_tiktoken_and_decodes(spark):
     import tiktoken
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
