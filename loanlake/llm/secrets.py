@@ -21,7 +21,7 @@ KINDS = ("assign", "access", "hex", "bare", "endpoint")
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-BARE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,}"
+BARE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
 ENDPOINT = r"(?:https?|jdbc:[a-z]+|postgres|mysql|redis|amqp|s3)://[^\x20\x09-\x0D\"'<>]+"
 _SPAN = "array<struct<start:int,rank:int,end:int>>"
 

@@ -134,6 +134,16 @@ def test_secrets_match_patterns_and_weak_parts_need_company(spark):
     assert masked.select(secrets.redacted(F.col("t"), F.col("s"), "*")).first()[0] == "é * cd"
 
 
+def test_secret_keys_are_found_behind_long_names(spark):
+    # All credentials here are made up for the test.
+    key = "wJalrXUtnFEMIKMDENGbPxRfiCYEXAMPLEKEYab7"
+    names = ["", "aws_secret_access_key=", "the_secret_access_key_of_the_backup_account_in_the_other_region="]
+    texts = [f"AKIA{'B7' * 8} {name}{key} end" for name in names]
+    found = {r["doc_id"]: r["linked"] for r in secrets.find_secrets(table(spark, texts)).collect()}
+    for i, name in enumerate(names):
+        assert [tuple(s) for s in found[i]] == [(21, 3, 21 + len(name + key))]
+
+
 def test_quality_is_learnt_from_good_examples(spark):
     good, bad = [prose(i, 80) + "." for i in range(200)], [" ".join(w.upper() + "!!" for w in prose(i, 50).split()) for i in range(60)]
     docs = table(spark, good + bad + [None, ""])
