@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>)""", re.S)
 _RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "iframe")}
 _HIDDEN_TAGS = {"head", "script", "style", "template", "noscript", "iframe", "object", "datalist", "title", "select", "svg"}
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']*)))?""")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_TABLE_PARTS = {"table", "tr", "tbody", "thead", "tfoot"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 _PARAGRAPHS = {"article", "blockquote", "dl", "fieldset", "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6",
@@ -42,6 +44,23 @@ def _fixed(text: str) -> str:
     return text.replace("\n", _HARD_LINE).replace(" ", _HARD_SPACE)
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element: ``hidden``, or a style that says so."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in html.unescape(values.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, _, important = value.partition("!")
+        # The last declaration of a property counts, unless an earlier one is important.
+        if important or not style.get(name.strip(), (False,))[0]:
+            style[name.strip()] = bool(important), value.strip()
+    return "hidden" in values or style.get("display", ("", ""))[1] == "none" or style.get("visibility", ("", ""))[1] == "hidden"
+
+
 @dataclass
 class _Element:
     tag: str
@@ -77,7 +96,8 @@ class _Page:
         if top.tag == "head" and text.strip():
             self.close_to(len(self.stack) - 1)
             top = self.stack[-1]
-        if not top.hidden and top.tag not in ("table", "tr", "tbody", "thead", "tfoot"):
+        # Between the cells of a table only white space is dropped; other text is shown before its rows.
+        if not top.hidden and (top.tag not in _TABLE_PARTS or text.strip(" \t\n\r\f")):
             text = _CONTROL.sub("", html.unescape(text) if "&" in text else text)
             top.parts.append(_fixed(text) if top.kept else text)
 
@@ -95,7 +115,7 @@ class _Page:
             parent.parts.append(_BLANK)
         if tag in _VOID:
             return
-        hidden = parent.hidden or tag in _HIDDEN_TAGS or bool(attributes and _HIDDEN.search(attributes))
+        hidden = parent.hidden or tag in _HIDDEN_TAGS or _hides(attributes)
         own = tag in ("li", "table", "td", "th")
         if not hidden and not own:
             self.border(parent.parts, tag)

@@ -175,6 +175,22 @@ def test_visible_text():
     assert html_text.visible_text(None) == html_text.visible_text("") == ""
 
 
+def test_only_hidden_elements_are_left_out():
+    shown = ['title="the hidden cost"', 'class="menu hidden md:block"', "data-style='display:none'", 'style="display:none; display:block"',
+             "alt='a > b' title=hidden", 'style="--x-display: none"']
+    for attributes in shown:
+        assert html_text.visible_text(f"<p>a</p><div {attributes}>b</div>") == "a\n\nb"
+    for attributes in ["hidden", 'class="x"hidden', "HIDDEN=''", "hidden/", "style=display:none", "style='color: red; Visibility : HIDDEN !important'",
+                       'style="display&#58;none"', "style='display:none!important;display:block'"]:
+        assert html_text.visible_text(f"<p>a</p><div {attributes}>b</div>") == "a"
+
+
+def test_text_directly_in_a_table_comes_before_it():
+    page = "<p>a</p><table> one <tr> two<td>1</td> <td>2</td></tr> <tr>&amp; three<td>3</table>b"
+    assert html_text.visible_text(page) == "a\n\none two& three\n1  2\n3\n\nb"
+    assert html_text.visible_text("<table hidden>no<tr>no</table>b<tr>c") == "bc"
+
+
 def test_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(60, 16))
