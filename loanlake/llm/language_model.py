@@ -1,43 +1,30 @@
 """Scoring texts with a Katz backoff language model learnt from the corpus.
 
-A word is predicted in steps, each backing off to the next:
-
-1. its class given the class before it, from Good-Turing discounted pair counts;
-2. its class alone, where the pair was never seen, with weights that make the
-   probabilities after every class sum to one exactly;
-3. within the class of rarer words, the word itself by its discounted count, with
-   the discounted mass left to words never seen.
-
-The most frequent words are classes of their own, so the pair table is bounded.
-Counts of all other words grow with the corpus: they stay in partitions by word.
-Each batch of texts sends its distinct words there and gets their counts back, so
-what is moved grows with the texts and not with texts times partitions.
+A word is predicted from the word before it by the Good-Turing discounted count of
+the pair.  Where the pair was never seen, the mass that the discounts free is
+shared out by the words' own probabilities, so that the probabilities after every
+word sum to one; there the mass freed by words seen rarely is that of a word never
+seen.  A text starts and ends with the same mark.
+
+Counts of words and pairs are tables in partitions, whatever the corpus holds.  A
+step's score is a part for each of its two words, plus a correction if the pair was
+seen; so texts are joined with the words once and with the pairs once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.words import mix, small_batches, texts_of, word_hashes
+from loanlake.llm.words import small_batches, texts_of, word_hashes
 from loanlake.session import cut_lineage
 
-#: Words that are classes of their own, at most; the pair table has this squared.
-CLASSES = 500
 #: Counts up to this one are discounted; higher ones are taken as reliable.
 RELIABLE = 4
-_PARTIAL = ["tokens", "known", "base", *(f"seen_{r}" for r in range(RELIABLE + 1)), "high", "high_log"]
-
-
-def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values in order, and how often each occurs."""
-    ordered = np.sort(values)
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
-    return ordered[first], np.diff(np.append(first, len(ordered)))
+#: Stands before the first word of a text and after its last.
+MARK = np.uint64(0)
 
 
 def discounts(of_counts: np.ndarray) -> np.ndarray:
@@ -59,185 +46,60 @@ def discounts(of_counts: np.ndarray) -> np.ndarray:
     return factor
 
 
-@dataclass
-class ClassModel:
-    """``words``: sorted hashes of the frequent words; ``log_next[a, b]``: log10 P(b | a)."""
-
-    words: np.ndarray
-    log_next: np.ndarray
-
-    def classes(self, hashes: np.ndarray) -> np.ndarray:
-        """Class of each word: its place among the frequent ones, else their number."""
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, len(self.words))
-
-
-def katz(counts: np.ndarray) -> np.ndarray:
-    """log10 P(next | before) from pair counts; each row's probabilities sum to one."""
-    alone = counts.sum(axis=0) + 0.5
-    alone = alone / alone.sum()
-    factor = discounts(np.bincount(np.minimum(counts[counts > 0], RELIABLE + 2).astype(int), minlength=RELIABLE + 3))
-    kept = counts * factor[np.where(counts <= RELIABLE, counts, 0).astype(int)]
-    seen, total = counts > 0, counts.sum(axis=1, keepdims=True)
-    kept = np.divide(kept, total, out=np.zeros_like(kept), where=total > 0)
-    # Where no low count frees any mass, half a count is set aside for unseen pairs.
-    left = np.maximum(1 - kept.sum(axis=1, keepdims=True), 0.5 / (total + 0.5))
-    kept *= np.divide(1 - left, kept.sum(axis=1, keepdims=True), out=np.zeros_like(left), where=total > 0)
-    unseen = np.where(seen, 0, alone).sum(axis=1, keepdims=True)
-    full = np.where(seen, kept, left * alone / np.maximum(unseen, 1e-300))
-    return np.log10(full / full.sum(axis=1, keepdims=True))
-
-
-def _class_steps(model: ClassModel, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(before, next, first) classes of every step, the end included; ``first`` starts each text."""
-    border = len(model.words) + 1
-    stops = np.insert(model.classes(hashes), offsets[1:], border)
-    first = offsets[:-1] + np.arange(len(offsets) - 1)
-    before = np.concatenate([[border], stops[:-1]])
-    return before, stops, first
-
-
-def frequent_words(docs: DataFrame, classes: int = CLASSES) -> np.ndarray:
-    """Hashes of the most frequent words, from the words that are frequent in some batch."""
-    def run(batches):
-        for batch in small_batches(batches, "text"):
-            words, count = counted(word_hashes(batch.column("text"))[0])
-            often = count * 4 * classes >= count.sum()
-            yield pa.RecordBatch.from_arrays([pa.array(words[often].view(np.int64)), pa.array(count[often])], ["word", "n"])
-
-    top = (texts_of(docs, "text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(classes).select("word").toArrow())
-    return np.sort(top.column("word").to_numpy().astype(np.int64).view(np.uint64))
-
-
-def fit_classes(docs: DataFrame, classes: int = CLASSES) -> ClassModel:
-    """The class model of the training texts ``docs``."""
-    words = frequent_words(docs, classes)
-    model, size = ClassModel(words, np.zeros(0)), len(words) + 2
-
-    def run(batches):
-        for batch in small_batches(batches, "text"):
-            before, after, _ = _class_steps(model, *word_hashes(batch.column("text")))
-            count = np.bincount(before * size + after, minlength=size * size)
-            pair = np.flatnonzero(count)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count[pair])], ["pair", "n"])
-
-    pairs = texts_of(docs, "text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size * size)
-    counts[pairs.column("pair").to_numpy()] = pairs.column("n").to_numpy()
-    return ClassModel(words, katz(counts.reshape(size, size)))
-
-
-def _send(slices: int):
-    """Cut the words of each batch into slices by hash: distinct words, and the texts they occur in."""
+def steps(rows: DataFrame) -> DataFrame:
+    """(key, before, word): every word of each text and its end, with what stands before it."""
     def run(batches):
         for batch in small_batches(batches, "text"):
             hashes, offsets = word_hashes(batch.column("text"))
-            text = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(offsets))
-            order = np.argsort(hashes, kind="stable")
-            hashes, text = hashes[order], text[order]
-            first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)])
-            words, count = hashes[first], np.diff(np.append(first, len(hashes)))
-            # A word's slice follows from its highest bits, so slices are runs of the order.
-            cuts = np.searchsorted(words, np.array([(s << 64) // slices for s in range(1, slices)], np.uint64))
-            bounds = [0, *cuts.tolist(), len(words)]
-            starts = np.append(first, len(hashes))
-            keys = batch.column("key").to_numpy()
-            train = batch.column("train").to_numpy(zero_copy_only=False).astype(bool)
-            small = _place_type(batch.num_rows)
-            # The texts' keys travel once, with the first slice.
-            own = int(mix(keys.view(np.uint64)).sum().view(np.int64))
-            rows = [(s, own, len(keys), keys.tobytes() if a == 0 else None, np.packbits(train).tobytes(), words[a:b].tobytes(),
-                     count[a:b].astype(np.int32).tobytes(), text[starts[a]:starts[b]].astype(small).tobytes())
-                    for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
-            columns = [*zip(*rows)] if rows else [[]] * 8
-            kinds = [pa.int32(), pa.int64(), pa.int32()] + [pa.binary()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
-                                             ["slice", "batch", "rows", "keys", "train", "words", "count", "text"])
+            words = np.insert(hashes, offsets[1:], MARK).view(np.int64)
+            before = np.concatenate([[MARK.view(np.int64)], words[:-1]])
+            keys = np.repeat(batch.column("key").to_numpy(), np.diff(offsets) + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(before), pa.array(words)], ["key", "before", "word"])
 
-    return run
+    return texts_of(rows, "key", "text").mapInArrow(run, "key long, before long, word long")
 
 
-_COUNTED = "batch long, rows int, keys binary, count binary, text binary, total binary"
+def _discounted(counts: DataFrame) -> tuple[Column, float]:
+    """Discounted count of each row's ``n``, and what all discounts free."""
+    found = dict(counts.groupBy(F.least("n", F.lit(RELIABLE + 2)).alias("r")).count().collect())
+    of_counts = np.array([found.get(r, 0) for r in range(RELIABLE + 3)])
+    factor = discounts(of_counts)
+    freed = sum(r * (1 - factor[r]) * of_counts[r] for r in range(1, RELIABLE + 1))
+    kept = F.col("n").cast("double")
+    for r in range(1, RELIABLE + 1):
+        kept = F.when(F.col("n") == r, float(r * factor[r])).otherwise(kept)
+    return kept, float(freed)
 
 
-def _count(model_words: np.ndarray):
-    """Training count of each word of a partition, sent back to the batches that hold the word.
+def fit(rows: DataFrame) -> tuple[DataFrame, DataFrame, int, float]:
+    """The model of the training texts: (words, pairs, tokens, new).
 
-    The count of a word that is a class of its own is negative.
+    ``words``: word, n, alone (log10 probability), backoff (log10 weight of words never
+    seen after it).  ``pairs``: before, word, more (log10 of what a seen pair has over
+    backing off).  ``new`` is the log10 probability of a word never seen.
     """
-    classes = ClassModel(model_words, np.zeros(0))
-    names = ["batch", "rows", "keys", "count", "text", "total"]
-
-    def run(batches):
-        parts = []
-        for batch in batches:
-            for own, rows, keys, train, words, count, text in zip(*(column.to_pylist() for column in batch.columns[1:])):
-                learn = np.unpackbits(np.frombuffer(train, np.uint8), count=rows).astype(bool)[np.frombuffer(text, _place_type(rows))]
-                ends = np.cumsum(np.frombuffer(count, np.int32))
-                learnt = np.concatenate([[0], np.cumsum(learn)])
-                parts.append(((own, rows, keys), np.frombuffer(words, np.uint64), count, text, np.diff(learnt[np.concatenate([[0], ends])])))
-        if not parts:
-            return
-        words = np.concatenate([p[1] for p in parts])
-        order = np.argsort(words, kind="stable")
-        new = np.concatenate([[True], words[order][1:] != words[order][:-1]])
-        place = np.empty(len(words), np.int64)
-        place[order] = np.cumsum(new) - 1
-        total = np.bincount(place, np.concatenate([p[4] for p in parts])).astype(np.int64)
-        rare = classes.classes(words[order][new]) == len(model_words)
-        signed, at = np.where(rare, total, -total), 0
-        for (own, rows, keys), distinct, count, text, _ in parts:
-            back = signed[place[at:at + len(distinct)]].tobytes()
-            at += len(distinct)
-            yield pa.RecordBatch.from_arrays([pa.array([own]), pa.array([rows], pa.int32()),
-                                              *(pa.array([x], pa.binary()) for x in (keys, count, text, back))], names)
-        # Without texts: training tokens, distinct words, tokens of rare words, and rare words by count.
-        by_count = np.bincount(np.minimum(total[rare], RELIABLE + 2), minlength=RELIABLE + 3)
-        totals = np.array([total.sum(), (total > 0).sum(), total[rare].sum(), *by_count[1:RELIABLE + 2]], float)
-        yield pa.RecordBatch.from_arrays([pa.array([int(words[0] >> np.uint64(1))]), pa.array([0], pa.int32()),
-                                          *[pa.nulls(1, pa.binary())] * 3, pa.array([totals.tobytes()], pa.binary())], names)
-
-    return run
-
-
-def _place_type(rows: int) -> type:
-    return np.int16 if rows < 2**15 else np.int32
-
-
-def _add_up(batches):
-    """What the words of each batch mean for its texts, over all slices that reach this task."""
-    sums: dict[int, np.ndarray] = {}
-    texts: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for own, rows, keys, count, text, total in zip(*(column.to_pylist() for column in batch.columns)):
-            if not rows:
-                totals = np.frombuffer(total)
-                yield _partials(None, [np.array([v]) for v in (*totals, *[0.0] * (len(_PARTIAL) - len(totals)))])
-                continue
-            if keys:
-                texts[own] = np.frombuffer(keys, np.int64)
-            c = np.repeat(np.frombuffer(total, np.int64), np.frombuffer(count, np.int32))
-            # A word of its own class with count 0 cannot be: it was frequent in training texts.
-            rare, c, text = c >= 0, np.abs(c), np.frombuffer(text, _place_type(rows))
-            kind = np.where(rare, np.minimum(c, RELIABLE + 1), RELIABLE + 2)
-            by_kind = np.bincount(text * np.int64(RELIABLE + 3) + kind, minlength=rows * (RELIABLE + 3)).reshape(rows, -1)
-            high = kind == RELIABLE + 1
-            found = np.array([by_kind.sum(axis=1), np.bincount(text, c > 0, rows), np.bincount(text, np.log10(c + 0.5), rows),
-                              *by_kind.T[:RELIABLE + 2], np.bincount(text[high], np.log10(c[high]), rows)])
-            sums[own] = sums[own] + found if own in sums else found
-    for own, found in sums.items():
-        yield _partials(texts[own], found)
-
-
-def _partials(keys, sums) -> pa.RecordBatch:
-    keys = pa.nulls(1, pa.int64()) if keys is None else pa.array(keys)
-    return pa.RecordBatch.from_arrays([keys, *(pa.array(s, pa.float64()) for s in sums)], ["key", *_PARTIAL])
-
-
-def score(docs: DataFrame, train: Column, classes: int = CLASSES) -> DataFrame:
+    pairs = cut_lineage(steps(rows).groupBy("before", "word").agg(F.count(F.lit(1)).alias("n")))
+    words = cut_lineage(pairs.groupBy("word").agg(F.sum("n").alias("n")))
+    tokens = words.agg(F.sum("n")).first()[0] or 0
+    kept, freed = _discounted(words)
+    new = max(freed, 0.5)
+    total = tokens - freed + new
+    words = words.select("word", "n", (kept / total).alias("share"))
+    kept, _ = _discounted(pairs)
+    pairs = pairs.select("before", "word", kept.alias("kept")).join(words.select("word", "share"), "word")
+    # Where no low count frees any mass, half a count is set aside for unseen pairs.
+    after = pairs.groupBy("before").agg(F.sum("kept").alias("all_kept"), F.sum("share").alias("seen"))
+    left = F.greatest(1 - F.col("all_kept") / F.col("n"), 0.5 / (F.col("n") + 0.5))
+    words = cut_lineage(words.join(after.withColumnRenamed("before", "word"), "word").select(
+        "word", "n", F.log10("share").alias("alone"), ((1 - left) / F.col("all_kept")).alias("scale"),
+        F.log10(left / F.greatest(1 - F.col("seen"), F.lit(new / total))).alias("backoff")))
+    contexts = words.select(F.col("word").alias("before"), "scale", "backoff")
+    pairs = pairs.join(contexts, "before").select(
+        "before", "word", (F.log10(F.col("kept") * F.col("scale")) - F.col("backoff") - F.log10("share")).alias("more"))
+    return words.drop("scale"), pairs, int(tokens), float(np.log10(new / total))
+
+
+def score(docs: DataFrame, train: Column) -> DataFrame:
     """Score every text by a model of the rows for which ``train`` holds.
 
     Returns per row ``doc_id``, ``train``, ``n_tokens`` (words and one end),
@@ -246,46 +108,20 @@ def score(docs: DataFrame, train: Column, classes: int = CLASSES) -> DataFrame:
     (under the backoff model).  A null text counts as empty: its only token is the
     end.  Repeated rows count as often as they occur and score alike.
     """
-    spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"), F.xxhash64("doc_id", "text").alias("key"))
-    model = fit_classes(rows.where("train"), classes)
-    shared = spark.sparkContext.broadcast(model)
-
-    def class_scores(batches):
-        for batch in small_batches(batches, "text"):
-            hashes, offsets = word_hashes(batch.column("text"))
-            before, after, first = _class_steps(shared.value, hashes, offsets)
-            total = np.add.reduceat(shared.value.log_next[before, after], first)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "train", "key")), pa.array(np.diff(offsets)), pa.array(total)],
-                ["doc_id", "train", "key", "words", "class_score"])
-
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partial = (rows.select("text", "train", "key").mapInArrow(
-        _send(slices), "slice int, batch long, rows int, keys binary, train binary, words binary, count binary, text binary")
-        .repartition(slices, "slice").mapInArrow(_count(model.words), _COUNTED)
-        .repartition(slices, "batch").mapInArrow(_add_up, "key long, " + ", ".join(f"{name} double" for name in _PARTIAL)))
-    sums = cut_lineage(partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in _PARTIAL)))
-    texts = cut_lineage(rows.mapInArrow(class_scores, "doc_id long, train boolean, key long, words long, class_score double"))
-    ends = texts.where("train").count()
-    totals = [*(sums.where("key is null").first() or [None] + [0.0] * len(_PARTIAL))][1:]
-    tokens, distinct, rare_tokens, by_count = totals[0] + ends, totals[1] + (ends > 0), totals[2], np.array([0, *totals[3:4 + RELIABLE]])
-    factor = discounts(by_count)
-    seen = np.arange(RELIABLE + 1) * factor
-    # What the discounts free is the probability of a word never seen.
-    freed = sum(r * (1 - factor[r]) * by_count[r] for r in range(1, RELIABLE + 1))
-    seen[0] = max(freed, 0.5)
-    rare_total = rare_tokens - freed + seen[0]
-    known = {name: F.coalesce(name, F.lit(0.0)) for name in _PARTIAL}
-    word_score = known["high_log"] - known["high"] * float(np.log10(rare_total))
-    for r in range(RELIABLE + 1):
-        word_score = word_score + known[f"seen_{r}"] * float(np.log10(seen[r] / rare_total))
+    words, pairs, tokens, new = fit(rows.where("train"))
+    count = F.coalesce("n", F.lit(0))
+    base = F.log10(count + 0.5) - float(np.log10(tokens + 0.5 * (words.count() + 1)))
+    every = steps(rows)
+    by_word = every.join(words, "word", "left").select(
+        "key", F.lit(1).alias("tokens"), (count > 0).cast("int").alias("known"), base.alias("base"),
+        (F.coalesce("alone", F.lit(new)) + F.coalesce("backoff", F.lit(0.0))).alias("score"))
+    by_pair = every.join(pairs, ["before", "word"]).select(
+        "key", F.lit(0).alias("tokens"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("more").alias("score"))
+    sums = by_word.unionByName(by_pair).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")))
     # Equal rows share a key, so their sums hold each of them once.
-    copies = F.greatest(known["tokens"] / F.greatest("words", F.lit(1)), F.lit(1.0))
-    n_tokens = F.col("words") + 1
-    return texts.join(sums.where("key is not null"), "key", "left").select(
-        "doc_id", "train", n_tokens.alias("n_tokens"),
-        (F.round(known["known"] / copies) + int(ends > 0)).cast("long").alias("n_known"),
-        F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        (known["base"] / copies + float(np.log10(ends + 0.5)) - n_tokens * float(np.log10(tokens + 0.5 * (distinct + 1)))).alias("base_score"),
-        (F.col("class_score") + word_score / copies).alias("score"))
+    copies = rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
+    share = lambda name: F.col(name) / F.col("copies")
+    return rows.select("doc_id", "train", "key").join(sums.join(copies, "key"), "key").select(
+        "doc_id", "train", share("tokens").cast("long").alias("n_tokens"), share("known").cast("long").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), share("base").alias("base_score"), share("score").alias("score"))

@@ -108,14 +108,42 @@ def test_language_model_counts_and_normalisation(spark):
     train = F.coalesce(F.col("doc_id") % 5 != 1, F.lit(True)) & F.coalesce(F.col("doc_id") < 62, F.lit(True))
     counts = Counter(w for i, t in [*enumerate(texts), (0, "without id")] if i % 5 != 1 and i < 62 for w in [*split(t), "<end>"])
     total = sum(counts.values())
-    for row in language_model.score(docs, train, classes=20).where("doc_id is not null").collect():
+    pairs = Counter(p for i, t in [*enumerate(texts), (0, "without id")] if i % 5 != 1 and i < 62
+                    for own in [["<end>", *split(t), "<end>"]] for p in zip(own, own[1:]))
+    alone, after = plain_katz(counts, pairs)
+    for row in language_model.score(docs, train).where("doc_id is not null").collect():
         own = [*split(texts[row["doc_id"]]), "<end>"]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(counts[w] > 0 for w in own), total)
-        assert row["base_score"] == pytest.approx(base) and row["score"] < 0
-    pairs = np.random.default_rng(1).poisson(0.7, (30, 30)).astype(float)
-    pairs[3] = 0
-    assert np.allclose((10 ** language_model.katz(pairs)).sum(axis=1), 1)
+        assert row["base_score"] == pytest.approx(base)
+        assert row["score"] == pytest.approx(sum(math.log10(after(v, w)) for v, w in zip(["<end>", *own], own)))
+    for before in [*list(counts)[:50], "<end>", "never"]:
+        assert sum(after(before, w) for w in alone) == pytest.approx(1)
+
+
+def plain_katz(counts, pairs):
+    """Probability of each word, None being a word never seen, and of a word after another."""
+    def discounted(table):
+        factor = language_model.discounts(np.bincount([min(n, 6) for n in table.values()], minlength=7))
+        return {k: n * factor[n] if n <= 4 else n for k, n in table.items()}
+
+    kept = discounted(counts)
+    kept[None] = max(sum(counts.values()) - sum(kept.values()), 0.5)
+    alone = {w: n / sum(kept.values()) for w, n in kept.items()}
+    follow = {}
+    for (before, word), n in discounted(pairs).items():
+        follow.setdefault(before, {})[word] = n / counts[before]
+
+    def after(before, word):
+        word, seen = word if word in alone else None, follow.get(before)
+        if not seen:
+            return alone[word]
+        left = max(1 - sum(seen.values()), 0.5 / (counts[before] + 0.5))
+        if word in seen:
+            return seen[word] / sum(seen.values()) * (1 - left)
+        return left * alone[word] / sum(p for w, p in alone.items() if w not in seen)
+
+    return alone, after
 
 
 def test_secrets_match_patterns_and_weak_parts_need_company(spark):
