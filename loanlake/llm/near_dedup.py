@@ -7,7 +7,8 @@ texts keep unbiased signatures.  Bands of bins are bucket keys.  A bucket does
 not give all its pairs: its members are linked to a few centres (a star), so the
 number of candidates grows with the members, not with their square.
 Candidates are confirmed on the whole shingle sets, and confirmed links are
-followed to classes.
+followed to classes.  Where a bucket then still holds several classes, its members
+are compared with all those of other classes, in blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.llm.vector_dedup import lowest_linked
 from loanlake.llm.words import mix, shingle_hashes, small_batches, texts_of, word_hashes
 from loanlake.operators.graph import connected_components
 from loanlake.operators.joins import join_small
@@ -27,6 +29,8 @@ from loanlake.session import cut_lineage
 BANDS, ROWS = 32, 5
 # Buckets are keyed by one band, and again by up to this many neighbouring ones.
 LEVELS = 4
+# Shingles in a block of documents that are compared with one another, about.
+BLOCK = 200_000
 _BINS = BANDS * ROWS
 _EDGES = np.array([(i << 64) // _BINS for i in range(_BINS)], np.uint64)
 # For each bin, the order in which it looks at the others when it is empty.
@@ -141,6 +145,78 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
             .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b"))
 
 
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each of ``right``."""
+    sets = [*left, *right]
+    values, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    # A shingle of one set only is shared with none, unless that set is on both sides.
+    often = count > 1
+    number = np.cumsum(often) - 1
+    keep = often[place]
+    place, owner = number[place[keep]], owner[keep]
+    order = np.argsort(place, kind="stable")
+    place, owner = place[order], owner[order]
+    shared, width = np.zeros((len(left), len(right)), np.float32), 4096
+    for begin in range(0, int(often.sum()), width):
+        a, b = np.searchsorted(place, [begin, begin + width])
+        held = np.zeros((len(sets), min(width, int(often.sum()) - begin)), np.float32)
+        held[owner[a:b], place[a:b] - begin] = 1
+        shared += held[:len(left)] @ held[len(left):].T
+    return shared
+
+
+def _compare(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        ids, group = table.column("doc_id").to_numpy(), table.column("class").to_numpy()
+        sets = [np.asarray(s, np.int64) for s in table.column("shingles").to_pylist()]
+        bands, size = np.array(table.column("bands").to_pylist()), np.array([len(s) for s in sets])
+        block = table.column("block").to_numpy()
+        a, b = (np.flatnonzero(block == table.column(side)[0].as_py()) for side in ("first", "second"))
+        met = np.zeros((len(a), len(b)), bool)
+        for band in range(bands.shape[1]):
+            met |= bands[a, band][:, None] == bands[b, band]
+        met &= group[a][:, None] != group[b]
+        shared = shared_shingles([sets[i] for i in a], [sets[i] for i in b])
+        links = met & (100 * shared >= percent * (size[a][:, None] + size[b] - shared))
+        low = np.concatenate(lowest_linked(links, ids[a], ids[b]))
+        nodes = np.concatenate([ids[a], ids[b]])
+        return pa.table({"a": nodes[nodes != low], "b": low[nodes != low]})
+
+    return run
+
+
+def remaining_links(heads: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between members of a bucket that are in different ``classes`` (node, component).
+
+    Documents that such buckets connect are dealt into as few blocks as hold them.  Two
+    blocks are compared once if they meet in a bucket, however many buckets they share.
+    """
+    members = (heads.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("class"), F.posexplode("bands").alias("band", "key")))
+    # Two members alone have been compared already.
+    mixed = cut_lineage(members.groupBy("band", "key").agg(
+        F.count(F.lit(1)).alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where("members > 2 and low < high").select("band", "key"))
+    members = cut_lineage(join_small(members, mixed, ["band", "key"]))
+    first = members.groupBy("band", "key").agg(F.min("doc_id").alias("b"))
+    near = connected_components(members.join(first, ["band", "key"]).select(F.col("doc_id").alias("a"), "b"))
+    near = cut_lineage(members.select("doc_id", "class", "n_shingles").distinct().join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                       .withColumn("group", F.coalesce("component", "doc_id")))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("weight") / BLOCK))
+    blocks = cut_lineage(near.join(near.groupBy("group").agg(F.sum("n_shingles").alias("weight")), "group")
+                         .select("doc_id", "class", F.xxhash64("group", part).alias("block")))
+    places = members.join(blocks.select("doc_id", "block"), "doc_id").groupBy("band", "key", "block").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"))
+    others = places.select("band", "key", F.col("block").alias("second"), F.col("low").alias("low_2"), F.col("high").alias("high_2"))
+    meetings = (places.withColumnRenamed("block", "first").join(others, ["band", "key"])
+                .where("first <= second and least(low, low_2) < greatest(high, high_2)").select("first", "second").distinct())
+    sets = shingle_sets(join_small(docs.select("doc_id", "text"), blocks.select("doc_id"), "doc_id"), width).dropDuplicates(["doc_id"])
+    held = sets.join(blocks, "doc_id").join(heads.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id")
+    sides = meetings.select("first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
+    return held.join(sides, "block").groupBy("first", "second").applyInArrow(_compare(percent), "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Classes of documents linked by a similarity of ``percent`` or more.
 
@@ -156,7 +232,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -
     first = (signed.where("same is not null and doc_id is not null").groupBy("same")
              .agg(F.min("doc_id").alias("first_id")))
     heads = signed.join(first, (signed["doc_id"] == first["first_id"]) & (signed["same"] == first["same"]), "left_semi")
-    links = confirmed(star_candidates(heads), docs, width, percent)
+    found = connected_components(confirmed(star_candidates(heads), docs, width, percent))
+    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
+        remaining_links(heads, found, docs, width, percent))
     copies = (signed.where("same is not null").join(first, "same")
               .where(F.col("doc_id") != F.col("first_id")).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     classes = connected_components(links.unionByName(copies)).withColumnRenamed("node", "doc_id")

@@ -65,6 +65,25 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_dedup.near_duplicate_classes(table(spark, []).where("false")).isEmpty()
 
 
+def test_near_duplicates_in_a_large_loose_group(spark, monkeypatch):
+    # Made-up variants of one text: most are too different to be linked, but every fifth has a close copy.
+    monkeypatch.setattr(near_dedup, "BLOCK", 20_000)
+    draw, base, texts = random.Random(9), prose(900, 200).split(), []
+    for i in range(500):
+        own = [w if draw.random() > 0.035 else f"own{i}x{k}" for k, w in enumerate(base)]
+        texts.append(" ".join(own))
+        if i % 5 == 0:
+            texts.append(" ".join(w if k not in (40, 90, 140) else f"copy{i}" for k, w in enumerate(own)))
+    sets = [{tuple(own[i:i + 4]) for i in range(len(own) - 3)} for own in map(str.split, texts)]
+    low = list(range(len(texts)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    for _ in range(20):
+        for i, j in links:
+            low[i] = low[j] = min(low[i], low[j])
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicate_classes(table(spark, texts), width=4).collect()}
+    assert len(set(low)) > 100 and [got[i] for i in range(len(texts))] == low
+
+
 def test_decontamination_finds_edited_copies_only(spark):
     items = [prose(100 + i, 40) for i in range(5)]
     edited = " ".join(w if k % 7 else "other" for k, w in enumerate(items[1].split()))
