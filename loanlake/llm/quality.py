@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.words import small_batches, text_buffer, texts_of, word_hashes
+from loanlake.operators.joins import join_small
 
-#: Rows whose text is read to fit the model, at most (expected number).
+#: Good examples, and texts of the whole corpus, that the model is fitted on: at most so many of each (expected number).
 FIT_ROWS = 40_000
 THRESHOLD = 0.3
 
@@ -110,26 +111,33 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
 
 
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on a sample of about ``fit_rows`` documents, chosen by a hash of the id.
+    """Fit on about ``fit_rows`` good examples and as many documents of all kinds, chosen by a hash of the id.
 
+    The two are sampled apart, so a few labels in a large corpus all serve.
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); only the good ones
     serve as examples, and all of them estimate the prior.  Without any good
     example every text gets a score of one half or more.
     """
     prior, = labels.agg(F.avg("quality")).first()
-    share = min(1.0, fit_rows / max(docs.count(), 1))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000)
-    good = labels.where(chosen & (F.col("quality") == 1)).select("doc_id").distinct().withColumn("good", F.lit(True))
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    good = good.where(_chosen(fit_rows, docs.select("doc_id").join(good, "doc_id", "left_semi").count())).withColumn("good", F.lit(True))
     count = _feature_count()
-    sample = (texts_of(docs, "doc_id", "text").where(chosen).select("doc_id", F.arrow_udf(_feature_lists, "array<double>")("text").alias("row"))
-              .join(good, "doc_id", "left").select("row", F.coalesce("good", F.lit(False)).alias("good")).toPandas())
+    sample = (join_small(texts_of(docs, "doc_id", "text").withColumn("mixed", _chosen(fit_rows, docs.count())), good, "doc_id", "left")
+              .where("mixed or good").select(F.arrow_udf(_feature_lists, "array<double>")("text").alias("row"), "mixed",
+                                             F.coalesce("good", F.lit(False)).alias("good")).toPandas())
     rows = np.array(sample["row"].tolist(), float).reshape(-1, count)
-    good_rows = rows[sample["good"].to_numpy(bool)]
-    if not len(good_rows):
+    good_rows, rows = rows[sample["good"].to_numpy(bool)], rows[sample["mixed"].to_numpy(bool)]
+    if not len(good_rows) or not len(rows):
         return QualityModel(np.zeros(count), np.ones(count), np.zeros((count + 1, 1)), np.zeros(2))
     return fit_positive_unlabelled(good_rows, rows, min(max(float(prior), 0.01), 0.99))
 
 
+def _chosen(wanted: int, available: int) -> Column:
+    """Whether a document is among about ``wanted`` of those ``available``."""
+    share = min(1.0, wanted / max(available, 1))
+    return F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000_000)) < int(share * 1_000_000_000)
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.array([row for part in small_batches([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
                      for row in features(part.column(0)).tolist()], pa.list_(pa.float64()))

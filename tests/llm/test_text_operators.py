@@ -202,6 +202,14 @@ def test_quality_is_learnt_from_good_examples(spark):
     assert all(0 <= s <= 1 for s in score.values())
 
 
+def test_few_labels_all_serve_in_a_large_corpus(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality, "fit_positive_unlabelled", lambda positive, unlabelled, prior: sizes.append((len(positive), len(unlabelled))))
+    labels = spark.createDataFrame([(i * 100, int(i < 20)) for i in range(30)], "doc_id long, quality int")
+    quality.fit(table(spark, [prose(i, 5) for i in range(3000)]), labels, fit_rows=100)
+    assert sizes[0][0] == 20 and 50 < sizes[0][1] < 150
+
+
 def test_shards_are_balanced_and_keep_groups(spark):
     texts = [prose(i // 3, 20 + i % 3 * 0) for i in range(3000)] + [None, ""] + ["hot text"] * 1500
     rows = packing.pack(table(spark, texts), 4).toPandas()
