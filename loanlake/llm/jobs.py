@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm import (
-    bpe, decontamination, html_text, language_model, near_dedup, packing, quality, secrets, vector_dedup)
+    bpe, decontamination, html_text, language_model, near_dedup, packing, passages, quality, secrets, token_alignment, vector_dedup)
 from loanlake.llm.words import texts_of
 
-RANKS = "byte_bpe_50k.tiktoken"
+RANKS, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,19 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and class of every embedding at a cosine of 0.9 or more."""
     return vector_dedup.near_duplicate_vectors(_table(spark, source_dir, "embeddings"), 0.9)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every document loses of passages that the corpus repeats, and a digest of the rest."""
+    found = passages.remove_repeats(_table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two public tokenizers cut every document, and which of their tokens correspond."""
+    ranks, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (RANKS, PIECES))
+    found = token_alignment.linked_tokens(_table(spark, source_dir, "documents"), ranks, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

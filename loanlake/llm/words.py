@@ -32,13 +32,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
-    values[65:91] = values[97:123]
-    return values
-
-
-_BYTE = _byte_values()
+_ANY_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
+# Words ignore the case of A-Z.
+_BYTE = _ANY_BYTE.copy()
+_BYTE[65:91] = _BYTE[97:123]
 
 
 def _powers(step: int, size: int) -> np.ndarray:
@@ -50,6 +47,22 @@ def _powers(step: int, size: int) -> np.ndarray:
 _UP, _DOWN = _powers(_STEP, _BLOCK + 1), _powers(_STEP_INVERSE, _BLOCK + 1)
 
 
+class RunHashes:
+    """Hashes of runs of bytes anywhere in ``data`` (at most 500,000 bytes); equal runs have equal hashes."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_ANY_BYTE[data] * _UP[:len(data)], out=self.sums[1:])
+
+    def runs(self, size: int) -> np.ndarray:
+        """Hash of every run of ``size`` bytes, by its start."""
+        return (self.sums[size:] - self.sums[:-size]) * _DOWN[:len(self.sums) - size]
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of each run from ``start`` up to ``end``."""
+        return mix((self.sums[end] - self.sums[start]) * _DOWN[start])
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a text column; a null counts as an empty text."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
