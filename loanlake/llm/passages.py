@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.suffixes import common_prefixes, suffix_array
 from loanlake.llm.words import RunHashes, small_batches, text_buffer, texts_of
-from loanlake.operators.joins import join_small
 from loanlake.session import cut_lineage
 
 WINDOW = 200
@@ -145,7 +144,7 @@ def _content(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     parts = F.transform("wanted", lambda p: F.struct(
         p["key"].alias("key"), p["piece"].alias("piece"), p["bytes"].alias("bytes"), F.substring(text, p["start"] + 1, p["size"]).alias("text")))
     named = wanted.select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "wanted")
-    held = join_small(texts.select("id", "mark", "text"), named, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")))
+    held = texts.select("id", "mark", "text").join(named, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")))
     return held.select(F.explode(parts).alias("part")).select("part.*").dropDuplicates(["key", "piece"])
 
 
@@ -180,7 +179,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
     spans = cut_lineage(repeated_spans(texts).groupBy("id", "mark").agg(
         F.collect_set(F.struct("begin", "end")).alias("spans")).select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "spans"))
-    marked = join_small(texts, spans, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left")
+    marked = texts.join(spans, F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left")
     data: Column = F.col("text").cast("binary")
     untouched = F.struct(data.alias("kept"), F.array().cast("array<struct<begin:int,end:int>>").alias("removed"))
     result = F.when(F.col("spans").isNull(), untouched).otherwise(

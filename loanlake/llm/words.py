@@ -64,8 +64,9 @@ class RunHashes:
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes, offsets) of a text column; a null counts as an empty text."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    """(bytes, offsets) of a column of text or bytes; a null counts as empty."""
+    binary = pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type)
+    texts = pc.fill_null(texts, b"" if binary else "").cast(pa.large_binary() if binary else pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets

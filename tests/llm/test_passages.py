@@ -50,7 +50,7 @@ def odd_texts() -> list[str | None]:
     texts = [f"{prose(10 + i, 30)} {shared[i:]} {prose(40 + i, 25)}" for i in range(12)]
     texts += [shared, shared, shared[:200], shared[:199], "", None, "é" * 150, "a" * 201, "ab" * 400, "one line\n" * 60, "b" * 200]
     texts += [f"{prose(80, 50)} {prose(81, 5)} {prose(80, 50)}"]
-    long = prose(90, 120)
+    long = "é" + "é ü".join(prose(90, 120).split(" "))
     for _ in range(20):
         at = chosen.randrange(len(long))
         texts.append(long[:at] + "#" + long[at + 1:])
