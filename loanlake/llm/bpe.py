@@ -115,18 +115,23 @@ def token_starts(text: str, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return character[begins].astype(np.int32)
 
 
-def encode(docs: DataFrame, ranks_path: str, offsets: bool = True, pattern: str = GPT2_PATTERN) -> DataFrame:
-    """(doc_id, ids, starts): token ids of every whole text, without special tokens.
+def encode(docs: DataFrame, ranks_path: str, offsets: bool = True, pattern: str = GPT2_PATTERN, decoded: bool = False) -> DataFrame:
+    """(doc_id, ids, starts, decoded): token ids of every whole text, without special tokens.
 
     ``starts`` has the character at which each token begins; tokens that split a
-    character share it.  It is left out when ``offsets`` is false.  A null or
-    empty text has no tokens.  Row by row: repeated rows and null ids pass through.
+    character share it.  It is left out when ``offsets`` is false.  ``decoded`` has the
+    bytes behind the ids, if asked for: a check of the round trip in the same Python
+    step.  A null or empty text has no tokens.  Row by row: repeated rows and null ids
+    pass through.
     """
     spark = docs.sparkSession
+    schema = {"doc_id": "long", "ids": "array<int>"} | ({"starts": "array<int>"} if offsets else {}) | (
+        {"decoded": "binary"} if decoded else {})
+    names = [*schema]
     shared = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches):
-        encoder, (_, lengths) = _encoder(shared.value, pattern), _table(shared.value)
+        encoder, (table, lengths) = _encoder(shared.value, pattern), _table(shared.value)
         for batch in small_batches(batches, "text", 2_000_000):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             coded = encoder.encode(texts)
@@ -134,10 +139,15 @@ def encode(docs: DataFrame, ranks_path: str, offsets: bool = True, pattern: str
             if offsets:
                 columns.append(_lists([token_starts(text, np.frombuffer(ids, np.int32), lengths).tobytes() if ids else b""
                                        for text, ids in zip(texts, coded)]))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "starts"][:len(columns)])
+            if decoded:
+                columns.append(_decoded(columns[1], table))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return texts_of(docs, "doc_id", "text").mapInArrow(
-        run, "doc_id long, ids array<int>" + ", starts array<int>" * offsets)
+    return texts_of(docs, "doc_id", "text").mapInArrow(run, ", ".join(map(" ".join, schema.items())))
+
+
+def _decoded(ids: pa.Array, table: list[bytes]) -> pa.Array:
+    return pa.array((b"".join(map(table.__getitem__, own.as_py() or ())) for own in ids), pa.binary())
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -151,7 +161,6 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                decoded = pa.array((b"".join(map(table.__getitem__, ids.as_py() or ())) for ids in part.column("ids")), pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _decoded(part.column("ids"), table)], [*part.schema.names, "decoded"])
 
     return tokens.mapInArrow(run, StructType([*tokens.schema.fields]).add("decoded", BinaryType()))

@@ -1,10 +1,11 @@
 """Training documents that contain passages of a benchmark, edited copies included.
 
-Every run of ``SEED`` words of a benchmark item is a seed, so any copy that keeps
-``SEED`` words in a row is looked at.  Where a document has a seed, its words
-around it are aligned with the item (Smith-Waterman) and the alignment is scored
-against the item's length.  Common phrases are seeds too; places that hold too few
-of the item's words to reach the score are passed over before the alignment.
+Every run of ``SEED`` words of a benchmark item is a seed, and a copy keeps several of
+them near each other even with every third word changed.  Where a document has enough
+seeds of an item, its words around them are aligned with the item (Smith-Waterman) and
+the alignment is scored against the item's length.  Common phrases are seeds too;
+places that hold too few of the item's words to reach the score are passed over before
+the alignment.
 Documents are only scanned, never shuffled.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.words import shingle_hashes, small_batches, texts_of, word_hashes
 
-SEED = 3
+SEED = 2
 SIMILARITY = 0.5
 # Bytes of benchmark text searched in one scan; a larger benchmark takes several.
 ITEM_BYTES = 16_000_000
@@ -97,13 +98,19 @@ def matches(items: Items, words: np.ndarray, similarity: float) -> Iterator[tupl
     size = last - first
     seed = np.repeat(first - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
     owner, begins = items.owner[seed], np.repeat(hits, size) - items.place[seed]
-    for item in np.unique(owner):
+    for item, count in zip(*np.unique(owner, return_counts=True)):
         text = items.words[item]
+        # Even with every third word changed, a third of the item's runs are left.
+        least = max(1, len(text) // 6)
+        if count < least:
+            continue
         starts = np.sort(begins[owner == item])
         # Seeds further apart than the item belong to different copies of it.
         groups = np.split(starts, np.flatnonzero(np.diff(starts) > len(text)) + 1)
         found = []
         for group in groups:
+            if len(group) < least:
+                continue
             low = max(0, int(group[0]) - len(text) // 2)
             near = words[low:int(group[-1]) + len(text) * 3 // 2 + 1]
             # No alignment scores more than the share of the item's words that are there.
@@ -118,7 +125,7 @@ def matches(items: Items, words: np.ndarray, similarity: float) -> Iterator[tupl
 def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, similarity, end_word): benchmark items found in each document.
 
-    ``benchmark`` has ``item_id`` and ``text``.  Items of fewer than three words
+    ``benchmark`` has ``item_id`` and ``text``.  Items of fewer than two words
     and null or empty texts match nothing.  Repeated documents are searched one
     by one, a null id is passed on, and an empty table on either side gives none.
     """

@@ -37,7 +37,7 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def tokenised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count and digests of every document's byte-level BPE ids and of their decoded bytes."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    tokens = bpe.decode(bpe.encode(_table(spark, source_dir, "documents"), ranks, offsets=False), ranks)
+    tokens = bpe.encode(_table(spark, source_dir, "documents"), ranks, offsets=False, decoded=True)
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,8 +1,8 @@
 """Balanced shards by vector bin packing over bytes, tokens and rows.
 
-Documents with equal texts form a group.  Large groups are units of their own,
-cut into pieces when they exceed a small share of the corpus; small groups are
-bundled by a hash.  So the number of units is bounded however many documents
+Documents with equal texts form a group.  Large groups are units of their own, and
+only those that would not fit a shard are cut into pieces; small groups are bundled
+by a hash.  So the number of units is bounded however many documents
 there are, and only their sizes reach the driver, which places each unit on the
 shard whose residual capacity has the highest dot product with the unit's size.
 """
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from loanlake.session import cut_lineage
 
-# A group above the first share of the bytes, tokens or rows is a unit of its own;
-# above the second it would unbalance a shard and is cut into pieces.
-OWN, PIECE = 1 / 2048, 1 / 128
+# A group above this share of the bytes, tokens or rows is a unit of its own.
+OWN = 1 / 2048
+# A group above this share of a shard leaves no room to balance it and is cut; so many pieces fill a shard.
+FULL, PIECES = 0.95, 64
 # Rows of one unit that are numbered together.
 LOT = 1_000_000
 # Bundles of small groups: one per this many rows, within these limits.
@@ -26,14 +27,14 @@ _SIZES = ("size", "tokens", "n")
 
 
 def place(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each unit; ``sizes`` has a row per unit and a column per dimension."""
+    """Shard of each unit; ``sizes`` has a row per unit and a column per dimension, the bytes first."""
     share = sizes / np.maximum(sizes.sum(axis=0), 1)
     residual = np.full((shards, sizes.shape[1]), 1 / shards)
     chosen = np.zeros(len(sizes), np.int64)
     for unit in np.argsort(-share.max(axis=1), kind="stable"):
-        fits = (residual >= share[unit]).all(axis=1)
-        # When nothing has room for it, the fullest dimension decides.
-        score = residual @ share[unit] if fits.any() else residual.min(axis=1)
+        # Room is a matter of bytes; tokens and rows only steer, as a group of short texts may take many rows.
+        fits = residual[:, 0] >= share[unit, 0]
+        score = residual @ share[unit] if fits.any() else residual[:, 0]
         shard = int(np.argmax(np.where(fits | ~fits.any(), score, -np.inf)))
         chosen[unit] = shard
         residual[shard] -= share[unit]
@@ -45,7 +46,7 @@ def pack(docs: DataFrame, shards: int = 16) -> DataFrame:
 
     ``size`` is the text's UTF-8 bytes plus one (0 bytes for a null text);
     ``slot`` numbers a shard's rows from 0 without gaps.  Equal texts share a
-    shard unless their group alone would unbalance it.  Null ids and repeated
+    shard unless their group alone would not fit one.  Null ids and repeated
     rows are placed like any other; an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
@@ -61,8 +62,9 @@ def pack(docs: DataFrame, shards: int = 16) -> DataFrame:
     share = F.greatest(*(F.col(name) / F.lit(float(max(all_, 1))) for name, all_ in zip(_SIZES, total)))
     # At most 3 / OWN groups can exceed the share in one of the three dimensions.
     large = groups.where(share > OWN).select(
-        "group", "text_crc32", F.least(F.ceil(share / PIECE), F.col("n")).cast("int").alias("pieces"))
-    lots = int(total[2] * PIECE // LOT) + 1
+        "group", "text_crc32",
+        F.when(share * shards > FULL, F.least(F.ceil(share * shards * PIECES), F.col("n"))).otherwise(1).cast("int").alias("pieces"))
+    lots = int(total[2] / shards // LOT) + 1
     bundles = int(min(max(total[2] / ROWS_PER_BUNDLE, BUNDLES[0]), BUNDLES[1]))
     units = cut_lineage(rows.join(F.broadcast(large), ["group", "text_crc32"], "left").withColumn(
         "unit", F.when(F.col("pieces").isNull(), F.pmod("group", F.lit(bundles)))

@@ -3,7 +3,8 @@
 Strong patterns (a named assignment, an access identifier, a long hexadecimal
 string) are reported by themselves.  A bare high-entropy string or an endpoint
 is weak evidence: it is reported only when a complementary part lies within the
-same scope, a stretch of ``SCOPE`` characters.  Parts are linked by an interval
+same scope, a stretch of ``SCOPE`` characters.  An endpoint's complement is a
+credential, so links in ordinary text are left alone.  Parts are linked by an interval
 join over (row, stretch), as a semi-join, so a part never yields its pairs.
 Everything runs as Spark expressions on code-point positions.
 """
@@ -23,6 +24,8 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 BARE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
 ENDPOINT = r"(?:https?|jdbc:[a-z]+|postgres|mysql|redis|amqp|s3)://[^\x20\x09-\x0D\"'<>]+"
+#: Least entropy of a bare string, as a share of what its length or 64 symbols allow.
+RANDOM = 0.82
 _SPAN = "array<struct<start:int,rank:int,end:int>>"
 
 
@@ -46,6 +49,15 @@ def _spans(text: Column, pattern: str, rank: int, value_group: int = 0, least: i
         .otherwise(F.array().cast(_SPAN))
 
 
+def looks_random(value: Column) -> Column:
+    """Whether a string has upper and lower case and nearly evenly spread characters, as keys have."""
+    size = F.char_length(value)
+    spread = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), lambda total, letter: total + F.when(
+        letter == "", 0.0).otherwise((size - F.char_length(F.replace(value, letter, F.lit("")))) * F.log2(
+            size / F.greatest(size - F.char_length(F.replace(value, letter, F.lit(""))), F.lit(1)))))
+    return value.rlike("[a-z]") & value.rlike("[A-Z]") & (spread / size >= RANDOM * F.log2(F.least(size, F.lit(64))))
+
+
 def listed(spans: Column | str) -> Column:
     """kind:start:end of each span, by start and kind, comma-joined."""
     names = F.array(*map(F.lit, KINDS))
@@ -62,11 +74,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     without findings has empty arrays, and repeated rows are judged one by one.
     """
     text = F.coalesce("text", F.lit(""))
+    # A name before the value is not part of the key.
+    random = lambda s: looks_random(F.regexp_extract(F.substring(text, s["start"] + 1, s["end"] - s["start"]), "([^=]*)=*$", 1))
     found = docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"), _spans(text, ASSIGN, 0, 2, 6).alias("assign"),
         _spans(text, ACCESS, 1).alias("access"), _spans(text, HEX, 2).alias("hex"),
         # A weak part needs a complement: an access identifier or an endpoint in the same text.
-        F.when(text.rlike(f"AKIA|{ENDPOINT}"), _spans(text, BARE, 3)).otherwise(F.array().cast(_SPAN)).alias("bare"),
+        F.when(text.rlike(f"AKIA|{ENDPOINT}"), F.filter(_spans(text, BARE, 3), random)).otherwise(F.array().cast(_SPAN)).alias("bare"),
         _spans(text, ENDPOINT, 4).alias("endpoint"))
     found = cut_lineage(found)
     strong = F.array_sort(F.concat("assign", "access", "hex"))
@@ -103,3 +117,23 @@ def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
 
     return F.aggregate(F.array_sort(spans), start, step,
                        lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.lit(2**31 - 1))))
+
+
+def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mask``; all rows and columns stay.
+
+    Secrets depend on the text alone, so rows get theirs by the text's digest: missing
+    and repeated ids don't matter.  ``n_chars``, where there is one, is counted anew for
+    changed texts; null texts stay null.
+    """
+    digest = F.md5(F.col("text").cast("binary"))
+    spans = F.concat("strong", "linked")
+    texts = docs.where("text is not null").select(digest.alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    found = cut_lineage(find_secrets(texts).where(F.size(spans) > 0).select(F.col("doc_id").alias("_digest"), spans.alias("_spans")))
+    masked = docs.join(found, digest == F.col("_digest"), "left")
+    changed = F.col("_spans").isNotNull()
+    masked = masked.withColumn("text", F.when(changed, redacted(F.col("text"), F.col("_spans"), mask)).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        count = F.when(changed, F.char_length("text")).otherwise(F.col("n_chars"))
+        masked = masked.withColumn("n_chars", count.cast(docs.schema["n_chars"].dataType))
+    return masked.select(docs.columns)

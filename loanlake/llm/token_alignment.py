@@ -9,6 +9,7 @@ most documents share tell which token of one vocabulary stands for one of the ot
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, reduce
 from typing import NamedTuple
@@ -19,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.llm.bpe import GPT2_PATTERN, read_ranks, token_bytes
-from loanlake.llm.words import small_batches, texts_of
+from loanlake.llm.words import small_batches, text_buffer, texts_of
 from loanlake.session import new_run_dir
 
 #: Bytes of text in a fragment, and fragments joined by one task.
 RANGE, BRANCHES = 65_536, 8
 #: Linked pairs of ids that are looked up in one scan of the tokens; more take several scans.
 PAIRS = 4_000_000
+# Words remembered by a task before it starts anew; bounds memory, not results.
+_REMEMBERED = 200_000
+_WORDS = re.compile(" *[^ ]+| +").findall
 _EMPTY = np.zeros(0, np.int32)
 
 
@@ -44,15 +48,16 @@ class Fragment(NamedTuple):
 
 
 _LISTS = [*Fragment._fields[1:]]
-_FRAGMENTS = "row long, doc_id long, part int, parts int, closed boolean, " + ", ".join(f"{name} array<int>" for name in _LISTS)
+_FRAGMENTS = "row long, doc_id long, part int, parts int, closed boolean, " + ", ".join(f"{name} binary" for name in _LISTS)
 
 
 def fragment(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> Fragment:
     """Align tokens of one byte range by the bytes at which they end."""
-    _, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-    if not len(at_a):
+    at_b = np.searchsorted(ends_b, ends_a)
+    common = np.append(ends_b, -1)[at_b] == ends_a
+    if not common.any():
         return Fragment(False, a, b)
-    after_a, after_b = at_a + 1, at_b + 1
+    after_a, after_b = np.flatnonzero(common) + 1, at_b[common] + 1
     return Fragment(
         True, a[:after_a[0]], b[:after_b[0]], a[after_a[0]:after_a[-1]], b[after_b[0]:after_b[-1]],
         np.diff(after_a).astype(np.int32), np.diff(after_b).astype(np.int32), a[after_a[-1]:], b[after_b[-1]:])
@@ -92,22 +97,38 @@ class Tokenizers:
                                    mergeable_ranks={token: rank for rank, token in enumerate(self.bytes_a) if token})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.bytes_b = [self._piece(token) for token in range(self.b.get_piece_size())]
+        # No piece goes on after a space, so words are coded apart, each once.
+        self.apart = not any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(self.b.get_piece_size()))
+        self.known: dict[str, bytes] = {}
         self.size_a, self.size_b = (np.array([len(token) for token in table]) for table in (self.bytes_a, self.bytes_b))
 
     def _piece(self, token: int) -> bytes:
         piece = self.b.id_to_piece(token)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(token) else piece.replace("▁", " ").encode()
 
+    def encode_b(self, text: str) -> np.ndarray:
+        """Ids of the sentencepiece model, which puts a space before the text."""
+        if not self.apart:
+            return np.array(self.b.encode(text), np.int32)
+        words = _WORDS(" " + text)
+        new = [word for word in set(words) if word not in self.known]
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+            new = [*set(words)]
+        for word, ids in zip(new, self.b.encode([word[1:] for word in new], num_threads=1)):
+            self.known[word] = np.array(ids, np.int32).tobytes()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+
     def fragments(self, texts: list[str], size: int) -> Iterator[list[Fragment]]:
         """Fragments of each text; none if it is empty or a tokenizer changes its bytes."""
-        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+        for text in texts:
             data = b" " + text.encode()
-            a = self.a.encode_ordinary(" " + text)
-            if not text or b"".join(map(self.bytes_b.__getitem__, b)) != data or b"".join(map(self.bytes_a.__getitem__, a)) != data:
+            # Ranks cover every byte, so these tokens always spell the text.
+            a, b = np.array(self.a.encode_ordinary(" " + text), np.int32), self.encode_b(text)
+            ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+            if not text or ends_b[-1] != len(data) or b"".join(map(self.bytes_b.__getitem__, b.tolist())) != data:
                 yield []
                 continue
-            a, b = np.array(a, np.int32), np.array(b, np.int32)
-            ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
             # A token belongs to the range of its last byte, so common ends never fall apart.
             cuts = np.arange(0, len(data) + size, size)
             at_a, at_b = np.searchsorted(ends_a, cuts, "right"), np.searchsorted(ends_b, cuts, "right")
@@ -122,26 +143,18 @@ def _tokenizers(ranks: bytes, pieces: bytes) -> Tokenizers:
 def _batch(rows: list[tuple], parts: list[Fragment]) -> pa.RecordBatch:
     names = [field.split()[0] for field in _FRAGMENTS.split(", ")]
     keys = [pa.array([*column], kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))]
-    return pa.RecordBatch.from_arrays([*keys, pa.array([p.closed for p in parts]), *(_lists([getattr(p, name) for p in parts]) for name in _LISTS)], names)
-
-
-def _lists(values: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([_EMPTY, *values]).astype(np.int32)))
+    return pa.RecordBatch.from_arrays([*keys, pa.array([p.closed for p in parts]), *(pa.array([getattr(p, name).tobytes() for p in parts], pa.binary()) for name in _LISTS)], names)
 
 
 def _fragments(table: pa.Table | pa.RecordBatch) -> list[Fragment]:
     columns = [table.column("closed").to_pylist()]
     for name in _LISTS:
-        column = table.column(name)
-        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        flat, offsets = column.flatten().to_numpy(), np.append(0, np.cumsum(column.value_lengths().to_numpy()))
-        columns.append([flat[i:j] for i, j in zip(offsets, offsets[1:])])
+        columns.append([np.frombuffer(ids, np.int32) for ids in table.column(name).to_pylist()])
     return [Fragment(*values) for values in zip(*columns)]
 
 
 def align(docs: DataFrame, ranks: bytes, pieces: bytes, size: int = RANGE) -> DataFrame:
-    """(row, doc_id, a, b, size_a, size_b): the groups of every row's whole text."""
+    """(row, doc_id, a, b, size_a, size_b): the groups of every row's whole text, as 32-bit integers."""
     shared = docs.sparkSession.sparkContext.broadcast((ranks, pieces))
 
     def run(batches):
@@ -176,29 +189,36 @@ def align(docs: DataFrame, ranks: bytes, pieces: bytes, size: int = RANGE) -> Da
     return done.select("row", "doc_id", "a", "b", "size_a", "size_b")
 
 
+def _numbers(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a column of all rows, end to end, and where each row's begin."""
+    data, offsets = text_buffer(batch.column(name))
+    return data[offsets[0]:offsets[-1]].view(np.int32), (offsets - offsets[0]) // 4
+
+
 def _written(rows: DataFrame) -> DataFrame:
-    """``rows`` as a table; token ids pack better without a dictionary."""
+    """``rows`` as a table."""
     path = new_run_dir(rows.sparkSession, "token_alignment")
-    rows.write.option("compression", "zstd").option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
 class _Links(NamedTuple):
     """Overlapping tokens of a batch of texts; text i has those from ``text[i]`` to ``text[i + 1]``."""
 
-    pairs: np.ndarray  # a's id and b's id in one number
+    pairs: np.ndarray  # a's id times the number of b's ids, plus b's id
     text: np.ndarray
 
 
 def _links(batch: pa.RecordBatch, size_a: np.ndarray, size_b: np.ndarray) -> _Links:
     # Both sides cover the same bytes of every text, so all texts can be laid end to end.
-    a, b = (batch.column(name).flatten().to_numpy() for name in "ab")
+    (a, rows), (b, _) = _numbers(batch, "a"), _numbers(batch, "b")
     ends_a, ends_b = np.cumsum(size_a[a]), np.cumsum(size_b[b])
-    ends = np.union1d(ends_a, ends_b)
-    pairs = a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, ends)]
-    last = np.append(0, np.cumsum(batch.column("a").value_lengths().to_numpy()))
-    borders = np.append(0, ends_a)[last]
-    return _Links(pairs, np.searchsorted(ends, borders, "right"))
+    border = np.zeros((2, int(ends_a[-1]) + 1 if len(a) else 1), bool)
+    border[0, ends_a], border[1, ends_b] = True, True
+    ends = np.flatnonzero(border[0] | border[1])
+    # A token covers the bytes up to its end: the number of ends before them tells which it is.
+    at_a, at_b = (np.cumsum(side[ends]) - side[ends] for side in border)
+    return _Links(a[at_a].astype(np.int64) * len(size_b) + b[at_b], np.searchsorted(ends, np.append(0, ends_a)[rows], "right"))
 
 
 def _count_pairs(aligned: DataFrame, sizes) -> DataFrame:
@@ -206,12 +226,11 @@ def _count_pairs(aligned: DataFrame, sizes) -> DataFrame:
     def run(batches):
         for batch in _few_tokens(batches):
             links = _links(batch, *sizes.value)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(links.text))
-            order = np.lexsort((text, links.pairs))
-            pairs, text = links.pairs[order], text[order]
-            new = np.append(True, (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1]))[:len(pairs)]
-            pairs, count = np.unique(pairs[new], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(count)], ["pair", "docs"])
+            if len(links.pairs):
+                most = int(links.pairs.max()) + 1
+                found = np.sort(np.repeat(np.arange(batch.num_rows), np.diff(links.text)) * most + links.pairs)
+                pairs, count = np.unique(found[np.append(True, found[1:] != found[:-1])] % most, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(count)], ["pair", "docs"])
 
     return texts_of(aligned, "a", "b").mapInArrow(run, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
 
@@ -219,7 +238,7 @@ def _count_pairs(aligned: DataFrame, sizes) -> DataFrame:
 def _few_tokens(batches: Iterable[pa.RecordBatch], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most`` tokens or a single row."""
     for batch in batches:
-        total, at = np.append(0, np.cumsum(batch.column("a").value_lengths().to_numpy())), 0
+        total, at = _numbers(batch, "a")[1], 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(total, total[at] + most, "right")) - 1)
             yield batch.slice(at, to - at)
@@ -228,7 +247,7 @@ def _few_tokens(batches: Iterable[pa.RecordBatch], most: int = 1_000_000) -> Ite
 
 def group_texts(batch: pa.RecordBatch, names: Callable[[int], str]) -> list[str]:
     """``a1,a2|b1;a3|b2,b3`` for each text: the ids of both sides, group by group."""
-    a, b, size_a, size_b = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("a", "b", "size_a", "size_b"))
+    (a, rows_a), (b, rows_b), (size_a, _), (size_b, _) = (_numbers(batch, name) for name in ("a", "b", "size_a", "size_b"))
     last_a, last_b = np.cumsum(size_a), np.cumsum(size_b)
     codes = np.empty(len(a) + len(b), np.int64)
     # Each side's tokens move by what the other side has before them.
@@ -238,7 +257,7 @@ def group_texts(batch: pa.RecordBatch, names: Callable[[int], str]) -> list[str]
     codes[last_a + last_b - size_b - 1] += 1
     codes[last_a + last_b - 1] += 2
     written = list(map(names, codes.tolist()))
-    ends = np.append(0, np.cumsum(batch.column("a").value_lengths().to_numpy() + batch.column("b").value_lengths().to_numpy())).tolist()
+    ends = (rows_a + rows_b).tolist()
     return ["".join(written[i:j])[:-1] for i, j in zip(ends, ends[1:])]
 
 
@@ -262,11 +281,11 @@ def linked_tokens(docs: DataFrame, ranks_path: str, pieces_path: str, size: int
     blocks = counted.count() // pairs_at_once + 1
     result = aligned.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     for block in range(blocks):
-        found = counted.where(F.pmod(F.shiftright("pair", 32), F.lit(blocks)) == block).orderBy("pair").toArrow()
+        found = counted.where(F.pmod(F.floor(F.col("pair") / len(tokenizers.size_b)), F.lit(blocks)) == block).orderBy("pair").toArrow()
         pairs, count = (found.column(name).to_numpy() for name in ("pair", "docs"))
         best = np.zeros(len(tokenizers.size_a), np.int64)
-        np.maximum.at(best, pairs >> 32, count)
-        table = spark.sparkContext.broadcast((pairs, count, count == best[pairs >> 32]))
+        np.maximum.at(best, pairs // len(tokenizers.size_b), count)
+        table = spark.sparkContext.broadcast((pairs, count, count == best[pairs // len(tokenizers.size_b)]))
         result = _scored(result, sizes, table, block == blocks - 1)
         if block < blocks - 1:
             result = _written(result)
@@ -276,7 +295,7 @@ def linked_tokens(docs: DataFrame, ranks_path: str, pieces_path: str, size: int
 def _scored(aligned: DataFrame, sizes, table, last: bool) -> DataFrame:
     """Add what the pairs of ``table`` give to ``n_best`` and ``count_sum``; the last time, finish the rows."""
     schema = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string" if last
-              else "row long, doc_id long, a array<int>, b array<int>, size_a array<int>, size_b array<int>, n_best long, count_sum long")
+              else "row long, doc_id long, a binary, b binary, size_a binary, size_b binary, n_best long, count_sum long")
 
     def run(batches):
         pairs, count, is_best = table.value
@@ -290,7 +309,7 @@ def _scored(aligned: DataFrame, sizes, table, last: bool) -> DataFrame:
             for name, values in (("n_best", is_best), ("count_sum", count)):
                 total = np.append(0, np.cumsum(np.where(known, values[at], 0) if len(pairs) else np.zeros(len(at), np.int64)))
                 sums[name] = pa.array(batch.column(name).to_numpy() + total[links.text[1:]] - total[links.text[:-1]])
-            lengths = lambda name: batch.column(name).value_lengths().cast(pa.int64())
+            lengths = lambda name: pa.array(np.diff(_numbers(batch, name)[1]))
             if last:
                 columns = {"doc_id": batch.column("doc_id"), "n_a": lengths("a"), "n_b": lengths("b"), "n_groups": lengths("size_a"),
                            "n_links": pa.array(np.diff(links.text)), **sums, "groups": pa.array(group_texts(batch, names), pa.string())}

@@ -94,7 +94,7 @@ def test_decontamination_finds_edited_copies_only(spark):
     assert decontamination.find_contamination(table(spark, texts), benchmark.where("false")).isEmpty()
 
 
-@pytest.mark.parametrize("every", [4, 5, 6])
+@pytest.mark.parametrize("every", [3, 4, 5, 6])
 def test_decontamination_finds_copies_without_long_intact_runs(spark, every):
     items = [prose(200 + i, 16 + 4 * i) for i in range(10)]
     # Copies with words changed on purpose; their originals are not in the corpus.
@@ -191,6 +191,20 @@ def test_secret_keys_are_found_behind_long_names(spark):
         assert [tuple(s) for s in found[i]] == [(21, 3, 21 + len(name + key))]
 
 
+def test_ordinary_links_and_phrases_are_no_secrets(spark):
+    texts = ["See https://example.org/news about the 2021-covid-vaccination-report-update", "https://a.example/x?id=12345678901234567890 and more",
+             "Read https://example.org/2024/01/a-long-story-of-20-words and https://example.com/b_c-d", "The-2024-Annual-Report-Of-The-Company https://example.org"]
+    assert all(not r["strong"] and not r["linked"] for r in secrets.find_secrets(table(spark, texts)).collect())
+
+
+def test_masking_needs_no_ids(spark):
+    # The passwords are made up for the test.
+    rows = [(None, "password=abcdef1 end", 20), (None, "secret: tttttttt", 16), (7, "token=12345678", 14), (7, "clean text", 10), (7, None, None), (8, "token=12345678", 14)]
+    masked = secrets.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"))
+    assert sorted(map(tuple, masked.collect()), key=str) == sorted(
+        [(None, "[SECRET] end", 12), (None, "[SECRET]", 8), (7, "[SECRET]", 8), (7, "clean text", 10), (7, None, None), (8, "[SECRET]", 8)], key=str)
+
+
 def test_quality_is_learnt_from_good_examples(spark):
     good, bad = [prose(i, 80) + "." for i in range(200)], [" ".join(w.upper() + "!!" for w in prose(i, 50).split()) for i in range(60)]
     docs = table(spark, good + bad + [None, ""])
@@ -223,6 +237,15 @@ def test_shards_are_balanced_and_keep_groups(spark):
     assert packing.pack(table(spark, []).where("false"), 4).isEmpty()
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    texts = [prose(i, 20) for i in range(3000)] + ["second " * 20] * 150 + ["third " * 15] * 170
+    rows = packing.pack(table(spark, texts), 16).toPandas()
+    for begin, end in ((3000, 3150), (3150, 3320)):
+        assert rows[rows["doc_id"].between(begin, end - 1)]["shard"].nunique() == 1
+    size = rows.groupby("shard")["size"].sum()
+    assert size.max() <= 1.05 * size.min()
+
+
 def test_visible_text():
     page = ("<title>no</title><p>a <b>b</b>\n c<p>two<ul><li>x<li>y<ol><li>z</ol></ul><table><tr><td>1<td>22<tr><th>333<td>4</table>"
             "<div hidden>no</div><span style='display: none'>no</span><script>if (a<b) no</script><pre>k  l\n m</pre>&lt;end<br>!")

@@ -60,7 +60,7 @@ def plain(texts):
 
 TEXTS = [prose(i, 20) for i in range(6)] + [
     "", None, " ", "  two  spaces\tand\nlines\n\n", "naïve café — 東京 🙂 \x00 end", "<|endoftext|> <s> </s>", "has ▁ inside", prose(3, 20),
-    "x" * 700, prose(9, 300), "don't 12345 'll"]
+    "x" * 700, "   lead and trail  ", prose(9, 300), "don't 12345 'll"]
 
 
 @pytest.mark.parametrize(("size", "pairs"), [(ta.RANGE, ta.PAIRS), (64, 200)])
