@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlake.llm import bpe, decontamination, near_dedup, quality, secrets
 from loanlake.llm.jobs import RANKS
 from loanlake.operators.joins import join_small
-from loanlake.session import new_run_dir
+from loanlake.session import cut_lineage, new_run_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,34 +25,27 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates; those without an id stay."""
     copies = near_dedup.near_duplicate_classes(docs).where(~F.col("kept")).select("doc_id")
     return join_small(docs, copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage or an edited copy of one."""
+    """Drop documents that hold a benchmark passage or an edited copy of one; those without an id stay."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.find_contamination(docs, benchmark).select("doc_id").distinct()
+    leaks = cut_lineage(decontamination.find_contamination(docs, benchmark).select("doc_id").distinct())
     return join_small(docs, leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask; all documents stay."""
-    spans = F.concat("strong", "linked")
-    found = (secrets.find_secrets(docs).where(F.size(spans) > 0)
-             .groupBy("doc_id").agg(F.flatten(F.collect_set(spans)).alias("_spans")))
-    masked = join_small(docs, found, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(secrets.redacted(F.col("text"), F.col("_spans"))))
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
-    return masked.select(docs.columns)
+    return secrets.mask_secrets(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    return bpe.decode(bpe.encode(docs, ranks, offsets=False), ranks).select(
+    return bpe.encode(docs, ranks, offsets=False, decoded=True).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.octet_length("decoded").cast("long").alias("n_bytes"),
         F.sha2("decoded", 256).alias("text_sha256"))
 
