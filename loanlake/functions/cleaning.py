@@ -15,9 +15,14 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# A decimal number.  Casts alone also take suffixes ('12f'), hexadecimal numbers and 'NaN'.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def read_number(text: Column | str) -> Column:
-    """Text as a double; NULL when it is not a number.  Surrounding spaces are ignored."""
-    return F.trim(_c(text)).try_cast("double")
+    """Text as a double; NULL when it is not a decimal number.  Surrounding spaces are ignored."""
+    t = F.trim(_c(text))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def whole_number(value: Column | str) -> Column:

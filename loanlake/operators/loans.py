@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake import schemas
@@ -175,3 +175,23 @@ def restatement_impact(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
         F.count_if(F.col("_first") == 1).alias("bad_first_sent"),
         F.count_if(F.col("_latest") == 1).alias("bad_latest"),
     )
+
+
+def loan_history(ledger: DataFrame, start=DEFAULT_START, end=DEFAULT_END, dpd: int = DEFAULT_DPD, mob: int = DEFAULT_MOB) -> DataFrame:
+    """Every version of each loan month, with the time span in which it was the current one.
+
+    ``known_from`` is the version's extract time and ``known_to`` that of the next one,
+    NULL for the latest.  ``label`` judges rows at month on book ``mob``.
+    """
+    key = ["loan_id", "snapshot_date", "extract_ts"]
+    versions = derive_delinquency(type_ledger(select_months(ledger, start, end).dropDuplicates(key)))
+    next_one = F.lead("extract_ts").over(Window.partitionBy("loan_id", "snapshot_date").orderBy("extract_ts"))
+    columns = [c for c in schemas.SILVER_LOAN_COLUMNS if c not in key]
+    return versions.select("loan_id", "snapshot_date", F.col("extract_ts").alias("known_from"), next_one.alias("known_to"), *columns,
+                           F.when(F.col("mob") == mob, D.at_or_over("dpd", dpd)).alias("label"))
+
+
+def as_known(history: DataFrame, when: dt.datetime) -> DataFrame:
+    """Silver loan_daily as it stood at ``when``: the versions of ``history`` current at that time."""
+    now = F.lit(when)
+    return history.where((F.col("known_from") <= now) & (F.col("known_to").isNull() | (F.col("known_to") > now))).drop("known_from", "known_to", "label")

@@ -251,3 +251,21 @@ def stage_counts(spark: SparkSession, layout: MartLayout, start, end) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def control_totals(spark: SparkSession, layout: MartLayout, start, end,
+                   dpd: int = loans.DEFAULT_DPD, mob: int = loans.DEFAULT_MOB) -> DataFrame:
+    """Per requested month: rows, borrowers and money in the built tables, to compare with the sender's totals."""
+    total = lambda column: F.sum(F.col(column).cast("double"))
+    count = F.count(F.lit(1))
+    ledger = read_months(spark, layout.silver_loan_daily, schemas.SILVER_LOAN, ["snapshot_date", "Customer_ID", "balance"], start, end) \
+        .groupBy("snapshot_date").agg(count.alias("ledger_rows"), F.count_distinct("Customer_ID").alias("borrowers"), total("balance").alias("total_balance"))
+    labels = read_months(spark, layout.gold_label_store, schemas.LABEL_STORE, ["snapshot_date", "label", "label_def"], start, end) \
+        .where(F.col("label_def") == label_def(dpd, mob)).groupBy("snapshot_date") \
+        .agg(count.alias("label_rows"), F.count_if(F.col("label") == 1).alias("label_bad"))
+    customer = spark.read.parquet(layout.silver_customer).groupBy("snapshot_date").agg(
+        count.alias("customer_rows"), total("Outstanding_Debt").alias("total_debt"))
+    out = month_spine(spark, start, end)
+    for part in (ledger, labels, customer):
+        out = out.join(part, "snapshot_date", "left")
+    return out.na.fill(0)

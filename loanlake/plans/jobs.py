@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from loanlake import schemas
-from loanlake.operators import customers, identity, ledger, loans, model, portfolio, profiling
+from loanlake.operators import customers, identity, ledger, loans, model, names, portfolio, profiling, risk, scorecard
 from loanlake.plans import backfill
 from loanlake.plans.merge import merge_new_extracts, read_merged
 from loanlake.session import new_run_dir
@@ -52,6 +52,12 @@ def _silver_customer(spark, source_dir) -> DataFrame:
     return customers.silver_customer(src.attributes(), src.financials())
 
 
+def _stored_by_month(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written by snapshot month, replacing the months they have, and read back."""
+    write_partitioned(rows, path, ["snapshot_date"])
+    return read_or_empty(rows.sparkSession, path, rows.schema, rows.columns)
+
+
 # ---------------------------------------------------------------- bronze
 
 def bronze_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,6 +341,35 @@ def delinquency_forecast_12m(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio.bucket_forecast(_silver_latest(spark, source_dir), LATEST_MONTH, 12)
 
 
+def roll_rate_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves between days-past-due buckets by the quarter in which the loans started."""
+    return risk.roll_rates_by_vintage(_silver_latest(spark, source_dir))
+
+
+def expected_default_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balance expected to fall 90 days past due within a year, per month and bucket."""
+    return risk.expected_exposure(_silver_latest(spark, source_dir))
+
+
+def loss_provision_run(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Monthly loss provisions per bucket, written by month; a rerun replaces the months it has."""
+    return _stored_by_month(risk.loss_provisions(_silver_latest(spark, source_dir)), target or new_run_dir(spark, "loss_provisions") + "/provisions")
+
+
+def behaviour_feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repayment behaviour of every borrower and month, written by month."""
+    return _stored_by_month(risk.behaviour_features(_silver_latest(spark, source_dir)), new_run_dir(spark, "behaviour_features") + "/features")
+
+
+def loan_history_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each loan month with the time in which it was current, written by month.
+
+    :func:`loanlake.operators.loans.as_known` reads the loans of any past date from it.
+    """
+    history = loans.loan_history(_src(spark, source_dir).ledger(), START, END, DPD, MOB)
+    return _stored_by_month(history, new_run_dir(spark, "loan_history") + "/history")
+
+
 def dpd_quantiles_by_mob_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of dpd among late rows, per month on book."""
     return profiling.dpd_quantiles_by_mob(_silver_latest(spark, source_dir))
@@ -415,6 +450,18 @@ def feature_drift_psi(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.population_stability(dated, baseline_year=BASELINE_YEAR)
 
 
+def feature_rank_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank correlation of every pair of features, to find redundant ones."""
+    return scorecard.rank_correlations(customers.feature_store(_silver_customer(spark, source_dir)))
+
+
+def similar_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of names alike but for a typing error, with the customers that carry them, written once."""
+    path = new_run_dir(spark, "similar_names") + "/pairs"
+    replace_table(names.similar_names(_src(spark, source_dir).attributes()), path)
+    return spark.read.parquet(path)
+
+
 def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer ids linked through shared SSNs or identical names, as clusters."""
     return identity.identity_clusters(_src(spark, source_dir).attributes())
@@ -432,6 +479,12 @@ def point_in_time_training_set(spark: SparkSession, source_dir: str) -> DataFram
     return _training(spark, source_dir)
 
 
+def feature_woe_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight of evidence and information value of every feature against the default label."""
+    labels = loans.label_store(_silver(spark, source_dir), DPD, MOB)
+    return scorecard.evidence_bins(model.training_set(labels, customers.feature_store_dated(_silver_customer(spark, source_dir))))
+
+
 def default_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the default model and report held-out quality and coefficients."""
     _, report = model.train(_training(spark, source_dir))

@@ -139,6 +139,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a table, partitions included; hidden files and empty ones are left out."""
+    fs, folder = _file_system(spark, path)
+    if not fs.exists(folder):
+        return []
+    found, files = [], fs.listFiles(folder, True)
+    while files.hasNext():
+        status = files.next()
+        file = status.getPath()
+        if status.getLen() and not file.getName().startswith(("_", ".")):
+            found.append(file.toString())
+    return sorted(found)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (overwriting), e.g. a progress marker."""
     fs, p = _file_system(spark, path)

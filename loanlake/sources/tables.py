@@ -3,17 +3,22 @@
 Parquet extracts are read with the schema of :mod:`loanlake.schemas`; CSV
 extracts are read as text by header name (a CSV schema would bind by
 position) with ``"`` as the escape character, so quoted fields written by
-other tools survive, surrounding spaces kept as received, and then typed with
-NULL for text that does not parse.
+other tools survive, surrounding spaces and line breaks kept as received, and
+then typed with NULL for text that does not parse.  Records may span lines, so a
+CSV file is read by one task; large feeds should come in several files, each with
+its own header line.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlake import schemas
+from loanlake.sources.storage import data_files, is_folder
 
 LEDGER_TABLE = "lms_loan_daily"
 ATTRIBUTES_TABLE = "features_attributes"
@@ -32,6 +37,19 @@ def source_format(spark: SparkSession) -> str:
     return spark.conf.get(SOURCE_FORMAT_CONF, "parquet")
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All files of a CSV feed as text, each column found by the header line of its own file."""
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in data_files(spark, path):
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    if not by_header:
+        return reader.csv(path)
+    parts = [reader.option("basePath", path).csv(files) if is_folder(spark, path) else reader.csv(files) for files in by_header.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema``; for CSV, bind columns by header name.
 
@@ -40,13 +58,11 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"')
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-               .csv(path))
+        raw = read_csv_text(spark, path)
         if "extract_ts" in schema.fieldNames() and "extract_ts" not in raw.columns:
             raw = raw.withColumn("extract_ts", F.lit(None).cast("string"))
         return raw.select([
-            (F.col(f.name) if isinstance(f.dataType, T.StringType)
+            (F.nullif(F.col(f.name), F.lit("")) if isinstance(f.dataType, T.StringType)
              else F.col(f.name).try_cast(f.dataType)).alias(f.name)
             for f in schema.fields
         ])
