@@ -10,14 +10,16 @@ imputation, scaling and logistic regression, trained and scored on the cluster.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake import schemas
+from loanlake.operators.scorecard import with_counts_below
 from loanlake.session import cut_lineage
 
 FEATURES_IMPUTED = [f"{c}__imp" for c in schemas.FEATURES]
@@ -138,3 +140,140 @@ def backtest_report(scores: DataFrame, bins: int = AUC_BINS) -> DataFrame:
         "snapshot_date", "labels", "bad", "observed_bad_rate", "mean_predicted",
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("auc_roc"),
     )
+
+
+# ---------------------------------------------------------------- choosing a model
+
+FOLDS = 5
+
+
+def forest_pipeline(depth: int, trees: int = 20) -> Pipeline:
+    """Random forest on median-imputed features; it is not misled by extreme values."""
+    imputer = Imputer(inputCols=schemas.FEATURES, outputCols=FEATURES_IMPUTED, strategy="median")
+    assembler = VectorAssembler(inputCols=FEATURES_IMPUTED, outputCol="features", handleInvalid="keep")
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", maxDepth=depth, numTrees=trees, seed=7)
+    return Pipeline(stages=[imputer, assembler, forest])
+
+
+def candidates() -> dict[str, Pipeline]:
+    """Kinds of model, each in two settings."""
+    return {"logistic_0.001": default_pipeline(0.001), "logistic_0.1": default_pipeline(0.1),
+            "forest_4": forest_pipeline(4), "forest_8": forest_pipeline(8)}
+
+
+def roc_auc(scores: DataFrame, probability: str = "probability", by: str | None = None) -> DataFrame:
+    """(feature, auc): exact area under the ROC curve of (label, probability), per value of ``by``.
+
+    NULL where all labels are the same.
+    """
+    named = scores.select((F.col(by) if by else F.lit("all")).alias("feature"), F.col(probability).alias("value"), "label")
+    counts = with_counts_below(named.groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("bad")))
+    rank = F.col("below") + (F.col("n") + 1) / 2
+    sums = counts.groupBy("feature").agg(F.sum(F.col("bad") * rank).alias("ranks"), F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+    return sums.select("feature", F.try_divide(F.col("ranks") - F.col("bad") * (F.col("bad") + 1) / 2,
+                                               F.col("bad") * (F.col("n") - F.col("bad"))).alias("auc"))
+
+
+def compare_models(training: DataFrame, models: dict[str, Pipeline] | None = None) -> tuple[str, PipelineModel | None, DataFrame, DataFrame]:
+    """(name, model, scores, report): the candidate that ranks unseen borrowers best.
+
+    Every borrower is in one of ``FOLDS`` folds, and each fold is scored by models of
+    the others.  ``scores`` are the winner's out-of-fold probabilities, ``report`` has
+    every candidate's area under the ROC curve, and ``model`` is the winner trained on
+    all labels.  Where the others have labels of one kind only, their share of bad ones
+    is the probability.
+    """
+    models = models or candidates()
+    fold = (F.pmod(F.xxhash64("Customer_ID", F.lit("fold")), F.lit(FOLDS)) + 1).cast("int")
+    data = cut_lineage(_clean_values(training).withColumn("fold", fold))
+    keys = ["loan_id", "Customer_ID", "snapshot_date", F.col("label").cast("int").alias("label"), "fold"]
+    counts = {row.fold: (row.n, row.bad) for row in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("bad")).collect()}
+    parts = []
+    for name, pipeline in models.items():
+        for own in counts:
+            n, bad = (sum(c[i] for f, c in counts.items() if f != own) for i in (0, 1))
+            held = data.where(F.col("fold") == own)
+            if 0 < bad < n:
+                scored = pipeline.fit(data.where(F.col("fold") != own)).transform(held)
+                probability: Column = vector_to_array("probability")[1]
+            else:
+                scored, probability = held, F.lit(bad / n if n else 0.5)
+            parts.append(scored.select(*keys, F.lit(name).alias("candidate"), probability.alias("probability")))
+    if not parts:
+        empty = data.select(*keys, F.lit("").alias("candidate"), F.lit(0.0).alias("probability"))
+        return next(iter(models)), None, empty.drop("candidate"), roc_auc(empty, by="candidate").withColumnRenamed("feature", "candidate")
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    every = cut_lineage(every)
+    # One row per candidate.
+    report = cut_lineage(roc_auc(every, by="candidate").withColumnRenamed("feature", "candidate"))
+    best = report.orderBy(F.col("auc").desc_nulls_last(), "candidate").first().candidate
+    n, bad = (sum(c[i] for c in counts.values()) for i in (0, 1))
+    return best, models[best].fit(data) if 0 < bad < n else None, every.where(F.col("candidate") == best).drop("candidate"), report
+
+
+# ---------------------------------------------------------------- explaining scores
+
+def contributions(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Each feature's part in the log-odds of default of every row.
+
+    Parts are taken against the average training row, so they add up to how far a row's
+    log-odds lie above the average.  Adds ``parts``, an array of (part, feature, value).
+    """
+    imputer, _, scaler, regression = model.stages
+    medians = imputer.surrogateDF.first()
+    numbers = zip(schemas.FEATURES, scaler.mean.toArray(), scaler.std.toArray(), regression.coefficients.toArray())
+    known = _clean_values(features.select("Customer_ID", "snapshot_date", *schemas.FEATURES))
+    parts = [F.struct(((F.coalesce(c, F.lit(float(medians[c]))) - float(mean)) * float(weight / spread if spread else 0.0)).alias("part"),
+                      F.lit(c).alias("feature"), F.col(c).alias("value")) for c, mean, spread, weight in numbers]
+    return known.withColumn("parts", F.array(*parts))
+
+
+def reason_codes(model: PipelineModel, features: DataFrame, most: int = 4) -> DataFrame:
+    """The ``most`` features that raise each row's default probability most, the strongest first.
+
+    ``part`` is what the feature adds to the log-odds; ``above_average`` is what all
+    features add together.  Rows that no feature raises have no reasons.
+    """
+    every = contributions(model, features)
+    odds = F.aggregate("parts", F.lit(0.0), lambda total, p: total + p["part"])
+    raising = F.slice(F.sort_array(F.filter("parts", lambda p: p["part"] > 0), asc=False), 1, most)
+    probability = 1 / (1 + F.exp(-(odds + float(model.stages[-1].intercept))))
+    return every.select("Customer_ID", "snapshot_date", probability.alias("default_probability"), odds.alias("above_average"),
+                        F.posexplode(raising).alias("reason", "p")).select(
+        "Customer_ID", "snapshot_date", "default_probability", "above_average", (F.col("reason") + 1).alias("reason"), "p.feature", "p.value", "p.part")
+
+
+# ---------------------------------------------------------------- calibration
+
+def calibrated_scores(training: DataFrame, learn_until, calibrate_until, pipeline: Pipeline | None = None) -> DataFrame:
+    """Scores of a model of the labels before ``learn_until``, and the probabilities they stand for.
+
+    Probabilities are the never-falling function of the score that fits the labels up to
+    ``calibrate_until`` best; later labels change nothing.  Scores between two known ones
+    get a probability between theirs.  NULL without labels to calibrate on.
+    """
+    data = cut_lineage(_clean_values(training))
+    early, rest = data.where(F.col("snapshot_date") < F.lit(learn_until)), data.where(F.col("snapshot_date") >= F.lit(learn_until))
+    keys = ["loan_id", "Customer_ID", "snapshot_date", F.col("label").cast("int").alias("label"),
+            F.when(F.col("snapshot_date") < F.lit(calibrate_until), "calibration").otherwise("later").alias("period")]
+    if early.select("label").distinct().count() == 2:
+        scored = (pipeline or forest_pipeline(6, trees=50)).fit(early).transform(rest).select(*keys, vector_to_array("probability")[1].alias("score"))
+    else:
+        scored = rest.select(*keys, F.lit(0.5).alias("score"))
+    scored = cut_lineage(scored)
+    # Equal scores are one point with a weight.
+    points = scored.where("period = 'calibration'").groupBy("score").agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+    if points.isEmpty():
+        return scored.withColumn("probability", F.lit(None).cast("double"))
+    fitted = IsotonicRegression(featuresCol="score", labelCol="label", weightCol="weight", predictionCol="probability").fit(points)
+    return fitted.transform(scored)
+
+
+def probability_bands(scores: DataFrame, bands: int = 10) -> DataFrame:
+    """Mean probability and observed default rate of later labels, per band of probability."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    return scores.where("period = 'later' and probability is not null").groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("labels"), F.avg("probability").alias("mean_probability"), F.avg("label").alias("default_rate"))

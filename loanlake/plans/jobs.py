@@ -479,10 +479,47 @@ def point_in_time_training_set(spark: SparkSession, source_dir: str) -> DataFram
     return _training(spark, source_dir)
 
 
+def _labels_with_features(spark, source_dir) -> DataFrame:
+    """Every row of the gold label store, repeats kept, with the borrower's features as of its month."""
+    labels = loans.label_store(_silver(spark, source_dir), DPD, MOB)
+    return model.training_set(labels, customers.feature_store_dated(_silver_customer(spark, source_dir)))
+
+
 def feature_woe_bins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weight of evidence and information value of every feature against the default label."""
-    labels = loans.label_store(_silver(spark, source_dir), DPD, MOB)
-    return scorecard.evidence_bins(model.training_set(labels, customers.feature_store_dated(_silver_customer(spark, source_dir))))
+    return scorecard.evidence_bins(_labels_with_features(spark, source_dir))
+
+
+def default_model_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Out-of-fold scores of the best of several default models.
+
+    The folder of the run gets every candidate's area under the ROC curve (``report``)
+    and the winner trained on all labels (``model``).
+    """
+    path = new_run_dir(spark, "model_selection")
+    _, fitted, scores, report = model.compare_models(_labels_with_features(spark, source_dir))
+    replace_table(report, f"{path}/report")
+    if fitted is not None:
+        fitted.write().overwrite().save(f"{path}/model")
+    return scores
+
+
+def score_reason_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every customer, at its latest snapshot, the features that raise its default probability most."""
+    fitted, _ = model.train(_training(spark, source_dir))
+    dated = customers.feature_store_dated(_silver_customer(spark, source_dir))
+    return model.reason_codes(fitted, customers.profile_with_undated(dated))
+
+
+# Labels before the first date train the calibrated model; those before the second calibrate it.
+CALIBRATION_START, CALIBRATION_END = dt.date(2024, 7, 1), dt.date(2025, 1, 1)
+
+
+def calibrated_default_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Default probabilities that match observed rates; the run's ``bands`` compare both on later labels."""
+    scores = model.calibrated_scores(_labels_with_features(spark, source_dir), CALIBRATION_START, CALIBRATION_END)
+    replace_table(model.probability_bands(scores), new_run_dir(spark, "calibration") + "/bands")
+    return scores
 
 
 def default_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
