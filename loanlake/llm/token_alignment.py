@@ -9,7 +9,6 @@ most documents share tell which token of one vocabulary stands for one of the ot
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, reduce
 from typing import NamedTuple
@@ -27,9 +26,6 @@ from loanlake.session import new_run_dir
 RANGE, BRANCHES = 65_536, 8
 #: Linked pairs of ids that are looked up in one scan of the tokens; more take several scans.
 PAIRS = 4_000_000
-# Words remembered by a task before it starts anew; bounds memory, not results.
-_REMEMBERED = 200_000
-_WORDS = re.compile(" *[^ ]+| +").findall
 _EMPTY = np.zeros(0, np.int32)
 
 
@@ -97,34 +93,18 @@ class Tokenizers:
                                    mergeable_ranks={token: rank for rank, token in enumerate(self.bytes_a) if token})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.bytes_b = [self._piece(token) for token in range(self.b.get_piece_size())]
-        # No piece goes on after a space, so words are coded apart, each once.
-        self.apart = not any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(self.b.get_piece_size()))
-        self.known: dict[str, bytes] = {}
         self.size_a, self.size_b = (np.array([len(token) for token in table]) for table in (self.bytes_a, self.bytes_b))
 
     def _piece(self, token: int) -> bytes:
         piece = self.b.id_to_piece(token)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(token) else piece.replace("▁", " ").encode()
 
-    def encode_b(self, text: str) -> np.ndarray:
-        """Ids of the sentencepiece model, which puts a space before the text."""
-        if not self.apart:
-            return np.array(self.b.encode(text), np.int32)
-        words = _WORDS(" " + text)
-        new = [word for word in set(words) if word not in self.known]
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-            new = [*set(words)]
-        for word, ids in zip(new, self.b.encode([word[1:] for word in new], num_threads=1)):
-            self.known[word] = np.array(ids, np.int32).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
-
     def fragments(self, texts: list[str], size: int) -> Iterator[list[Fragment]]:
         """Fragments of each text; none if it is empty or a tokenizer changes its bytes."""
-        for text in texts:
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
             data = b" " + text.encode()
             # Ranks cover every byte, so these tokens always spell the text.
-            a, b = np.array(self.a.encode_ordinary(" " + text), np.int32), self.encode_b(text)
+            a, b = np.array(self.a.encode_ordinary(" " + text), np.int32), np.array(b, np.int32)
             ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
             if not text or ends_b[-1] != len(data) or b"".join(map(self.bytes_b.__getitem__, b.tolist())) != data:
                 yield []
