@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.operators.joins import join_small
 from loanlake.session import cut_lineage
 
 SCOPE = 300
@@ -128,9 +129,9 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """
     digest = F.md5(F.col("text").cast("binary"))
     spans = F.concat("strong", "linked")
-    texts = docs.where("text is not null").select(digest.alias("doc_id"), "text").dropDuplicates(["doc_id"])
-    found = cut_lineage(find_secrets(texts).where(F.size(spans) > 0).select(F.col("doc_id").alias("_digest"), spans.alias("_spans")))
-    masked = docs.join(found, digest == F.col("_digest"), "left")
+    found = cut_lineage(find_secrets(docs.select(digest.alias("doc_id"), "text")).where(F.size(spans) > 0)
+                        .select(F.col("doc_id").alias("_digest"), spans.alias("_spans")).dropDuplicates(["_digest"]))
+    masked = join_small(docs, found, digest == F.col("_digest"), "left")
     changed = F.col("_spans").isNotNull()
     masked = masked.withColumn("text", F.when(changed, redacted(F.col("text"), F.col("_spans"), mask)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
