@@ -285,6 +285,25 @@ def test_vectors_match_all_pairs(spark):
     assert [got[i]["component_id"] for i in range(len(unit))] == low.tolist()
 
 
+def test_vectors_in_many_cells_are_found_and_counted_once(spark, monkeypatch):
+    # Small cells and tiles, so that pairs meet in several cells and full cells are compared in parts.
+    monkeypatch.setattr(vector_dedup, "TILE", 100)
+    draw = np.random.default_rng(4)
+    base = draw.normal(size=(1500, 32))
+    noise = draw.normal(size=(1500, 32)) * draw.uniform(0, 0.5, 1500)[:, None]
+    dense = draw.normal(size=32) + draw.normal(size=(300, 32)) * 0.1
+    vectors = np.vstack([base, base + noise, dense, base[:3]]).astype(np.float32)
+    unit = vectors.astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    rows = vector_dedup.near_duplicate_vectors(table, cell_size=64).orderBy("vec_id").toPandas()
+    assert (rows["n_links"].to_numpy() <= links.sum(axis=1)).all()
+    assert rows["n_links"].sum() >= 0.98 * links.sum()
+    assert (rows["n_links"][3000:3300] >= 298).all() and rows["component_id"][3000:3300].nunique() == 1
+    assert vector_dedup.near_duplicate_vectors(table.where("false")).isEmpty()
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     # Invented calls: a chain of three, one that waits for itself, and broken arguments.
     calls = spark.createDataFrame([
