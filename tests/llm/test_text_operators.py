@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -269,6 +270,40 @@ def test_text_directly_in_a_table_comes_before_it():
     assert html_text.visible_text("<table hidden>no<tr>no</table>b<tr>c") == "bc"
 
 
+def test_cells_over_several_columns_or_rows_keep_the_others_aligned():
+    page = ("<table><tr><td>a<td>bb<td>c<tr><td colspan=2>a long heading<td>d<tr><td rowspan='2'>e<td>f<td>g<tr><td>h<td>i"
+            "<tr><td colspan=0>j<td colspan=x>k<td>l</table>")
+    assert html_text.visible_text(page) == "a  bb  c\na long heading  d\ne  f   g\n   h   i\nj  k   l"
+    wide = html_text.visible_text(f"<table><tr><td>{'w' * 5000}<td>x" + "<tr><td>a<td>b" * 1000 + "</table>")
+    assert wide.startswith("w" * 5000 + "  x\na" + " " * 201 + "b\n")
+
+
+def test_stray_quotes_and_cut_off_tags_show_no_markup():
+    for tag in ('<p class="a"">', "<p it's>", '<p title=5">', '<p a=b"c>', "<p title='>>'>", '<p title="x>'):
+        assert html_text.visible_text(f"a{tag}b</p>") == "a\n\nb"
+    assert html_text.visible_text("a<p>b <a href='x") == "a\n\nb"
+    assert html_text.visible_text("1 < 2 </ x>b") == "1 < 2 b"
+
+
+def test_deep_nesting_loses_no_text():
+    page = "".join(f"<ul><li>a{i}<table><tr><td>b{i}<td>c{i}" for i in range(400))
+    assert html_text.visible_text(page).replace("-", " ").split() == [f"{c}{i}" for i in range(400) for c in "abc"]
+
+
+def test_visible_elements_inside_invisible_ones_are_shown():
+    page = "<div style='visibility:hidden'>no<p style='visibility: visible'>yes<b>bold</b></p>no<i hidden style='visibility:visible'>no</i></div>end"
+    assert html_text.visible_text(page) == "yesbold\n\nend"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", '<a b="', "<div>", "<p><b>", "<table><b>", "<ul><li>x", "<table><tr><td>x", "</p ", "<!", "<td rowspan=9>",
+                                  "<tr><td colspan=1000>x", "<script>"])
+def test_long_broken_pages_take_time_in_proportion(part):
+    # A megabyte of broken markup, made up for the test.
+    start = time.process_time()
+    html_text.visible_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
 def test_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(60, 16))
