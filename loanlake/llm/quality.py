@@ -2,7 +2,8 @@
 
 Positive-unlabelled learning: only labels of good texts are used as examples;
 the rest of the corpus is a mixture of good and bad in which the share of good
-texts, the class prior, is estimated.  The model minimises the non-negative
+texts, the class prior, is estimated from both; labels of bad texts are not needed.
+The model minimises the non-negative
 unbiased risk, so it cannot gain by fitting the unlabelled texts beyond what
 that share allows.  It reads the text alone: shares of letter cases, symbols and
 repeated words, and lengths.
@@ -110,15 +111,38 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return QualityModel(mean, scale, *weights)
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among the unlabelled ones.
+
+    A model fitted on half of each scores the other half.  Above any score, the
+    unlabelled texts hold at least the good ones' share times the prior.  So the
+    ratio of the two shares is never below the prior, and it comes closest where
+    hardly any bad text scores as high; few texts there are allowed for.  A second
+    round starts from the first one's result, which is too high if its model, fitted
+    with a prior of one half, tells the texts apart badly.
+    """
+    prior = 0.5
+    # A single text has no second half.
+    other = [rows[1::2] if len(rows) > 1 else rows for rows in (positive, unlabelled)]
+    chance = np.sqrt(np.log(20) / 2) * sum(len(rows) ** -0.5 for rows in other)
+    for _ in range(2):
+        model = fit_positive_unlabelled(positive[::2], unlabelled[::2], prior)
+        good, mixed = (np.sort(-model.margin(rows)) for rows in other)
+        good_share = np.arange(1, len(good) + 1) / len(good)
+        mixed_share = np.searchsorted(mixed, good, "right") / len(mixed)
+        best = np.argmin((mixed_share + chance) / good_share)
+        prior = float(np.clip(mixed_share[best] / good_share[best], 0.01, 0.99))
+    return prior
+
+
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
     """Fit on about ``fit_rows`` good examples and as many documents of all kinds, chosen by a hash of the id.
 
     The two are sampled apart, so a few labels in a large corpus all serve.
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); only the good ones
-    serve as examples, and all of them estimate the prior.  Without any good
+    serve.  Without any good
     example every text gets a score of one half or more.
     """
-    prior, = labels.agg(F.avg("quality")).first()
     good = labels.where("quality = 1").select("doc_id").distinct()
     good = good.where(_chosen(fit_rows, docs.select("doc_id").join(good, "doc_id", "left_semi").count())).withColumn("good", F.lit(True))
     count = _feature_count()
@@ -129,7 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Quality
     good_rows, rows = rows[sample["good"].to_numpy(bool)], rows[sample["mixed"].to_numpy(bool)]
     if not len(good_rows) or not len(rows):
         return QualityModel(np.zeros(count), np.ones(count), np.zeros((count + 1, 1)), np.zeros(2))
-    return fit_positive_unlabelled(good_rows, rows, min(max(float(prior), 0.01), 0.99))
+    return fit_positive_unlabelled(good_rows, rows, estimate_prior(good_rows, rows))
 
 
 def _chosen(wanted: int, available: int) -> Column:

@@ -217,8 +217,27 @@ def test_quality_is_learnt_from_good_examples(spark):
     assert all(0 <= s <= 1 for s in score.values())
 
 
+def test_bad_texts_are_rejected_without_labels_of_bad_ones(spark):
+    good, bad = [prose(i, 80) + "." for i in range(400)], [" ".join(w.upper() + "!!" for w in prose(i, 50).split()) for i in range(200)]
+    docs = table(spark, good + bad)
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 400, 2)], "doc_id long, quality int")
+    score = dict(docs.where("doc_id is not null").select("doc_id", quality.fit(docs, labels).score("text")).collect())
+    assert sum(score[i] >= quality.THRESHOLD for i in range(1, 400, 2)) >= 190
+    assert sum(score[i] < quality.THRESHOLD for i in range(400, 600)) >= 190
+    assert quality.fit(docs.where("false"), labels).score("text") is not None
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9])
+def test_prior_is_close_to_the_share_of_good_rows(share):
+    draw = np.random.default_rng(6)
+    rows = draw.normal(size=(6000, 4))
+    rows[int(share * 6000):] += 3
+    assert quality.estimate_prior(draw.normal(size=(2000, 4)), draw.permutation(rows)) == pytest.approx(share, abs=0.06)
+
+
 def test_few_labels_all_serve_in_a_large_corpus(spark, monkeypatch):
     sizes = []
+    monkeypatch.setattr(quality, "estimate_prior", lambda positive, unlabelled: 0.5)
     monkeypatch.setattr(quality, "fit_positive_unlabelled", lambda positive, unlabelled, prior: sizes.append((len(positive), len(unlabelled))))
     labels = spark.createDataFrame([(i * 100, int(i < 20)) for i in range(30)], "doc_id long, quality int")
     quality.fit(table(spark, [prose(i, 5) for i in range(3000)]), labels, fit_rows=100)
