@@ -1,24 +1,17 @@
-"""Near-duplicate embeddings by cosine, found block by block.
-
-Vectors are scaled to length one and rotated, which spreads their differences
-evenly over the dimensions, and cut into blocks.  If two vectors lie within the
-allowed squared distance, at least one block lies within its proportional share
-of it (pigeonhole).  So each block is joined by itself: vectors meet in cells keyed
-by the signs of the block's coordinates, and a coordinate close to zero counts as
-either sign.  Pairs within a block's share are verified on the whole vectors in
-double precision.
-
-A pair is missed only if in every such block some other coordinate changes its
-sign.  Of random pairs at a cosine of exactly 0.9 that happens to 1 to 3 in 100,
-and to hardly any above 0.95; with few vectors there is one cell, and none is missed.
-Equal vectors count as one node with a weight, and dense groups give counts and
-their smallest ids rather than their pairs.
+"""Near-duplicate embeddings by cosine, found among all pairs, tile by tile.
+
+Vectors are scaled to length one and dealt into tiles, and every two tiles are
+compared by a matrix product, so no pair is missed wherever its vectors lie.
+Products in single precision settle all pairs but those at the threshold, which are
+computed again in double precision.  The time grows with the square of the number
+of different vectors; a task holds two tiles and a strip of their products.
+
+Equal vectors count as one node with a weight, and tiles give counts and the
+smallest ids reached rather than pairs.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,91 +19,37 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.words import texts_of
 from loanlake.operators.graph import connected_components
-from loanlake.operators.joins import join_small
 from loanlake.session import cut_lineage
 
-BLOCKS = 6
-#: Vectors that a cell should hold; the number of cells grows with the table.
+#: Fewest vectors that are worth a tile of their own.
 CELL = 512
-# Vectors of one side of a comparison; fuller cells are compared in such tiles.
-TILE = 4096
-# Rows compared at a time inside a task; bounds its memory.
+# Most vectors of a tile, and most numbers in them; they bound a task's memory.
+TILE = 65_536
+_NUMBERS = 1 << 22
+# A small table is cut into this many tiles, to keep several tasks busy.
+_TILES = 8
+# Rows compared at a time inside a task.
 _STRIP = 256
 
 
-def rotation(size: int) -> np.ndarray:
-    """A fixed random rotation."""
-    q, r = np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))
-    return q * np.sign(np.diag(r))
-
-
-@dataclass(frozen=True)
-class Blocks:
-    """Rotated unit vectors with, for each block, the signs of its coordinates and which of them are open."""
-
-    dims: list[np.ndarray]
-    rotated: np.ndarray
-    signs: np.ndarray                     # (vector, block), a bit for each coordinate
-    open: np.ndarray                      # likewise; a set bit may have either sign
-
-    @classmethod
-    def of(cls, unit: np.ndarray, bits: int, uncertain: int) -> Blocks:
-        dims = np.array_split(np.arange(unit.shape[1]), min(BLOCKS, unit.shape[1]))
-        rotated = unit @ rotation(unit.shape[1])
-        signs, open_bits = np.zeros((2, len(unit), len(dims)), np.int64)
-        for k, own in enumerate(dims):
-            keyed = rotated[:, own[:bits]]
-            bit = 1 << np.arange(keyed.shape[1])
-            signs[:, k] = (keyed > 0) @ bit
-            nearest = np.argsort(np.abs(keyed), axis=1, kind="stable")[:, :uncertain]
-            open_bits[:, k] = bit[nearest].sum(axis=1) if keyed.shape[1] else 0
-        return cls(dims, rotated, signs, open_bits)
-
-    def cells(self) -> list[list[int]]:
-        """Every cell that each vector belongs to, as block number and signs in one number."""
-        out: list[list[int]] = []
-        for signs, open_bits in zip(self.signs.tolist(), self.open.tolist()):
-            own: list[int] = []
-            for k, (sign, free) in enumerate(zip(signs, open_bits)):
-                part = free
-                while True:
-                    own.append(k << 32 | sign & ~free | part)
-                    if not part:
-                        break
-                    part = (part - 1) & free
-            out.append(own)
-        return out
-
-    def near(self, k: int, rows: np.ndarray, columns: np.ndarray, budget: float) -> np.ndarray:
-        """Which pairs lie within block ``k``'s share of the squared distance ``budget``."""
-        a, b = self.rotated[np.ix_(rows, self.dims[k])], self.rotated[np.ix_(columns, self.dims[k])]
-        # Rounding must not lose a pair at the very edge.
-        share = budget * len(self.dims[k]) / self.rotated.shape[1] + 1e-9
-        return (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - share <= 2 * (a @ b.T)
-
-    def meet(self, k: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Which pairs share a cell of block ``k``."""
-        differ = self.signs[rows, k][:, None] ^ self.signs[columns, k]
-        return differ & ~(self.open[rows, k][:, None] | self.open[columns, k]) == 0
-
-
-def cell_links(unit: np.ndarray, blocks: Blocks, cell: int, rows: np.ndarray, columns: np.ndarray, cosine: float) -> np.ndarray:
-    """Pairs of at least ``cosine`` that this cell is the first to find, so that each counts once."""
-    k, signs = cell >> 32, cell & 0xFFFFFFFF
-    budget = 2 - 2 * cosine
-    links = np.zeros((len(rows), len(columns)), bool)
-    for at in range(0, len(rows), _STRIP):
-        strip = rows[at:at + _STRIP]
-        found = blocks.near(k, strip, columns, budget)
-        i, j = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-        a, b = strip[i], columns[j]
-        found = found[np.ix_(i, j)] & (unit[a] @ unit[b].T >= cosine)
-        # Of the cells that both belong to, the one with the fewest bits set counts the pair.
-        found &= (blocks.open[a, k][:, None] & blocks.open[b, k] & signs) == 0
-        for earlier in range(k if found.any() else 0):
-            found &= ~(blocks.meet(earlier, a, b) & blocks.near(earlier, a, b, budget))
-        links[np.ix_(at + i, j)] = found
-    return links
+def near_pairs(unit: np.ndarray, single: np.ndarray, rows: slice, columns: slice, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rows, columns, links): the vectors that have a link of at least ``cosine``, and which of them are linked.
+
+    ``single`` holds the vectors ``unit`` in single precision.
+    """
+    # More than the rounding of a product in single precision.
+    slack = (unit.shape[1] + 8) * 2.0 ** -22
+    product = single[rows] @ single[columns].T
+    near = product >= np.float32(cosine - slack)
+    i = np.flatnonzero(near.any(axis=1))
+    j = np.flatnonzero(near[i].any(axis=0))
+    links, product = near[np.ix_(i, j)], product[np.ix_(i, j)]
+    i, j = i + rows.start, j + columns.start
+    a, b = np.nonzero(links & (product <= np.float32(cosine + slack)))
+    for at in range(0, len(a), 1 << 16):
+        p, q = a[at:at + (1 << 16)], b[at:at + (1 << 16)]
+        links[p, q] = np.einsum("ij,ij->i", unit[i[p]], unit[j[q]]) >= cosine
+    return i, j, links
 
 
 def lowest_linked(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +64,34 @@ def lowest_linked(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tup
         low_left, low_right = new_left, new_right
 
 
+def tile_links(unit: np.ndarray, weight: np.ndarray, split: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """(n, low): the weight that each vector is linked with, and the first vector it reaches.
+
+    Vectors before ``split`` are compared with those from there on; if it is 0, all are compared with each other.
+    """
+    single = unit.astype(np.float32)
+    count, low = np.zeros(len(unit), np.int64), np.arange(len(unit))
+    for at in range(0, split or len(unit), _STRIP):
+        rows = slice(at, min(at + _STRIP, split or len(unit)))
+        i, j, links = near_pairs(unit, single, rows, slice(split or at, len(unit)), cosine)
+        links &= i[:, None] < j
+        if not links.any():
+            continue
+        # Weights are whole numbers far below 2^53.
+        whole = links.astype(float)
+        count[i] += (whole @ weight[j]).astype(np.int64)
+        count[j] += (weight[i] @ whole).astype(np.int64)
+        while True:
+            low_i, low_j = lowest_linked(links, low[i], low[j])
+            lower = np.arange(len(unit))
+            np.minimum.at(lower, np.concatenate([low[i], low[j]]), np.concatenate([low_i, low_j]))
+            if (lower[low] == low).all():
+                break
+            # Vectors outside the strip follow the one that stood for them.
+            low = lower[low]
+    return count, low
+
+
 def _unit(vectors: pa.Array, size: int) -> np.ndarray:
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
     # Scaled by the largest number first, so that no square overflows or vanishes.
@@ -132,60 +99,33 @@ def _unit(vectors: pa.Array, size: int) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _cells(bits: int, uncertain: int):
-    """Column function: the cells of each vector."""
-    def run(vectors: pa.Array) -> pa.Array:
-        sizes = np.array(vectors.value_lengths().to_pylist(), np.int64)
-        out: list[list[int]] = [[]] * len(sizes)
-        for size in np.unique(sizes).tolist():
-            at = np.flatnonzero(sizes == size)
-            for row, own in zip(at.tolist(), Blocks.of(_unit(vectors.take(pa.array(at)), size), bits, uncertain).cells()):
-                out[row] = own
-        return pa.array(out, pa.list_(pa.int64()))
-
-    return F.arrow_udf(run, "array<long>")
-
-
-def _compare(cosine: float, bits: int, uncertain: int):
+def _compare(cosine: float):
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        size, first, second = (table.column(c)[0].as_py() for c in ("size", "first", "second"))
+        table = table.select(["tile", "vec_id", "weight", "embedding"]).sort_by([("tile", "ascending"), ("vec_id", "ascending")]).combine_chunks()
         ids, weight = table.column("vec_id").to_numpy(), table.column("weight").to_numpy()
-        size, cell, first, second = (table.column(c)[0].as_py() for c in ("size", "cell", "first", "second"))
-        unit = _unit(table.column("embedding").combine_chunks(), size)
-        tile = table.column("tile").to_numpy()
-        a, b = (np.flatnonzero(tile == t) for t in (first, second))
-        links = cell_links(unit, Blocks.of(unit, bits, uncertain), cell, a, b, cosine)
-        if first == second:
-            np.fill_diagonal(links, False)
-        if not links.any():
+        split = int(np.searchsorted(table.column("tile").to_numpy(), second)) if first != second else 0
+        if first != second and split in (0, len(ids)):
             return pa.table({"vec_id": ids[:0], "n": weight[:0], "low": ids[:0]})
-        low_a, low_b = lowest_linked(links, ids[a], ids[b])
-        found = [(a, links @ weight[b], low_a)] + ([] if first == second else [(b, weight[a] @ links, low_b)])
-        rows, count, low = (np.concatenate(parts) for parts in zip(*found))
+        count, low = tile_links(_unit(table.column("embedding").combine_chunks(), size), weight, split, cosine)
         linked = count > 0
-        return pa.table({"vec_id": ids[rows][linked], "n": count[linked].astype(np.int64), "low": low[linked]})
+        return pa.table({"vec_id": ids[linked], "n": count[linked], "low": ids[low[linked]]})
 
     return run
 
 
 def _found_links(heads: DataFrame, cosine: float, cell_size: int) -> DataFrame:
-    """(vec_id, n, low): per cell, how many vectors each one is linked with, and the smallest id it reaches there."""
-    count = heads.count()
-    bits = min(max(int(np.log2(max(count, 1) / cell_size)) + 1, 0), 30)
-    # With more signs in a key more of them may change, so a second one is left open.
-    uncertain = min(bits, 1 if bits <= 8 else 2)
-    dealt = texts_of(heads, "vec_id", "weight", "embedding").select(
-        "vec_id", "weight", "embedding", F.size("embedding").alias("size"), F.explode(_cells(bits, uncertain)("embedding")).alias("cell"))
-    full = cut_lineage(dealt.groupBy("size", "cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TILE)
-                       .select("size", "cell", (F.col("n") / TILE + 1).cast("int").alias("tiles")))
-    tiles = F.coalesce("tiles", F.lit(1))
-    # Each tile of a cell meets every other once; a task holds two tiles whatever the cell's size.
-    dealt = (join_small(dealt, full, ["size", "cell"], "left")
-             .withColumn("tile", F.pmod(F.xxhash64("vec_id"), tiles).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-             .withColumn("first", F.least("tile", "other")).withColumn("second", F.greatest("tile", "other")).drop("other", "tiles"))
-    return dealt.groupBy("size", "cell", "first", "second").applyInArrow(
-        _compare(cosine, bits, uncertain), "vec_id long, n long, low long")
+    """(vec_id, n, low): per two tiles, how many vectors each one is linked with, and one that stands for all it reaches there."""
+    count, size = heads.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
+    most = max(min(TILE, _NUMBERS // (size or 1)), 1)
+    tiles = max(-(-count // most), min(_TILES, -(-count // cell_size)), 1)
+    # Each tile meets every other once.
+    dealt = (texts_of(heads, "vec_id", "weight", "embedding")
+             .withColumn("size", F.size("embedding"))
+             .withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+             .withColumn("first", F.least("tile", "other")).withColumn("second", F.greatest("tile", "other")).drop("other"))
+    return dealt.groupBy("size", "first", "second").applyInArrow(_compare(cosine), "vec_id long, n long, low long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, cell_size: int = CELL) -> DataFrame:

@@ -352,12 +352,23 @@ def test_vectors_in_many_cells_are_found_and_counted_once(spark, monkeypatch):
     links = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
     rows = vector_dedup.near_duplicate_vectors(table, cell_size=64).orderBy("vec_id").toPandas()
-    assert (rows["n_links"].to_numpy() <= links.sum(axis=1)).all()
-    assert rows["n_links"].sum() >= 0.98 * links.sum()
+    assert rows["n_links"].tolist() == links.sum(axis=1).tolist()
     assert (rows["n_links"][3000:3300] >= 298).all() and rows["component_id"][3000:3300].nunique() == 1
     assert vector_dedup.near_duplicate_vectors(table.where("false")).isEmpty()
 
 
+def test_no_pair_just_above_the_threshold_is_missed(spark):
+    draw = np.random.default_rng(5)
+    pairs = draw.normal(size=(2, 1500, 64))
+    pairs /= np.linalg.norm(pairs, axis=2, keepdims=True)
+    base, aside = pairs
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    near = 0.9001 * base + np.sqrt(1 - 0.9001 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(np.vstack([base, near]).tolist())), "vec_id long, embedding array<double>")
+    rows = vector_dedup.near_duplicate_vectors(table, cell_size=16).orderBy("vec_id").toPandas()
+    assert (rows["n_links"] == 1).all() and rows["component_id"].tolist() == [*range(1500)] * 2
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     # Invented calls: a chain of three, one that waits for itself, and broken arguments.
     calls = spark.createDataFrame([
