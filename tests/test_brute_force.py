@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import re
 from collections import defaultdict
 
@@ -14,6 +15,7 @@ import pytest
 
 from loanlake import schemas
 from loanlake.functions import delinquency as D
+from loanlake.operators import names
 from loanlake.plans import jobs
 from loanlake.sources import tables
 
@@ -270,3 +272,21 @@ def test_backtest_report_matches_exact_metrics(spark, data_dir):
             continue
         exact = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
         assert abs(r["auc_roc"] - exact) <= 0.01, (month, r["auc_roc"], exact)
+
+
+def test_similar_names_are_found_once_in_any_part(spark, monkeypatch, capsys):
+    # Made-up names of few syllables, so that every run is common and its group is compared in parts.
+    monkeypatch.setattr(names, "PART", 40)
+    chosen = random.Random(6)
+    made = sorted({"".join(chosen.choices(["ba", "lo", "ré", "mi", " "], k=chosen.randint(1, 9))).strip() or "x" for _ in range(400)})
+    made = sorted({" ".join(name.split()) for name in made})
+    rows = [(name.upper() if i % 3 else f" {name} ", f"C{k}") for i, name in enumerate(made) for k in range(i % 4 + 1)]
+    table = spark.createDataFrame(rows + [(None, "C1"), ("  ", "C2")], "Name string, Customer_ID string")
+    runs = {name: {f" {name} "[i:i + 3] for i in range(len(name))} for name in made}
+    expected = {(a, b, len(runs[a] & runs[b]) / len(runs[a] | runs[b]), made.index(a) % 4 + 1, made.index(b) % 4 + 1)
+                for a in made for b in made if a < b and len(runs[a] & runs[b]) / len(runs[a] | runs[b]) >= 0.6}
+    found = names.similar_names(table)
+    # Candidates are not shuffled again once they have met.
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert len(expected) > 100 and sorted(map(tuple, found.collect())) == sorted(expected)
