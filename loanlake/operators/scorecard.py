@@ -7,8 +7,12 @@ lie in the parts before it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from loanlake.session import cut_lineage
 BINS = 10
 # A share of good or bad labels below this counts as this, so that its logarithm is finite.
 LEAST_SHARE = 0.0001
+# Ranks, as shares of a column, that differ at all have a greater sum of squares about their mean.
+ROUNDING = 1e-20
 
 
 def unpivoted(rows: DataFrame, *keep: str, columns: list[str] | None = None) -> DataFrame:
@@ -55,19 +61,41 @@ def rank_correlations(features: DataFrame, columns: list[str] | None = None) ->
     ranks = counts.select("feature", "value", ((F.col("below") + (F.col("n") + 1) / 2) / F.col("all")).alias("rank"))
     wide = cut_lineage(values.join(ranks, ["feature", "value"]).groupBy("row").agg(
         *(F.max(F.when(F.col("feature") == c, F.col("rank"))).alias(c) for c in columns)))
-    pairs = list(combinations(columns, 2))
-    found = []
-    # A few dozen pairs at a time stay within generated code.
-    for at in range(0, len(pairs), 50):
-        spread = lambda a, other: F.stddev_pop(F.when(F.col(other).isNotNull(), F.col(a)))
-        sums = [F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.count(F.when(F.col(b).isNotNull(), F.col(a))).alias("rows"),
-                         F.try_divide(F.covar_pop(a, b), spread(a, b) * spread(b, a)).alias("r")) for a, b in pairs[at:at + 50]]
-        found.append(wide.agg(F.array(*sums).alias("pairs")).select(F.explode("pairs").alias("pair")).select("pair.*"))
-    every = found[0]
-    for part in found[1:]:
-        every = every.unionByName(part)
-    return every.select("feature_a", "feature_b", "rows", F.when(
-        F.col("r").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r"))).alias("rank_correlation"))
+    spark = features.sparkSession
+    pairs = spark.createDataFrame([*combinations(columns, 2)], "feature_a string, feature_b string")
+    parts = wide.select(*columns).mapInArrow(partial(_moments, columns), "feature_a string, feature_b string, n long, "
+                            "mean_a double, mean_b double, ab double, aa double, bb double")
+    pair = Window.partitionBy("feature_a", "feature_b")
+    mean = lambda c: F.sum(F.col("n") * F.col(c)).over(pair) / F.sum("n").over(pair)
+    # How far the mean of a batch lies from that of all rows.
+    parts = parts.withColumns({"off_a": F.col("mean_a") - mean("mean_a"), "off_b": F.col("mean_b") - mean("mean_b")})
+    about = lambda own, x, y: F.sum(F.col(own) + F.col("n") * F.col(x) * F.col(y)).alias(own)
+    sums = parts.groupBy("feature_a", "feature_b").agg(
+        F.sum("n").alias("rows"), about("ab", "off_a", "off_b"), about("aa", "off_a", "off_a"), about("bb", "off_b", "off_b"))
+    r = F.col("ab") / (F.sqrt("aa") * F.sqrt("bb"))
+    varied = (F.col("aa") > ROUNDING) & (F.col("bb") > ROUNDING)
+    return pairs.join(sums, ["feature_a", "feature_b"], "left").select(
+        "feature_a", "feature_b", F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("rank_correlation"))
+
+
+def _moments(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and pair of columns, over the rows that have both: their number, the means, and sums of products about them."""
+    for batch in batches:
+        ranks = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        known = ~np.isnan(ranks)
+        for at, name in enumerate(columns[1:], 1):
+            both = known[:, :at] & known[:, at:at + 1]
+            n = both.sum(axis=0)
+            mean = lambda x: np.where(both, x, 0).sum(axis=0) / np.maximum(n, 1)
+            a, b = ranks[:, :at], ranks[:, at:at + 1]
+            mean_a, mean_b = mean(a), mean(b)
+            a, b = np.where(both, a - mean_a, 0), np.where(both, b - mean_b, 0)
+            found = n > 0
+            sums = [x[found] for x in (n, mean_a, mean_b, (a * b).sum(axis=0), (a * a).sum(axis=0), (b * b).sum(axis=0))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(columns[:at])[found], pa.string()), pa.array([name] * int(found.sum()), pa.string()), *map(pa.array, sums)],
+                ["feature_a", "feature_b", "n", "mean_a", "mean_b", "ab", "aa", "bb"])
 
 
 def evidence_bins(training: DataFrame, columns: list[str] | None = None, bins: int = BINS) -> DataFrame:

@@ -41,6 +41,36 @@ def test_rank_correlations_match_pandas(features):
             assert math.isclose(row.rank_correlation, both[a].corr(both[b]), abs_tol=1e-9)
 
 
+def test_rank_correlations_add_up_over_parts(features, spark):
+    """Pairs are summed in parts, whose means differ; a table without rows still has every pair."""
+    frame, table = features
+    columns = ["a", "b", "flag"]
+    ordered = table.orderBy("a").select(*columns).coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
+    try:
+        found = {(r.feature_a, r.feature_b): r.rank_correlation for r in scorecard.rank_correlations(ordered, columns).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    ranks = frame[columns].rank()
+    for (a, b), value in found.items():
+        both = ranks[[a, b]].dropna()
+        assert math.isclose(value, both[a].corr(both[b]), abs_tol=1e-9)
+    none = scorecard.rank_correlations(table.where("false"), columns).collect()
+    assert [(r.rows, r.rank_correlation) for r in none] == [(0, None)] * 3
+
+
+def test_all_rank_correlations_come_from_one_pass(features, capsys):
+    """The ranks are read once, however many pairs of columns there are."""
+    _, table = features
+    columns = [f"c{i:02d}" for i in range(12)]
+    found = scorecard.rank_correlations(table.select(*(table["a"].alias(c) for c in columns)), columns)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert found.count() == 66
+
+
 def test_evidence_bins_match_a_plain_version(features):
     frame, table = features
     columns = ["a", "b", "constant", "once", "flag"]
