@@ -9,13 +9,17 @@ imputation, scaling and logistic regression, trained and scored on the cluster.
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake import schemas
@@ -49,12 +53,16 @@ def training_set(labels: DataFrame, dated_features: DataFrame) -> DataFrame:
     )
 
 
+def median_imputer() -> Imputer:
+    """Fills missing features with the median of the rows learnt from."""
+    return Imputer(inputCols=schemas.FEATURES, outputCols=FEATURES_IMPUTED, strategy="median")
+
+
 def default_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
-    imputer = Imputer(inputCols=schemas.FEATURES, outputCols=FEATURES_IMPUTED, strategy="median")
     assembler = VectorAssembler(inputCols=FEATURES_IMPUTED, outputCol="_raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="_raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[imputer, assembler, scaler, lr])
+    return Pipeline(stages=[median_imputer(), assembler, scaler, lr])
 
 
 def _clean_values(df: DataFrame) -> DataFrame:
@@ -145,14 +153,15 @@ def backtest_report(scores: DataFrame, bins: int = AUC_BINS) -> DataFrame:
 # ---------------------------------------------------------------- choosing a model
 
 FOLDS = 5
+# Candidates that learn at the same time; each keeps a copy of its input meanwhile.
+LEARNING_AT_ONCE = 2
 
 
 def forest_pipeline(depth: int, trees: int = 20) -> Pipeline:
     """Random forest on median-imputed features; it is not misled by extreme values."""
-    imputer = Imputer(inputCols=schemas.FEATURES, outputCols=FEATURES_IMPUTED, strategy="median")
     assembler = VectorAssembler(inputCols=FEATURES_IMPUTED, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", maxDepth=depth, numTrees=trees, seed=7)
-    return Pipeline(stages=[imputer, assembler, forest])
+    return Pipeline(stages=[median_imputer(), assembler, forest])
 
 
 def candidates() -> dict[str, Pipeline]:
@@ -175,38 +184,54 @@ def roc_auc(scores: DataFrame, probability: str = "probability", by: str | None
                                                F.col("bad") * (F.col("n") - F.col("bad"))).alias("auc"))
 
 
+def _fold_scores(data: DataFrame, own: int, models: dict[str, Pipeline], keys: list) -> DataFrame:
+    """Every candidate's probabilities for one fold, learnt from the others.
+
+    Missing values are filled once for all candidates, and the filled rows are kept
+    while these learn, since each reads them many times.
+    """
+    medians = median_imputer().fit(data.where(F.col("fold") != own))
+    filled = medians.transform(data).persist()
+    learn, held = filled.where(F.col("fold") != own), filled.where(F.col("fold") == own)
+
+    def scores(name: str) -> DataFrame:
+        rest = [stage for stage in models[name].getStages() if not isinstance(stage, Imputer)]
+        return Pipeline(stages=rest).fit(learn).transform(held).select(
+            *keys, F.lit(name).alias("candidate"), vector_to_array("probability")[1].alias("probability"))
+
+    with ThreadPool(LEARNING_AT_ONCE) as pool:
+        parts = pool.map(inheritable_thread_target(data.sparkSession)(scores), models)
+    found = cut_lineage(reduce(DataFrame.unionByName, parts))
+    filled.unpersist()
+    return found
+
+
 def compare_models(training: DataFrame, models: dict[str, Pipeline] | None = None) -> tuple[str, PipelineModel | None, DataFrame, DataFrame]:
     """(name, model, scores, report): the candidate that ranks unseen borrowers best.
 
     Every borrower is in one of ``FOLDS`` folds, and each fold is scored by models of
     the others.  ``scores`` are the winner's out-of-fold probabilities, ``report`` has
     every candidate's area under the ROC curve, and ``model`` is the winner trained on
-    all labels.  Where the others have labels of one kind only, their share of bad ones
-    is the probability.
+    all labels.  Every candidate starts from ``median_imputer``.  Where the others have
+    labels of one kind only, their share of bad ones is the probability.
     """
     models = models or candidates()
     fold = (F.pmod(F.xxhash64("Customer_ID", F.lit("fold")), F.lit(FOLDS)) + 1).cast("int")
     data = cut_lineage(_clean_values(training).withColumn("fold", fold))
     keys = ["loan_id", "Customer_ID", "snapshot_date", F.col("label").cast("int").alias("label"), "fold"]
     counts = {row.fold: (row.n, row.bad) for row in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("bad")).collect()}
-    parts = []
-    for name, pipeline in models.items():
-        for own in counts:
-            n, bad = (sum(c[i] for f, c in counts.items() if f != own) for i in (0, 1))
-            held = data.where(F.col("fold") == own)
-            if 0 < bad < n:
-                scored = pipeline.fit(data.where(F.col("fold") != own)).transform(held)
-                probability: Column = vector_to_array("probability")[1]
-            else:
-                scored, probability = held, F.lit(bad / n if n else 0.5)
-            parts.append(scored.select(*keys, F.lit(name).alias("candidate"), probability.alias("probability")))
-    if not parts:
+    folds = []
+    for own in counts:
+        n, bad = (sum(c[i] for f, c in counts.items() if f != own) for i in (0, 1))
+        if 0 < bad < n:
+            folds.append(_fold_scores(data, own, models, keys))
+        else:
+            names = F.explode(F.array(*map(F.lit, models))).alias("candidate")
+            folds.append(data.where(F.col("fold") == own).select(*keys, names, F.lit(bad / n if n else 0.5).alias("probability")))
+    if not folds:
         empty = data.select(*keys, F.lit("").alias("candidate"), F.lit(0.0).alias("probability"))
         return next(iter(models)), None, empty.drop("candidate"), roc_auc(empty, by="candidate").withColumnRenamed("feature", "candidate")
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    every = cut_lineage(every)
+    every = reduce(DataFrame.unionByName, folds)
     # One row per candidate.
     report = cut_lineage(roc_auc(every, by="candidate").withColumnRenamed("feature", "candidate"))
     best = report.orderBy(F.col("auc").desc_nulls_last(), "candidate").first().candidate

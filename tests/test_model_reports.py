@@ -34,6 +34,21 @@ def test_the_chosen_model_is_the_best_on_unseen_borrowers(training):
     assert math.isclose(aucs[best], plain_auc(rows["label"], rows["probability"]), abs_tol=1e-9)
 
 
+def test_missing_values_are_filled_once_per_fold(training, monkeypatch):
+    """Candidates share the medians of a fold, and score as if each had learnt them itself."""
+    fits, fit = [], model.Imputer.fit
+    monkeypatch.setattr(model.Imputer, "fit", lambda self, *args: fits.append(1) or fit(self, *args))
+    few = {"weak": model.default_pipeline(0.01), "strong": model.default_pipeline(0.1)}
+    best, _, scores, _ = model.compare_models(training, few)
+    assert len(fits) == model.FOLDS + 1
+    order = ["loan_id", "snapshot_date"]
+    data = model._clean_values(training).join(scores.select(*order, "fold").distinct(), order).checkpoint()
+    alone = few[best].fit(data.where("fold != 1")).transform(data.where("fold = 1"))
+    expected = alone.select(*order, model.vector_to_array("probability")[1].alias("probability")).toPandas().sort_values(order)
+    found = scores.where("fold = 1").toPandas().sort_values(order)
+    assert found["probability"].tolist() == pytest.approx(expected["probability"].tolist(), abs=1e-6)
+
+
 def test_without_labels_there_is_nothing_to_choose(training):
     best, fitted, scores, _ = model.compare_models(training.where("false"), {"forest": model.forest_pipeline(3)})
     assert (best, fitted, scores.count()) == ("forest", None, 0)
