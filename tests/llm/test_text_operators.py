@@ -9,6 +9,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm import (
     bpe, decontamination, html_text, language_model, near_dedup, packing, quality, secrets, tool_calls, vector_dedup, words)
+from loanlake.session import checkpoint_dir
 
 WORDS = [a + b for a in "ba ke li mo nu".split() for b in "ra ste vin do".split()]
 
@@ -141,6 +143,34 @@ def test_language_model_counts_and_normalisation(spark):
         assert sum(after(before, w) for w in alone) == pytest.approx(1)
 
 
+def test_language_model_with_few_common_words_and_many_cells(spark, monkeypatch):
+    docs = table(spark, [prose(i % 30, 80) for i in range(60)] + [None, "", "never seen words"])
+    scores = lambda: {r["doc_id"]: r for r in language_model.score(docs, F.col("doc_id") % 5 != 1).where("doc_id is not null").collect()}
+    usual = scores()
+    monkeypatch.setattr(language_model, "COMMON", 40)
+    monkeypatch.setattr(language_model, "CELL_BYTES", 2000)
+    for key, row in scores().items():
+        assert row["n_known"] == usual[key]["n_known"]
+        assert (row["base_score"], row["score"]) == pytest.approx((usual[key]["base_score"], usual[key]["score"]))
+
+
+def test_language_model_leaves_little_on_disk(spark):
+    chosen = np.random.default_rng(5)
+    texts = [" ".join(f"word{n}" for n in chosen.integers(0, 5000, 1000)) for _ in range(150)]
+    env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    folders = [f.getPath() for f in env.blockManager().diskBlockManager().localDirs()]
+    folders.append(checkpoint_dir(spark).removeprefix("file:"))
+    used = lambda: sum(f.stat().st_size for folder in folders for f in Path(folder).rglob("*") if f.is_file())
+    docs, before = table(spark, texts), used()
+    scored = language_model.score(docs, F.col("doc_id") % 5 != 1)
+    for _ in range(20):
+        if (left := used() - before) < sum(map(len, texts)) / 2:
+            break
+        time.sleep(0.5)
+    assert left < sum(map(len, texts)) / 2
+    assert scored.count() >= len(texts)
+
+
 def plain_katz(counts, pairs):
     """Probability of each word, None being a word never seen, and of a word after another."""
     def discounted(table):
